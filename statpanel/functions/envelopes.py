@@ -32,7 +32,6 @@ POINT = T.StructType(
     ]
 )
 POINTS = T.ArrayType(POINT)
-NO_POINTS = F.lit(None).cast(POINTS)
 
 OK = "ok"
 NOT_JSON = "not_json"
@@ -88,7 +87,7 @@ def paged(v: Column) -> Column:
         .when(bad, F.lit(BAD_ITEM))
         .otherwise(F.lit(OK))
     )
-    return _result(reason, F.when(reason == OK, points).otherwise(NO_POINTS))
+    return _result(reason, F.when(reason == OK, points).otherwise(F.lit(None).cast(POINTS)))
 
 
 def odata(v: Column) -> Column:
@@ -131,7 +130,7 @@ def odata(v: Column) -> Column:
         .when(bad, F.lit(BAD_ITEM))
         .otherwise(F.lit(OK))
     )
-    return _result(reason, F.when(reason == OK, points).otherwise(NO_POINTS))
+    return _result(reason, F.when(reason == OK, points).otherwise(F.lit(None).cast(POINTS)))
 
 
 def keyed(v: Column) -> Column:
@@ -174,7 +173,7 @@ def keyed(v: Column) -> Column:
         .when(~is_object, F.lit(WRONG_SHAPE))
         .otherwise(F.lit(OK))
     )
-    return _result(reason, F.when(reason == OK, points).otherwise(NO_POINTS))
+    return _result(reason, F.when(reason == OK, points).otherwise(F.lit(None).cast(POINTS)))
 
 
 def by_style(style: Column, v: Column) -> Column:

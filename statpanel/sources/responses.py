@@ -159,21 +159,22 @@ def split_quarantine(responses: DataFrame, endpoints: DataFrame) -> tuple[DataFr
     return good, bad
 
 
-def latest_usable(
+def latest_candidates(
     responses: DataFrame,
     endpoints: DataFrame,
     datasets: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Per request, the points of its latest usable response, grouped by year.
+    """Per request and year, the latest usable response holding that year.
 
     Usable means status 200 and a body that passes its style's envelope
     check. Latest means greatest ``fetched_at``, then greatest
     ``response_id``; copies of a row count once. A latest response without
     points leaves its request with no rows (it still supersedes older ones).
 
-    Output: one row per request and year of that response,
-    ``(dataset, area_code, code, year, response_id, fetched_at, items)`` with
-    ``items`` the ``(pos, value)`` pairs of that year in body order.
+    Output ``(dataset, area_code, code, year, b, head)``: ``b`` is the struct
+    ``(fetched_at, response_id, items)`` of the latest usable response
+    holding ``year`` (a NULL year stands for a response without points) and
+    ``head`` the request's latest usable ``(fetched_at, response_id)``.
 
     Plan: decode in the scan stage; group the points by year inside each row;
     one hash aggregation on ``(request, year)`` keeps the greatest
@@ -202,19 +203,42 @@ def latest_usable(
     head = F.max(F.struct(F.col("b.fetched_at"), F.col("b.response_id"))).over(
         Window.partitionBy(*REQUEST)
     )
-    return (
-        best.withColumn("_head", head)
-        .filter(
-            F.col("year").isNotNull()
-            & (F.struct(F.col("b.fetched_at"), F.col("b.response_id")) == F.col("_head"))
-        )
-        .select(
-            *REQUEST,
-            "year",
-            F.col("b.response_id").alias("response_id"),
-            F.col("b.fetched_at").alias("fetched_at"),
-            F.col("b.items").alias("items"),
-        )
+    return best.withColumn("head", head)
+
+
+def latest_usable(
+    responses: DataFrame,
+    endpoints: DataFrame,
+    datasets: Iterable[str] | None = None,
+) -> DataFrame:
+    """Per request, the points of its latest usable response, grouped by year.
+
+    Output: one row per request and year of that response,
+    ``(dataset, area_code, code, year, response_id, fetched_at, items)`` with
+    ``items`` the ``(pos, value)`` pairs of that year in body order. See
+    ``latest_candidates`` for the plan.
+    """
+    return points_of_heads(latest_candidates(responses, endpoints, datasets))
+
+
+def points_of_heads(candidates: DataFrame) -> DataFrame:
+    """The year rows of each request's latest usable response."""
+    return candidates.filter(
+        F.col("year").isNotNull()
+        & (F.struct(F.col("b.fetched_at"), F.col("b.response_id")) == F.col("head"))
+    ).select(
+        *REQUEST,
+        "year",
+        F.col("b.response_id").alias("response_id"),
+        F.col("b.fetched_at").alias("fetched_at"),
+        F.col("b.items").alias("items"),
+    )
+
+
+def heads(candidates: DataFrame) -> DataFrame:
+    """Each request's latest usable response ``(request, fetched_at, response_id)``."""
+    return candidates.groupBy(*REQUEST).agg(F.max("head").alias("h")).select(
+        *REQUEST, F.col("h.fetched_at").alias("fetched_at"), F.col("h.response_id").alias("response_id")
     )
 
 

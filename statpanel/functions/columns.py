@@ -100,15 +100,15 @@ def format_two_decimals(v: Column) -> Column:
     mant = (a * F.pow(F.lit(2.0), F.lit(52) - e)).cast("long")  # in [2^52, 2^53)
     sh = F.lit(52) - e
     m100 = mant * F.lit(100)
-    quo = F.shiftright(m100, sh)
-    rem = m100 - F.shiftleft(quo, sh)
-    half = F.shiftleft(F.lit(1).cast("long"), sh - 1)
+    quo = F.call_function("shiftright", m100, sh)
+    rem = m100 - F.call_function("shiftleft", quo, sh)
+    half = F.call_function("shiftleft", F.lit(1).cast("long"), sh - 1)
     rounded_small = (
         F.when(rem > half, quo + 1)
         .when(rem < half, quo)
         .otherwise(quo + (quo % 2))
     )
-    big = mant.cast("decimal(38,0)") * F.shiftleft(F.lit(1).cast("long"), e - 52).cast(
+    big = mant.cast("decimal(38,0)") * F.call_function("shiftleft", F.lit(1).cast("long"), e - 52).cast(
         "decimal(38,0)"
     ) * F.lit(100).cast("decimal(38,0)")
     hundredths = (

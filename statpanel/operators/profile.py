@@ -374,12 +374,20 @@ def summary_report(
                 F.lit(f.name).alias("column_name"),
                 rint_round(percent(F.col(f"_n{i}"), F.col("_rows")), 1).alias("non_null_pct"),
                 F.col(f"_row.{period}").cast("int").alias("latest_year"),
-                format_two_decimals(F.col("_row")[f.name].cast("double")).alias("latest_value"),
+                F.col("_row")[f.name].cast("double").alias("_value"),
             )
             for i, f in enumerate(fields)
         ]
     )
-    return joined.select(*_by_cols(by), F.inline(cells))
+    # Format after unpivoting: one copy of the formatting expression per row
+    # instead of one per column keeps the generated code small.
+    return joined.select(*_by_cols(by), F.inline(cells)).select(
+        *_by_cols(by),
+        "column_name",
+        "non_null_pct",
+        "latest_year",
+        format_two_decimals(F.col("_value")).alias("latest_value"),
+    )
 
 
 def latest_snapshot(

@@ -200,6 +200,21 @@ def _numeric_fields(df: DataFrame, by: Sequence[str]) -> list[T.StructField]:
     return [f for f in df.schema.fields if f.name not in by and is_numeric(f.dataType)]
 
 
+def _numeric_long(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(*by, column_name, v)``: every numeric cell as a double, NaN as NULL."""
+    fields = _numeric_fields(df, by)
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                clean(col(f.name), f.dataType).cast("double").alias("v"),
+            )
+            for f in fields
+        ]
+    )
+    return df.select(*_by_cols(by), F.inline(cells))
+
+
 def summary_statistics(
     df: DataFrame, by: Sequence[str] = ("area_code",), digits: int | None = 4
 ) -> DataFrame:
@@ -207,44 +222,39 @@ def summary_statistics(
 
     Quartiles interpolate linearly between order statistics (``percentile``),
     as 1, 2, 3, 10 giving 1.75, 2.5, 4.75. All but ``count`` are rounded half
-    to even to ``digits`` places. ``percentile`` keeps a value-to-count map
-    per group, so its memory grows with the distinct values of one group;
-    ``approx_summary_statistics`` has a fixed-size sketch instead.
+    to even to ``digits`` places. The cells are unpivoted first and one
+    aggregation runs per ``(group, column)``, so the plan does not grow with
+    the number of columns and a hot group is split over its columns.
+    ``percentile`` keeps a value-to-count map per group, so its memory grows
+    with the distinct values of one group; ``approx_summary_statistics`` has
+    a fixed-size sketch instead.
     """
-    fields = _numeric_fields(df, by)
-    aggs = []
-    for i, f in enumerate(fields):
-        v = clean(col(f.name), f.dataType).cast("double")
-        aggs += [
-            F.count(v).alias(f"_c{i}"),
-            F.avg(v).alias(f"_m{i}"),
-            F.stddev_samp(v).alias(f"_s{i}"),
-            F.min(v).alias(f"_lo{i}"),
-            F.percentile(v, F.array(*[F.lit(x) for x in QUANTILES])).alias(f"_q{i}"),
-            F.max(v).alias(f"_hi{i}"),
-        ]
-    agg = _group(df, by).agg(*aggs)
+    v = F.col("v")
 
     def r(c: Column) -> Column:
         return rint_round(c, digits) if digits is not None else c
 
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"_c{i}").cast("long").alias("count"),
-                r(F.col(f"_m{i}")).alias("mean"),
-                r(F.col(f"_s{i}")).alias("std"),
-                r(F.col(f"_lo{i}")).alias("min"),
-                r(F.col(f"_q{i}")[0]).alias("p25"),
-                r(F.col(f"_q{i}")[1]).alias("p50"),
-                r(F.col(f"_q{i}")[2]).alias("p75"),
-                r(F.col(f"_hi{i}")).alias("max"),
-            )
-            for i, f in enumerate(fields)
-        ]
+    q = F.percentile(v, F.array(*[F.lit(x) for x in QUANTILES]))
+    agg = _numeric_long(df, by).groupBy(*_by_cols(by), "column_name").agg(
+        F.count(v).alias("count"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        q.alias("_q"),
+        F.max(v).alias("max"),
+    )
+    return agg.select(
+        *_by_cols(by),
+        "column_name",
+        F.col("count").cast("long").alias("count"),
+        r(F.col("mean")).alias("mean"),
+        r(F.col("std")).alias("std"),
+        r(F.col("min")).alias("min"),
+        r(F.col("_q")[0]).alias("p25"),
+        r(F.col("_q")[1]).alias("p50"),
+        r(F.col("_q")[2]).alias("p75"),
+        r(F.col("max")).alias("max"),
     )
-    return agg.select(*_by_cols(by), F.inline(cells))
 
 
 def approx_summary_statistics(
@@ -256,36 +266,27 @@ def approx_summary_statistics(
     error at most ``1 / accuracy`` of the count) and returns values that occur
     in the column, so it scales to groups of any size. Nothing is rounded.
     """
-    fields = _numeric_fields(df, by)
-    aggs = []
-    for i, f in enumerate(fields):
-        v = clean(col(f.name), f.dataType).cast("double")
-        aggs += [
-            F.count(v).alias(f"_c{i}"),
-            F.avg(v).alias(f"_m{i}"),
-            F.stddev_samp(v).alias(f"_s{i}"),
-            F.min(v).alias(f"_lo{i}"),
-            F.percentile_approx(v, list(QUANTILES), accuracy).alias(f"_q{i}"),
-            F.max(v).alias(f"_hi{i}"),
-        ]
-    agg = _group(df, by).agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"_c{i}").cast("long").alias("count"),
-                F.col(f"_m{i}").alias("mean"),
-                F.col(f"_s{i}").alias("std"),
-                F.col(f"_lo{i}").alias("min"),
-                F.col(f"_q{i}")[0].alias("p25"),
-                F.col(f"_q{i}")[1].alias("p50"),
-                F.col(f"_q{i}")[2].alias("p75"),
-                F.col(f"_hi{i}").alias("max"),
-            )
-            for i, f in enumerate(fields)
-        ]
+    v = F.col("v")
+    agg = _numeric_long(df, by).groupBy(*_by_cols(by), "column_name").agg(
+        F.count(v).cast("long").alias("count"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        F.percentile_approx(v, list(QUANTILES), accuracy).alias("_q"),
+        F.max(v).alias("max"),
+    )
+    return agg.select(
+        *_by_cols(by),
+        "column_name",
+        "count",
+        "mean",
+        "std",
+        "min",
+        F.col("_q")[0].alias("p25"),
+        F.col("_q")[1].alias("p50"),
+        F.col("_q")[2].alias("p75"),
+        "max",
     )
-    return agg.select(*_by_cols(by), F.inline(cells))
 
 
 DEFAULT_SQL_TYPES: Mapping[str, str] = {

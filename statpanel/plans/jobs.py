@@ -152,12 +152,10 @@ def decode_keyed_json(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_responses(spark: SparkSession, root: str) -> DataFrame:
     """Verdict per response; unusable rows are written whole to a quarantine table."""
-    out = run_folder(spark, "quarantine")
-    responses, endpoints = _responses(spark, root), _t(spark, root, "source_endpoints")
-    good, bad = R.split_quarantine(responses, endpoints)
-    bad.write.parquet(f"{out}/quarantined")
-    good.write.parquet(f"{out}/usable")
-    return R.quarantine(responses, endpoints)
+    checked = R.write_checked(
+        _responses(spark, root), _t(spark, root, "source_endpoints"), run_folder(spark, "checked")
+    )
+    return R.verdicts(checked)
 
 
 def retry_schedule(spark: SparkSession, root: str) -> DataFrame:
@@ -184,9 +182,9 @@ def process_stage(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_stage(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "process-validate")
-    G.process_stage(_yearbook(spark, root), _t(spark, root, "survey_wide"), out, _stamp(),
-                    _t(spark, root, "column_notes"))
-    return G.stage_validation(spark, f"{out}/processed/panel", out, _stamp())
+    merged = S.merge_sources(_yearbook(spark, root), [(_t(spark, root, "survey_wide"), "_survey")])
+    path = G.store_panel(S.rename_columns(merged, G.AGE_RENAMES), f"{out}/processed")
+    return G.stage_validation(spark, path, out, _stamp())
 
 
 def full_run(spark: SparkSession, root: str) -> DataFrame:
@@ -227,9 +225,8 @@ def process_all_years(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_all_years(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "all-years-validate")
-    G.export_panel(_all_years(spark, root), f"{out}/processed", "panel",
-                   _t(spark, root, "column_notes"), "yearbook_wide, survey_wide", _stamp())
-    return G.validate_panel(spark, f"{out}/processed/panel", _rules(spark, root), out, _stamp())
+    path = G.store_panel(_all_years(spark, root), f"{out}/processed")
+    return G.validate_panel(spark, path, _rules(spark, root), out, _stamp())
 
 
 # --- panel shaping --------------------------------------------------------------

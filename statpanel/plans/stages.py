@@ -169,6 +169,13 @@ def export_panel(
     return stored
 
 
+def store_panel(panel: DataFrame, root: str) -> str:
+    """Store the panel alone (NaN as NULL) under ``root``; returns its path."""
+    path = f"{root}/panel"
+    nan_to_null(panel).write.mode("overwrite").parquet(path)
+    return path
+
+
 def process_stage(
     yearbook: DataFrame,
     survey: DataFrame,
@@ -293,7 +300,9 @@ def full_run(
     if "validate" in stages and not finished("validate"):
         stage_validation(spark, f"{root}/processed/panel", root, run_stamp)
         mark("validate")
-    return stage_validation(spark, f"{root}/processed/panel", f"{root}/_report", run_stamp)
+    if path_exists(spark, f"{root}/validation/report"):
+        return spark.read.parquet(f"{root}/validation/report").drop("run_stamp")
+    return stage_validation(spark, f"{root}/processed/panel", root, run_stamp)
 
 
 def fetch_main_with_summary(

@@ -160,7 +160,9 @@ def write_sql_dump(
     head_df.coalesce(1).write.mode("overwrite").parquet(f"{root}/schema")
     numbered.write.mode("overwrite").parquet(f"{root}/data")
     head_df.select("line").coalesce(1).write.mode("overwrite").text(f"{root}/schema_sql")
-    numbered.orderBy("line_no").select("line").write.mode("overwrite").text(f"{root}/data_sql")
+    # ``numbered`` keeps the range-sorted partition order, so the text parts
+    # replay the inserts in key order without another sort.
+    numbered.select("line").write.mode("overwrite").text(f"{root}/data_sql")
     return spark.read.parquet(f"{root}/schema").unionByName(spark.read.parquet(f"{root}/data"))
 
 

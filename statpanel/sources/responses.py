@@ -147,16 +147,26 @@ def quarantine(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
     ).dropDuplicates(["response_id"])
 
 
-def split_quarantine(responses: DataFrame, endpoints: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed rows into (usable rows, quarantined rows with their reason).
+def write_checked(responses: DataFrame, endpoints: DataFrame, path: str) -> DataFrame:
+    """Check every landed row once and store it whole with its ``reason``.
 
-    Both keep every input column; the quarantined side adds ``reason``.
+    The table is partitioned by ``usable``: ``usable=false`` is the
+    quarantine, ``usable=true`` the rows passed on to decoding. Returns the
+    stored table.
     """
     decoded = decode(responses, endpoints)
-    base = [c for c in responses.columns]
-    good = decoded.filter(F.col("reason") == "ok").select(*base)
-    bad = decoded.filter(F.col("reason") != "ok").select(*base, "reason")
-    return good, bad
+    base = list(responses.columns)
+    decoded.select(*base, "reason", (F.col("reason") == "ok").alias("usable")).write.partitionBy(
+        "usable"
+    ).parquet(path)
+    return responses.sparkSession.read.parquet(path)
+
+
+def verdicts(checked: DataFrame) -> DataFrame:
+    """One verdict per distinct ``response_id`` from a table of checked rows."""
+    return checked.select(
+        "response_id", "dataset", "area_code", "code", "fetched_at", "reason"
+    ).dropDuplicates(["response_id"])
 
 
 def latest_candidates(

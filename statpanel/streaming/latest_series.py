@@ -86,9 +86,18 @@ def _read_heads(spark: SparkSession, path: str | None) -> DataFrame:
     return spark.read.schema(HEADS_SCHEMA).parquet(f"{path}/heads")
 
 
-def batch_changes(responses: DataFrame, endpoints: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A batch's heads and points, from its own latest usable responses."""
+def batch_changes(
+    responses: DataFrame, endpoints: DataFrame, staging: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """A batch's heads and points, from its own latest usable responses.
+
+    With ``staging``, the per-request candidates are written there once and
+    both results read them back, so the bodies are decoded once.
+    """
     cand = R.latest_candidates(responses, endpoints)
+    if staging is not None:
+        cand.write.parquet(staging)
+        cand = responses.sparkSession.read.parquet(staging)
     pts = R.points_of_heads(cand).select(
         *REQUEST,
         "year",
@@ -111,7 +120,8 @@ def upsert_latest_series(
     version, path = current_version(spark, root)
     old_heads = _read_heads(spark, path)
     old_points = read_store(spark, root)
-    new_heads, new_points = batch_changes(responses, endpoints)
+    target = f"{root}/versions/v{version + 1:010d}-{uuid.uuid4().hex[:8]}"
+    new_heads, new_points = batch_changes(responses, endpoints, f"{target}/batch")
     merged_heads = (
         old_heads.unionByName(new_heads)
         .groupBy(*REQUEST)
@@ -125,7 +135,6 @@ def upsert_latest_series(
         .dropDuplicates([*REQUEST, "year"])
         .select(*[f.name for f in POINTS_SCHEMA.fields])
     )
-    target = f"{root}/versions/v{version + 1:010d}-{uuid.uuid4().hex[:8]}"
     merged_heads.write.parquet(f"{target}/heads")
     merged_points.write.parquet(f"{target}/points")
     spark.createDataFrame([(version + 1, target)], COMMIT_SCHEMA).coalesce(1).write.mode(

@@ -437,7 +437,8 @@ def filter_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_links(spark: SparkSession, root: str) -> DataFrame:
-    links = extract_links(spark, root).join(_pages(spark, root).select("page_id", "site"), "page_id")
+    pages = _pages(spark, root).select("page_id", "html", "site")
+    links = _extract_links(pages, keep=("site",))
     return L.resolve_links(links, "site").select("page_id", "pos", "href", "text", "url")
 
 

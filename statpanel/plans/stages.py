@@ -334,10 +334,8 @@ def fetch_main_with_summary(
 def harvest_links(pages: DataFrame) -> DataFrame:
     """Data-related links of the pages with status 200 as full URLs with their text."""
     ok = pages.filter((F.col("status") == 200) & F.col("html").isNotNull())
-    links = extract_links(ok.select("page_id", "html"))
-    kept = L.filter_links(links)
-    sites = ok.select("page_id", "site")
-    return kept.join(sites, "page_id", "inner").select(
+    links = extract_links(ok.select("page_id", "html", "site"), keep=("site",))
+    return L.filter_links(links).select(
         "page_id", "pos", "text", L.resolve_url(F.col("href"), F.col("site")).alias("url")
     )
 

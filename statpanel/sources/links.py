@@ -61,10 +61,14 @@ def _text(inner: Column) -> Column:
     return F.array_join(stripped, "")
 
 
-def extract_links(pages: DataFrame, page_id: str = "page_id", html: str = "html") -> DataFrame:
-    """Every anchor with an ``href``: ``(page_id, pos, href, text)``.
+def extract_links(
+    pages: DataFrame, page_id: str = "page_id", html: str = "html", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Every anchor with an ``href``: ``(page_id, pos, href, text, *keep)``.
 
-    ``pos`` numbers the page's anchors that have an ``href``, from 0.
+    ``pos`` numbers the page's anchors that have an ``href``, from 0. Columns
+    named in ``keep`` (a page's site, say) are carried along, so resolving
+    links needs no join back to the pages.
     """
     visible = F.regexp_replace(F.col(html), _HIDDEN, "")
     anchors = F.regexp_extract_all(visible, F.lit(_ANCHOR), 0)
@@ -76,6 +80,8 @@ def extract_links(pages: DataFrame, page_id: str = "page_id", html: str = "html"
         ),
     )
     kept = F.filter(parsed, lambda x: x["href"].isNotNull())
-    return pages.select(F.col(page_id).alias("page_id"), F.posexplode_outer(kept).alias("pos", "a")).filter(
-        F.col("a").isNotNull()
-    ).select("page_id", F.col("pos").cast("int").alias("pos"), "a.href", "a.text")
+    return pages.select(
+        F.col(page_id).alias("page_id"), *keep, F.posexplode_outer(kept).alias("pos", "a")
+    ).filter(F.col("a").isNotNull()).select(
+        "page_id", F.col("pos").cast("int").alias("pos"), "a.href", "a.text", *keep
+    )

@@ -109,3 +109,23 @@ def test_approx_quartiles_are_within_rank_bounds(spark):
         for q, got in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+KEYWORDS = ("excel", "download", "pdf", "statist", "household", "population", "census", "survey", "data", "table")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_harvest_matches_an_html_parser(spark, folder):
+    pages = _frame(folder, "office_pages")
+    want = Counter()
+    for r in pages.itertuples():
+        if r.status != 200 or r.html is None:
+            continue
+        p = _Anchors()
+        p.feed(r.html)
+        for i, (href, text) in enumerate(p.links):
+            if any(k in href.lower() or k in text.lower() for k in KEYWORDS):
+                url = href if href.startswith("http") else r.site + href
+                want[(int(r.page_id), i, text, url)] += 1
+    got = Counter(tuple(x) for x in jobs.harvest_office_links(spark, os.path.join(data_root(), folder)).collect())
+    assert got == want

@@ -151,11 +151,11 @@ def decode_keyed_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict per response; unusable rows are written whole to a quarantine table."""
+    """Reason per response; unusable rows are written whole to a quarantine table."""
     checked = R.write_checked(
         _responses(spark, root), _t(spark, root, "source_endpoints"), run_folder(spark, "checked")
     )
-    return R.verdicts(checked)
+    return R.response_reasons(checked)
 
 
 def retry_schedule(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ WITH resp AS (
     UNION
     SELECT response_id FROM odata_items
     WHERE v IS NOT NULL AND (d IS NULL OR NOT regexp_full_match(d, '-?[0-9]+') OR TRY_CAST(d AS INTEGER) IS NULL)
-), verdict AS (
+), graded AS (
     SELECT s.*,
            CASE WHEN status IS NULL THEN 'no_response'
                 WHEN status <> 200 THEN 'http_error'
@@ -52,7 +52,7 @@ WITH resp AS (
     WHERE regexp_full_match(d, '[0-9]+') AND TRY_CAST(d AS INTEGER) IS NOT NULL
       AND regexp_full_match(t, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
 ), usable AS (
-    SELECT DISTINCT response_id, dataset, area_code, code, fetched_at, style FROM verdict WHERE reason = 'ok'
+    SELECT DISTINCT response_id, dataset, area_code, code, fetched_at, style FROM graded WHERE reason = 'ok'
 ), head AS (
     SELECT dataset, area_code, code, arg_max(response_id, struct_pack(f := fetched_at, r := response_id)) AS rid
     FROM usable GROUP BY dataset, area_code, code

@@ -57,7 +57,7 @@ def attach_style(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
     return responses.join(styles, "dataset", "left")
 
 
-def _verdict(status: Column, style: Column, body: Column, decoded: Column) -> Column:
+def _reason(status: Column, style: Column, body: Column, decoded: Column) -> Column:
     return (
         F.when(status.isNull(), F.lit("no_response"))
         .when(status != 200, F.lit("http_error"))
@@ -79,7 +79,7 @@ def decode(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
     decoded = parsed.select(
         *cols, "body", env.by_style(F.col("style"), F.col("_v")).alias("_d")
     )
-    reason = _verdict(F.col("status"), F.col("style"), F.col("body"), F.col("_d"))
+    reason = _reason(F.col("status"), F.col("style"), F.col("body"), F.col("_d"))
     return decoded.select(
         *cols,
         "body",
@@ -136,9 +136,9 @@ def decode_keyed_json(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
 
 
 def quarantine(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """One verdict per distinct ``response_id``: the first problem found, or ``ok``.
+    """One reason per distinct ``response_id``: the first problem found, or ``ok``.
 
-    The verdict is computed where each row lies; only the narrow verdict rows
+    The reason is computed where each row lies; only the narrow reason rows
     (no bodies) are shuffled to collapse rows delivered twice.
     """
     decoded = decode(responses, endpoints)
@@ -162,8 +162,8 @@ def write_checked(responses: DataFrame, endpoints: DataFrame, path: str) -> Data
     return responses.sparkSession.read.parquet(path)
 
 
-def verdicts(checked: DataFrame) -> DataFrame:
-    """One verdict per distinct ``response_id`` from a table of checked rows."""
+def response_reasons(checked: DataFrame) -> DataFrame:
+    """One reason per distinct ``response_id`` from a table of checked rows."""
     return checked.select(
         "response_id", "dataset", "area_code", "code", "fetched_at", "reason"
     ).dropDuplicates(["response_id"])

@@ -9,10 +9,12 @@ request's points.
 
 A merge keeps, per request, the greater of the stored head and the batch's
 head, so applying batches in any order, in any split, or twice gives the
-same store. Each merge writes a new version folder under the store root and
-then appends one row to the commit log; readers take the newest committed
-version, so a failed merge leaves the previous version intact and nothing
-is deleted.
+same store. Heads and points are Parquet tables partitioned by a hash bucket
+of the request. A merge reads only the buckets its batch touches (partition
+pruning) and replaces just those with a dynamic partition overwrite, so its
+cost follows the batch, not the store. Heads are written before points; if
+a merge fails in between, running the same batch again (as a restarted
+stream does) completes it, because merging is idempotent.
 """
 
 from __future__ import annotations
@@ -49,41 +51,37 @@ HEADS_SCHEMA = T.StructType(
         T.StructField("response_id", T.LongType()),
     ]
 )
-COMMIT_SCHEMA = "version long, path string"
+META_SCHEMA = "buckets int"
+# Buckets of a new store: the unit a merge rewrites.
+DEFAULT_BUCKETS = 64
 
 
-def _commits(root: str) -> str:
-    return f"{root}/commits"
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(*REQUEST), F.lit(buckets)).cast("int")
 
 
-def current_version(spark: SparkSession, root: str) -> tuple[int, str | None]:
-    """The newest committed version number and folder, or ``(0, None)``."""
-    if not path_exists(spark, _commits(root)):
-        return 0, None
-    rows = (
-        spark.read.schema(COMMIT_SCHEMA)
-        .json(_commits(root))
-        .orderBy(F.col("version").desc(), F.col("path").desc())
-        .limit(1)
-        .collect()
-    )
-    if not rows:
-        return 0, None
-    return rows[0]["version"], rows[0]["path"]
+def store_buckets(spark: SparkSession, root: str, default: int = DEFAULT_BUCKETS) -> int:
+    """The bucket count of the store at ``root``, fixed when it is created."""
+    meta = f"{root}/_meta"
+    if path_exists(spark, meta):
+        return spark.read.schema(META_SCHEMA).json(meta).first()["buckets"]
+    spark.createDataFrame([(default,)], META_SCHEMA).coalesce(1).write.json(meta)
+    return default
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """The store's points: one row per request and year."""
-    _, path = current_version(spark, root)
-    if path is None:
+    if not path_exists(spark, f"{root}/points"):
         return spark.createDataFrame([], POINTS_SCHEMA)
-    return spark.read.schema(POINTS_SCHEMA).parquet(f"{path}/points")
+    points = spark.read.parquet(f"{root}/points")
+    return points.filter(F.col("year").isNotNull()).select(*[f.name for f in POINTS_SCHEMA.fields])
 
 
-def _read_heads(spark: SparkSession, path: str | None) -> DataFrame:
-    if path is None:
-        return spark.createDataFrame([], HEADS_SCHEMA)
-    return spark.read.schema(HEADS_SCHEMA).parquet(f"{path}/heads")
+def _read_part(spark: SparkSession, path: str, schema: T.StructType, touched: list[int]) -> DataFrame:
+    empty = spark.createDataFrame([], schema).withColumn("bucket", F.lit(None).cast("int"))
+    if not path_exists(spark, path):
+        return empty
+    return spark.read.parquet(path).filter(F.col("bucket").isin(touched))
 
 
 def batch_changes(
@@ -111,35 +109,55 @@ def batch_changes(
 def upsert_latest_series(
     spark: SparkSession, root: str, responses: DataFrame, endpoints: DataFrame
 ) -> DataFrame:
-    """Merge a batch of landed responses into the store at ``root``; returns the new points.
+    """Merge a batch of landed responses into the store at ``root``; returns the store.
 
     Heads merge by maximum per request (a small, per-request aggregation);
     points survive only when they belong to their request's merged head.
-    Re-applying a batch, or an older one, leaves the store unchanged.
+    Only the buckets the batch touches are read and rewritten; each touched
+    bucket also gets a marker row (NULL year, never read back) so a bucket
+    whose points were all deleted is still replaced.
     """
-    version, path = current_version(spark, root)
-    old_heads = _read_heads(spark, path)
-    old_points = read_store(spark, root)
-    target = f"{root}/versions/v{version + 1:010d}-{uuid.uuid4().hex[:8]}"
-    new_heads, new_points = batch_changes(responses, endpoints, f"{target}/batch")
+    buckets = store_buckets(spark, root)
+    staging = f"{root}/_staging/{uuid.uuid4().hex}"
+    new_heads, new_points = batch_changes(responses, endpoints, staging)
+    new_heads = new_heads.withColumn("bucket", _bucket(buckets))
+    new_points = new_points.withColumn("bucket", _bucket(buckets))
+    touched = sorted(r[0] for r in new_heads.select("bucket").distinct().collect())
+    if not touched:
+        return read_store(spark, root)
+    old_heads = _read_part(spark, f"{root}/heads", HEADS_SCHEMA, touched)
+    old_points = _read_part(spark, f"{root}/points", POINTS_SCHEMA, touched).filter(
+        F.col("year").isNotNull()
+    )
     merged_heads = (
         old_heads.unionByName(new_heads)
-        .groupBy(*REQUEST)
+        .groupBy(*REQUEST, "bucket")
         .agg(F.max(F.struct("fetched_at", "response_id")).alias("h"))
-        .select(*REQUEST, F.col("h.fetched_at").alias("fetched_at"), F.col("h.response_id").alias("response_id"))
+        .select(
+            *REQUEST,
+            F.col("h.fetched_at").alias("fetched_at"),
+            F.col("h.response_id").alias("response_id"),
+            "bucket",
+        )
+    )
+    heads_path = f"{staging}-heads"
+    merged_heads.write.parquet(heads_path)
+    keep = spark.read.parquet(heads_path)
+    cols = [f.name for f in POINTS_SCHEMA.fields]
+    markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in POINTS_SCHEMA.fields], "bucket"
     )
-    keep = merged_heads.select(*REQUEST, "fetched_at", "response_id")
     merged_points = (
         old_points.unionByName(new_points)
-        .join(keep, [*REQUEST, "fetched_at", "response_id"], "left_semi")
+        .join(keep, [*REQUEST, "fetched_at", "response_id", "bucket"], "left_semi")
         .dropDuplicates([*REQUEST, "year"])
-        .select(*[f.name for f in POINTS_SCHEMA.fields])
+        .select(*cols, "bucket")
+        .unionByName(markers)
     )
-    merged_heads.write.parquet(f"{target}/heads")
-    merged_points.write.parquet(f"{target}/points")
-    spark.createDataFrame([(version + 1, target)], COMMIT_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).json(_commits(root))
+    for table, frame in (("heads", keep), ("points", merged_points)):
+        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket"
+        ).parquet(f"{root}/{table}")
     return read_store(spark, root)
 
 

@@ -154,8 +154,10 @@ def upsert_latest_series(
         .select(*cols, "bucket")
         .unionByName(markers)
     )
+    # One task per touched bucket writes that bucket's single file, so the
+    # store's file count stays at the bucket count.
     for table, frame in (("heads", keep), ("points", merged_points)):
-        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        frame.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket"
         ).parquet(f"{root}/{table}")
     return read_store(spark, root)

@@ -6,7 +6,6 @@ so they stay inside whole-stage code generation and never call into Python.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,9 +158,3 @@ def nulls_last_key(c: Column, dtype: T.DataType) -> Column:
     """Sort key struct that orders NULL (and NaN) after every value."""
     cleaned = clean(c, dtype)
     return F.struct(cleaned.isNull().alias("n"), cleaned.alias("v"))
-
-
-def require_columns(df: DataFrame, names: Iterable[str]) -> None:
-    missing = [n for n in names if n not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns: {missing}")

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statpanel.functions.columns import clean, col, is_numeric, nan_to_null, q
+from statpanel.functions.columns import clean, col, is_numeric, nan_to_null
 from statpanel.session import collect_small, small_table
 
 KEYS = ("area_code", "year")
@@ -322,7 +322,3 @@ def ordered(df: DataFrame, first: Sequence[str]) -> DataFrame:
     """Reorder columns so ``first`` lead, the rest following in their order."""
     rest = [c for c in df.columns if c not in first]
     return df.select(*[col(c) for c in list(first) + rest])
-
-
-def key_columns(keys: Sequence[str]) -> list[Column]:
-    return [F.col(q(k)) for k in keys]

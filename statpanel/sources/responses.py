@@ -271,26 +271,3 @@ def latest_series(
         "response_id",
         "fetched_at",
     )
-
-
-def latest_unique_series(
-    responses: DataFrame,
-    endpoints: DataFrame,
-    datasets: Iterable[str] | None = None,
-) -> DataFrame:
-    """Like ``latest_series`` but a year repeated within a response fails the job.
-
-    Used for paged sources, whose series must hold each year once.
-    """
-    latest = latest_usable(responses, endpoints, datasets)
-    repeated = F.size("items") > 1
-    value = F.when(
-        repeated,
-        F.raise_error(
-            F.concat(
-                F.lit("year repeated within one response: "),
-                F.concat_ws(" ", "dataset", "area_code", "code", F.col("year").cast("string")),
-            )
-        ).cast("double"),
-    ).otherwise(F.col("items")[0]["value"])
-    return latest.select(*REQUEST, "year", value.alias("value"), "response_id", "fetched_at")

@@ -20,7 +20,7 @@ from statpanel.operators.profile import data_dictionary, infer_sql_schema, summa
 # Cells read back as missing.
 MISSING_TOKENS = ("", "NA", "NaN")
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -36,7 +36,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     Text is written as is (no trimming), quoted with double quotes when
     needed, inner quotes doubled.
     """
-    nan_to_null(df).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    nan_to_null(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -46,7 +46,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     ``NaN`` become NULL, then each column is cast to its type.
     """
     raw = (
-        spark.read.options(**_CSV_OPTIONS)
+        spark.read.options(**CSV_OPTIONS)
         .option("emptyValue", "")
         .option("inferSchema", "false")
         .csv(path)

@@ -84,3 +84,14 @@ def test_align_is_one_shuffle_and_rejects_repeats(spark, capsys):
     twice = obs.unionByName(obs.limit(1))
     with pytest.raises(PySparkException):
         S.align_series(twice.filter(F.col("indicator") == "x"), ["x"]).collect()
+
+
+def test_read_table_infers_types_without_a_schema(spark, tmp_path):
+    rows = [("A", "1", "2.5", "x"), ("B", "NA", "NaN", ""), ("C", "3", "4", "y")]
+    df = spark.createDataFrame(rows, "k string, i string, d string, s string")
+    K.write_csv(df, str(tmp_path / "t"))
+    from statpanel.sources.tables import read_table
+
+    back = read_table(spark, str(tmp_path / "t"))
+    assert back.dtypes == [("k", "string"), ("i", "int"), ("d", "double"), ("s", "string")]
+    assert sorted(back.collect()) == [("A", 1, 2.5, "x"), ("B", None, None, None), ("C", 3, 4.0, "y")]

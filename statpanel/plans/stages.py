@@ -191,6 +191,40 @@ def process_stage(
     return export_panel(panel, f"{root}/processed", "panel", notes, "yearbook_wide, survey_wide", run_stamp)
 
 
+def build_panel(
+    sources: Sequence[tuple[str, DataFrame, str]],
+    renames: dict[str, str] | None = None,
+    derived: Sequence[tuple[str, str, str]] = (),
+    main: str | None = None,
+    spine_areas: DataFrame | None = None,
+    spine: tuple[int, int] = (1960, 2024),
+    keys: Sequence[str] = KEYS,
+) -> DataFrame:
+    """Raw wide tables to one panel.
+
+    ``sources`` are ``(name, frame, suffix)`` joined full outer on the key in
+    order; a name the accumulated result already has gets the source's
+    suffix. When ``main`` is named but absent, the area-by-year spine of
+    ``spine_areas`` is the base, so every spine key appears. ``renames``
+    apply at once, keeping the first of repeated names; each ``derived``
+    ``(name, left, right)`` adds ``left * right``. NaN becomes NULL.
+    """
+    if main is not None and main not in [n for n, _, _ in sources]:
+        if spine_areas is None:
+            raise ValueError("without the main source an area list is needed for the spine")
+        base = S.period_spine(spine_areas, spine[0], spine[1])
+        rest = [(df, suffix) for _, df, suffix in sources]
+    else:
+        base = sources[0][1]
+        rest = [(df, suffix) for _, df, suffix in sources[1:]]
+    panel = S.merge_sources(base, rest, keys)
+    if renames:
+        panel = S.rename_columns(panel, renames, on_conflict="keep_first")
+    for name, left, right in derived:
+        panel = S.derive_product(panel, name, left, right)
+    return nan_to_null(panel)
+
+
 def all_years_panel(
     sources: Sequence[tuple[str, DataFrame]],
     areas: DataFrame | None,
@@ -202,18 +236,15 @@ def all_years_panel(
     Clashing names of later sources get ``_survey``; five columns are
     renamed keeping the first of repeated names; ``total_gdp_usd`` is derived.
     """
-    present = dict((n, df) for n, df in sources)
-    if main in present:
-        base = present[main]
-        rest = [(df, "_survey") for n, df in sources if n != main]
-    else:
-        if areas is None:
-            raise ValueError("without the main source an area list is needed for the spine")
-        base = S.period_spine(areas, spine[0], spine[1])
-        rest = [(df, "_survey") for _, df in sources]
-    merged = S.merge_sources(base, rest, KEYS)
-    renamed = S.rename_columns(merged, ALL_YEARS_RENAMES, on_conflict="keep_first")
-    return nan_to_null(S.derive_product(renamed, "total_gdp_usd", "total_population", "gdp_per_capita_usd"))
+    ordered = sorted(sources, key=lambda s: s[0] != main)
+    return build_panel(
+        [(n, df, "_survey") for n, df in ordered],
+        ALL_YEARS_RENAMES,
+        [("total_gdp_usd", "total_population", "gdp_per_capita_usd")],
+        main=main,
+        spine_areas=areas,
+        spine=spine,
+    )
 
 
 def stage_validation(spark: SparkSession, panel_path: str, root: str, run_stamp) -> DataFrame:

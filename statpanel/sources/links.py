@@ -24,23 +24,51 @@ _HREF = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 _TAG = r"<[^>]*>"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-# Named and numeric character references decoded in text and attributes,
-# as (reference, character); "&amp;" comes last so that "&amp;lt;" stays "&lt;".
+# Named character references decoded in text and attributes, as
+# (reference, character); "&amp;" comes last so that "&amp;lt;" stays "&lt;".
 ENTITIES = (
     ("&lt;", "<"),
     ("&gt;", ">"),
     ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&#x27;", "'"),
     ("&apos;", "'"),
     ("&nbsp;", "\u00a0"),
-    ("&#160;", "\u00a0"),
     ("&amp;", "&"),
 )
+# Text split into numeric references and the runs between them.
+_TOKENS = r"&#[xX][0-9a-fA-F]{1,6};|&#[0-9]{1,7};|[^&]+|&"
+
+
+def _utf16(units: Column) -> Column:
+    """Text of UTF-16 code units given as one hexadecimal string."""
+    return F.decode(F.unhex(units), "UTF-16BE")
+
+
+def _code_point_text(n: Column) -> Column:
+    """The character of code point ``n``; NULL outside Unicode or for surrogates."""
+    low = F.lpad(F.hex(n), 4, "0")
+    m = n - F.lit(0x10000)
+    pair = F.concat(
+        F.lpad(F.hex(F.lit(0xD800) + F.floor(m / 1024)), 4, "0"),
+        F.lpad(F.hex(F.lit(0xDC00) + F.pmod(m, F.lit(1024))), 4, "0"),
+    )
+    return (
+        F.when((n < 1) | (n > 0x10FFFF) | n.between(0xD800, 0xDFFF), F.lit(None).cast("string"))
+        .when(n <= 0xFFFF, _utf16(low))
+        .otherwise(_utf16(pair))
+    )
+
+
+def _numeric_reference(t: Column) -> Column:
+    hex_ref = t.rlike("^&#[xX]")
+    digits = F.regexp_extract(t, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
+    n = F.when(hex_ref, F.conv(digits, 16, 10)).otherwise(digits).cast("long")
+    return F.when(t.rlike("^&#"), F.coalesce(_code_point_text(n), t)).otherwise(t)
 
 
 def decode_entities(c: Column) -> Column:
-    """Replace the common character references by their characters."""
+    """Replace numeric (``&#233;``, ``&#xE9;``) and common named references."""
+    tokens = F.regexp_extract_all(c, F.lit(_TOKENS), 0)
+    c = F.array_join(F.transform(tokens, _numeric_reference), "")
     for ref, ch in ENTITIES:
         c = F.replace(c, F.lit(ref), F.lit(ch))
     return c

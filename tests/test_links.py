@@ -44,3 +44,11 @@ def test_filter_and_resolve(spark):
         (3, "https://s.org/t.csv"),
         (4, "https://s.orgHTTP://m.org/s.xlsx"),
     ]
+
+
+def test_numeric_references_are_decoded(spark):
+    html = '<a href="/a?x=1&#38;y=2">caf&#233; &#x2014; &#128512; &amp;#233; &#0;</a>'
+    pages = spark.createDataFrame([(1, html)], "page_id long, html string")
+    r = extract_links(pages).first()
+    assert r.href == "/a?x=1&y=2"
+    assert r.text == "caf\u00e9 \u2014 \U0001F600 &#233; &#0;"

@@ -9,6 +9,7 @@ past the previous stage's files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -305,13 +306,18 @@ def full_run(
 ) -> DataFrame:
     """Fetch, process and validate in order, or any subset from stored output.
 
-    A stage writes a completion marker last; with ``resume`` a stage whose
-    marker exists is not run again, so a run restarted after a failure
-    redoes only unfinished stages and ends with the same output. Returns the
+    Each run writes below ``root/run-<stamp>``, so a new run never reads a
+    table an earlier run left behind (a dataset that now has no rows gets no
+    table) and nothing is deleted. A stage writes a completion marker last;
+    with ``resume`` a stage whose marker exists is not run again, so a run
+    restarted after a failure (same stamp) redoes only unfinished stages and
+    ends with the same output. Returns the
     validation report ``(area_code, rows, columns, min_year, max_year,
     issues, warnings)`` read from the stored panel.
     """
 
+    root = f"{root}/run-{re.sub(r'[^0-9A-Za-z]+', '-', str(run_stamp)).strip('-')}"
+
     def finished(stage: str) -> bool:
         return resume and path_exists(spark, _done(root, stage))
 
@@ -331,7 +337,7 @@ def full_run(
     if "validate" in stages and not finished("validate"):
         stage_validation(spark, f"{root}/processed/panel", root, run_stamp)
         mark("validate")
-    if path_exists(spark, f"{root}/validation/report"):
+    if "validate" in stages or path_exists(spark, f"{root}/validation/report"):
         return spark.read.parquet(f"{root}/validation/report").drop("run_stamp")
     return stage_validation(spark, f"{root}/processed/panel", root, run_stamp)
 

@@ -67,3 +67,7 @@ def test_full_run_stages_alone_and_restarted(spark):
     assert got == want
     again = sorted(tuple(r) for r in G.full_run(*args, split, "2026-12-31").collect())
     assert again == want
+    # A new run over the same root redoes the stages on its own input.
+    fewer = (args[0], args[1].filter(F.col("dataset") != "core"), *args[2:])
+    fresh = sorted(tuple(r) for r in G.full_run(*fewer, split, "2027-01-01").collect())
+    assert fresh != want

@@ -95,3 +95,25 @@ def test_read_table_infers_types_without_a_schema(spark, tmp_path):
     back = read_table(spark, str(tmp_path / "t"))
     assert back.dtypes == [("k", "string"), ("i", "int"), ("d", "double"), ("s", "string")]
     assert sorted(back.collect()) == [("A", 1, 2.5, "x"), ("B", None, None, None), ("C", 3, 4.0, "y")]
+
+
+def test_sql_inserts_read_back_to_the_rows(spark):
+    import math
+    import os
+
+    from statpanel.functions.columns import nan_to_null
+    from statpanel.plans import jobs
+    from tests.conftest import data_root
+
+    root = os.path.join(data_root(), "odd")
+    stmts = [r.stmt for r in jobs.sql_inserts(spark, root).collect()]
+    yb = nan_to_null(jobs._yearbook(spark, root))
+    con = sqlite3.connect(":memory:")
+    con.execute('CREATE TABLE "yearbook" (' + ", ".join(f'"{c}"' for c in yb.columns) + ")")
+    for s in stmts:
+        con.execute(s)
+    got = sorted(con.execute('SELECT * FROM "yearbook"').fetchall(), key=repr)
+    want = sorted((tuple(r) for r in yb.collect()), key=repr)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(a == b or (isinstance(a, float) and math.isclose(a, b)) for a, b in zip(g, w))

@@ -322,3 +322,41 @@ def ordered(df: DataFrame, first: Sequence[str]) -> DataFrame:
     """Reorder columns so ``first`` lead, the rest following in their order."""
     rest = [c for c in df.columns if c not in first]
     return df.select(*[col(c) for c in list(first) + rest])
+
+
+def rollup_to_parents(
+    obs: DataFrame,
+    areas: DataFrame,
+    keys: Sequence[str] = KEYS,
+) -> DataFrame:
+    """Sum additive series of child areas up to their parent and set them beside
+    the parent's own reported value.
+
+    ``obs`` is long ``(area_code, year, indicator, value)``; ``areas`` gives
+    ``(area_code, parent_code, level)``. Output per parent, child level, year
+    and indicator: ``children_total``, ``n_children`` (children with a value),
+    ``reported`` (the parent's own value, NULL when it has none) and
+    ``gap = reported - children_total``. The child sums are a partial
+    aggregation, so a parent with very many children is reduced map-side.
+    """
+    area, period = keys
+    tree = areas.select(
+        F.col("area_code").alias(area), F.col("parent_code").alias("_parent"), F.col("level").alias("child_level")
+    ).filter(F.col("_parent").isNotNull())
+    present = obs.filter(F.col("value").isNotNull())
+    sums = (
+        present.join(tree, area, "inner")
+        .groupBy(F.col("_parent").alias(area), "child_level", period, "indicator")
+        .agg(F.sum("value").alias("children_total"), F.count(F.lit(1)).alias("n_children"))
+    )
+    own = present.select(area, period, "indicator", F.col("value").alias("reported"))
+    return sums.join(own, [area, period, "indicator"], "left").select(
+        area,
+        "child_level",
+        period,
+        "indicator",
+        "children_total",
+        "n_children",
+        "reported",
+        (F.col("reported") - F.col("children_total")).alias("gap"),
+    )

@@ -300,6 +300,20 @@ def read_available(spark: SparkSession, root: str) -> DataFrame:
     return TB.source_sizes(TB.read_available(spark, root, ["yearbook_wide", "survey_wide", "census_wide"]))
 
 
+# Counts of people, which add up from counties to provinces to the nation.
+ADDITIVE = ("population_total", "female_population", "male_population", "urban_population", "rural_population")
+
+
+def area_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Additive series of child areas summed to their parents, beside the parents' own values."""
+    long = G.labelled_series(
+        _responses(spark, root), _t(spark, root, "source_endpoints"),
+        _t(spark, root, "indicator_catalog"), ["core", "extended"],
+    ).filter(F.col("indicator").isin(list(ADDITIVE)))
+    obs = long.select("area_code", "year", "indicator", "value")
+    return S.rollup_to_parents(obs, _t(spark, root, "areas"))
+
+
 # --- profiling --------------------------------------------------------------------
 
 

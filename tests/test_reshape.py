@@ -117,3 +117,21 @@ def test_sql_inserts_read_back_to_the_rows(spark):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert all(a == b or (isinstance(a, float) and math.isclose(a, b)) for a, b in zip(g, w))
+
+
+def test_rollup_sums_children_and_keeps_the_parent_value(spark):
+    # Made-up areas and counts.
+    areas = spark.createDataFrame(
+        [("N", None, "nation"), ("P1", "N", "province"), ("P2", "N", "province"), ("C1", "P1", "county")],
+        "area_code string, parent_code string, level string",
+    )
+    obs = spark.createDataFrame(
+        [("N", 2000, "pop", 10.0), ("P1", 2000, "pop", 6.0), ("P2", 2000, "pop", 3.0),
+         ("C1", 2000, "pop", 5.0), ("P2", 2001, "pop", None)],
+        "area_code string, year int, indicator string, value double",
+    )
+    got = sorted(tuple(r) for r in S.rollup_to_parents(obs, areas).collect())
+    assert got == [
+        ("N", "province", 2000, "pop", 9.0, 2, 10.0, 1.0),
+        ("P1", "county", 2000, "pop", 5.0, 1, 6.0, 1.0),
+    ]

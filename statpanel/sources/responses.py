@@ -108,10 +108,9 @@ def decode_style(responses: DataFrame, endpoints: DataFrame, style: str) -> Data
     )
     decoded = decode(eligible, chosen)
     # ``points`` is NULL unless the body is usable, so exploding it drops the
-    # rest. A filter on ``reason`` would be pushed below the projection and
-    # parse every body twice.
-    # The outer form keeps the optimizer from inferring a ``size(points) > 0``
-    # filter below the decode, which would evaluate the whole decode twice.
+    # rest without a filter on ``reason``. The outer form keeps the optimizer
+    # from inferring a ``size(points) > 0`` filter below the decode, which
+    # would evaluate the whole decode a second time.
     points = decoded.select(
         "response_id", "dataset", "area_code", "code", F.inline_outer("points")
     ).filter(F.col("pos").isNotNull())
@@ -141,10 +140,7 @@ def quarantine(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
     The reason is computed where each row lies; only the narrow reason rows
     (no bodies) are shuffled to collapse rows delivered twice.
     """
-    decoded = decode(responses, endpoints)
-    return decoded.select(
-        "response_id", "dataset", "area_code", "code", "fetched_at", "reason"
-    ).dropDuplicates(["response_id"])
+    return response_reasons(decode(responses, endpoints))
 
 
 def write_checked(responses: DataFrame, endpoints: DataFrame, path: str) -> DataFrame:
@@ -187,10 +183,12 @@ def latest_candidates(
     ``head`` the request's latest usable ``(fetched_at, response_id)``.
 
     Plan: decode in the scan stage; group the points by year inside each row;
-    one hash aggregation on ``(request, year)`` keeps the greatest
-    ``(fetched_at, response_id)``, combined map-side so hot requests shrink
-    before the shuffle; a window over the (few) year rows of each request
-    picks the request's latest response, including empty ones.
+    one partial-then-final aggregation on ``(request, year)`` keeps the
+    greatest ``(fetched_at, response_id)`` with its items, combined map-side
+    so a request fetched many times shrinks before the shuffle (the buffer
+    holds an array, so Spark runs it sort-based, which spills); a window
+    over the (few) year rows of each request picks the request's latest
+    response, including empty ones.
     """
     rows = _restrict(responses, datasets).filter(F.col("status") == 200)
     decoded = decode(rows, endpoints)

@@ -79,6 +79,9 @@ def spread(df: DataFrame) -> DataFrame:
     leave all but one core idle; such input is spread round-robin. Input
     that already has at least as many splits as cores (any large table) is
     returned unchanged, so no shuffle is added at scale.
+
+    Call it on a scan (with filters), before any join or aggregation, so
+    counting the splits plans no exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

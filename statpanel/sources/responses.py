@@ -67,13 +67,15 @@ def _reason(status: Column, style: Column, body: Column, decoded: Column) -> Col
     )
 
 
-def decode(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
+def decode(responses: DataFrame, endpoints: DataFrame, spread_input: bool = True) -> DataFrame:
     """Check and decode every landed response, one output row per input row.
 
     Adds ``style``, ``reason`` (one of ``REASONS``) and ``points`` (NULL
     unless the reason is ``ok``). The body is parsed once per row.
+    ``spread_input`` spreads a scan of few splits over all cores first; pass
+    False when the input was already spread.
     """
-    styled = attach_style(spread(responses), endpoints)
+    styled = attach_style(spread(responses) if spread_input else responses, endpoints)
     cols = [c for c in styled.columns if c != "body"]
     parsed = styled.select(*cols, "body", env.parse(F.col("body")).alias("_v"))
     decoded = parsed.select(
@@ -103,10 +105,10 @@ def decode_style(responses: DataFrame, endpoints: DataFrame, style: str) -> Data
     rows rather than on the bodies.
     """
     chosen = endpoints.filter(F.col("style") == style)
-    eligible = responses.filter(F.col("status") == 200).join(
+    eligible = spread(responses.filter(F.col("status") == 200)).join(
         small_table(chosen.select("dataset")), "dataset", "left_semi"
     )
-    decoded = decode(eligible, chosen)
+    decoded = decode(eligible, chosen, spread_input=False)
     # ``points`` is NULL unless the body is usable, so exploding it drops the
     # rest without a filter on ``reason``. The outer form keeps the optimizer
     # from inferring a ``size(points) > 0`` filter below the decode, which

@@ -22,7 +22,7 @@ from statpanel.operators import reshape as S
 from statpanel.operators import validate as V
 from statpanel.operators.ordering import latest_period_rows
 from statpanel.operators.requests import source_manifest
-from statpanel.session import path_exists, small_table
+from statpanel.session import collect_small, path_exists, small_table
 from statpanel.sinks import files as K
 from statpanel.sources import responses as R
 from statpanel.sources.links import extract_links
@@ -76,11 +76,6 @@ def labelled_series(
     )
 
 
-def _ordered_names(long: DataFrame, catalog: DataFrame, dataset: str) -> list[str]:
-    have = S.names_with_data(long.filter(F.col("dataset") == dataset))
-    return [n for n in S.catalog_names(catalog, dataset) if n in have]
-
-
 def write_wide_tables(
     long: DataFrame,
     catalog: DataFrame,
@@ -92,10 +87,20 @@ def write_wide_tables(
 
     Columns: the key, then one double per catalogued name with data, in
     catalog order (or alphabetical). A dataset without rows gets no table.
+    The names with data of all datasets come from one small distinct query.
     """
+    have: dict[str, set[str]] = {}
+    for r in collect_small(long.filter(F.col("dataset").isin(list(datasets))).select("dataset", "indicator").distinct()):
+        have.setdefault(r["dataset"], set()).add(r["indicator"])
+    order = collect_small(
+        catalog.filter(F.col("dataset").isin(list(datasets))).select("dataset", "name", "position")
+    )
     written = []
     for ds in datasets:
-        names = _ordered_names(long, catalog, ds)
+        names: list[str] = []
+        for r in sorted((r for r in order if r["dataset"] == ds), key=lambda r: (r["position"], r["name"])):
+            if r["name"] in have.get(ds, set()) and r["name"] not in names:
+                names.append(r["name"])
         if not names:
             continue
         if alphabetical:

@@ -129,3 +129,38 @@ def test_harvest_matches_an_html_parser(spark, folder):
                 want[(int(r.page_id), i, text, url)] += 1
     got = Counter(tuple(x) for x in jobs.harvest_office_links(spark, os.path.join(data_root(), folder)).collect())
     assert got == want
+
+
+def test_full_run_matches_pandas_over_the_fetched_series(spark):
+    from statpanel.plans.reference import reference_sql
+    from tests.compare import duck
+
+    root = os.path.join(data_root(), "sf0.01")
+    con = duck(root)
+    long = con.sql(reference_sql()["fetch_stage"]).df()
+    catalog = con.sql("SELECT dataset, name, position FROM indicator_catalog").df()
+    panel = None
+    for ds, suffix in (("core", ""), ("extended", "_ext"), ("health_obs", "_who")):
+        part = long[long.dataset == ds]
+        if part.empty:
+            continue
+        names = [n for n in catalog[catalog.dataset == ds].sort_values("position").name if n in set(part.indicator)]
+        wide = part.pivot_table(index=["area_code", "year"], columns="indicator", values="value", aggfunc="first")
+        wide = wide.reindex(columns=names).reset_index()
+        if panel is None:
+            panel = wide
+            continue
+        wide = wide.rename(columns={c: c + suffix for c in names if c in panel.columns})
+        panel = panel.merge(wide, on=["area_code", "year"], how="outer")
+    panel = panel.rename(columns={
+        "age_0_14_pct": "youth_population_pct",
+        "age_15_64_pct": "working_age_population_pct",
+        "age_65_plus_pct": "elderly_population_pct",
+    })
+    want = Counter()
+    for area, g in panel.groupby("area_code"):
+        warnings = sum(1 for c in panel.columns if g[c].notna().sum() * 100 < 50 * len(g))
+        issues = int(g.year.duplicated().any())
+        want[(area, len(g), len(panel.columns), int(g.year.min()), int(g.year.max()), issues, warnings)] += 1
+    got = Counter(tuple(r) for r in jobs.full_run(spark, root).collect())
+    assert got == want

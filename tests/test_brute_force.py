@@ -164,3 +164,18 @@ def test_full_run_matches_pandas_over_the_fetched_series(spark):
         want[(area, len(g), len(panel.columns), int(g.year.min()), int(g.year.max()), issues, warnings)] += 1
     got = Counter(tuple(r) for r in jobs.full_run(spark, root).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sql_dump_loads_the_table_in_key_order(spark, folder):
+    import sqlite3
+
+    root = os.path.join(data_root(), folder)
+    lines = [r.line for r in jobs.write_sql_dump(spark, root).orderBy("line_no").collect()]
+    assert lines[0].startswith("--") and any(x.startswith('CREATE TABLE "yearbook"') for x in lines)
+    con = sqlite3.connect(":memory:")
+    con.executescript("\n".join(lines))
+    loaded = con.execute('SELECT * FROM "yearbook" ORDER BY id').fetchall()
+    want = [tuple(r)[1:] for r in jobs.sort_panel(spark, root).orderBy("position").collect()]
+    assert [x[0] for x in loaded] == list(range(1, len(want) + 1))
+    assert [tuple(x[1:]) for x in loaded] == want

@@ -9,12 +9,12 @@ request's points.
 
 A merge keeps, per request, the greater of the stored head and the batch's
 head, so applying batches in any order, in any split, or twice gives the
-same store. Heads and points are Parquet tables partitioned by a hash bucket
-of the request. A merge reads only the buckets its batch touches (partition
-pruning) and replaces just those with a dynamic partition overwrite, so its
-cost follows the batch, not the store. Heads are written before points; if
-a merge fails in between, running the same batch again (as a restarted
-stream does) completes it, because merging is idempotent.
+same store. Heads and points are partitioned by a hash bucket of the
+request. A merge reads only the buckets its batch touches and writes their
+new contents into a fresh version folder; when both tables are written it
+appends one row per bucket to the log. Readers take each bucket's newest
+logged version, so a merge that fails part-way is never seen, its cost
+follows the batch rather than the store, and no file is ever deleted.
 """
 
 from __future__ import annotations
@@ -52,6 +52,7 @@ HEADS_SCHEMA = T.StructType(
     ]
 )
 META_SCHEMA = "buckets int"
+LOG_SCHEMA = "version long, bucket int, path string"
 # Buckets of a new store: the unit a merge rewrites.
 DEFAULT_BUCKETS = 64
 
@@ -69,21 +70,41 @@ def store_buckets(spark: SparkSession, root: str, default: int = DEFAULT_BUCKETS
     return default
 
 
+def _current(spark: SparkSession, root: str) -> tuple[int, dict[int, str]]:
+    """The last version number and, per bucket, the folder of its newest version."""
+    if not path_exists(spark, f"{root}/log"):
+        return 0, {}
+    rows = spark.read.schema(LOG_SCHEMA).json(f"{root}/log").collect()
+    latest: dict[int, tuple[int, str]] = {}
+    for r in rows:
+        if r["bucket"] not in latest or r["version"] > latest[r["bucket"]][0]:
+            latest[r["bucket"]] = (r["version"], r["path"])
+    last = max((v for v, _ in latest.values()), default=0)
+    return last, {b: path for b, (_, path) in latest.items()}
+
+
+def _read(
+    spark: SparkSession, where: dict[int, str], table: str, schema: T.StructType, buckets=None
+) -> DataFrame:
+    """Union of each bucket's newest ``table`` files, restricted to ``buckets``."""
+    chosen = {b: p for b, p in where.items() if buckets is None or b in buckets}
+    by_path: dict[str, list[int]] = {}
+    for b, p in chosen.items():
+        by_path.setdefault(p, []).append(b)
+    out = spark.createDataFrame([], schema).withColumn("bucket", F.lit(None).cast("int"))
+    for p, bs in sorted(by_path.items()):
+        part = spark.read.parquet(f"{p}/{table}").filter(F.col("bucket").isin(bs))
+        out = out.unionByName(part.select(*[f.name for f in schema.fields], "bucket"))
+    return out
+
+
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """The store's points: one row per request and year."""
-    if not path_exists(spark, f"{root}/points"):
-        return spark.createDataFrame([], POINTS_SCHEMA)
-    points = spark.read.parquet(f"{root}/points")
+    _, where = _current(spark, root)
+    points = _read(spark, where, "points", POINTS_SCHEMA)
     return points.filter(F.col("year").isNotNull()).select(*[f.name for f in POINTS_SCHEMA.fields])
 
 
-def _read_part(spark: SparkSession, path: str, schema: T.StructType, touched: list[int]) -> DataFrame:
-    empty = spark.createDataFrame([], schema).withColumn("bucket", F.lit(None).cast("int"))
-    if not path_exists(spark, path):
-        return empty
-    return spark.read.parquet(path).filter(F.col("bucket").isin(touched))
-
-
 def batch_changes(
     responses: DataFrame, endpoints: DataFrame, staging: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -113,20 +134,22 @@ def upsert_latest_series(
 
     Heads merge by maximum per request (a small, per-request aggregation);
     points survive only when they belong to their request's merged head.
-    Only the buckets the batch touches are read and rewritten; each touched
+    Only the buckets the batch touches are read and written; each touched
     bucket also gets a marker row (NULL year, never read back) so a bucket
-    whose points were all deleted is still replaced.
+    whose points were all deleted still has files in the new version.
     """
     buckets = store_buckets(spark, root)
-    staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    new_heads, new_points = batch_changes(responses, endpoints, staging)
+    last, where = _current(spark, root)
+    version = last + 1
+    target = f"{root}/v{version:010d}-{uuid.uuid4().hex[:8]}"
+    new_heads, new_points = batch_changes(responses, endpoints, f"{target}/batch")
     new_heads = new_heads.withColumn("bucket", _bucket(buckets))
     new_points = new_points.withColumn("bucket", _bucket(buckets))
     touched = sorted(r[0] for r in new_heads.select("bucket").distinct().collect())
     if not touched:
         return read_store(spark, root)
-    old_heads = _read_part(spark, f"{root}/heads", HEADS_SCHEMA, touched)
-    old_points = _read_part(spark, f"{root}/points", POINTS_SCHEMA, touched).filter(
+    old_heads = _read(spark, where, "heads", HEADS_SCHEMA, set(touched))
+    old_points = _read(spark, where, "points", POINTS_SCHEMA, set(touched)).filter(
         F.col("year").isNotNull()
     )
     merged_heads = (
@@ -140,9 +163,9 @@ def upsert_latest_series(
             "bucket",
         )
     )
-    heads_path = f"{staging}-heads"
-    merged_heads.write.parquet(heads_path)
-    keep = spark.read.parquet(heads_path)
+    # One task per touched bucket writes that bucket's single file.
+    merged_heads.repartition("bucket").write.partitionBy("bucket").parquet(f"{target}/heads")
+    keep = spark.read.parquet(f"{target}/heads")
     cols = [f.name for f in POINTS_SCHEMA.fields]
     markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in POINTS_SCHEMA.fields], "bucket"
@@ -154,12 +177,10 @@ def upsert_latest_series(
         .select(*cols, "bucket")
         .unionByName(markers)
     )
-    # One task per touched bucket writes that bucket's single file, so the
-    # store's file count stays at the bucket count.
-    for table, frame in (("heads", keep), ("points", merged_points)):
-        frame.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(f"{root}/{table}")
+    merged_points.repartition("bucket").write.partitionBy("bucket").parquet(f"{target}/points")
+    spark.createDataFrame([(version, b, target) for b in touched], LOG_SCHEMA).coalesce(1).write.mode(
+        "append"
+    ).json(f"{root}/log")
     return read_store(spark, root)
 
 

@@ -335,6 +335,16 @@ def infer_sql_schema(df: DataFrame, type_map: Mapping[str, str] | None = None) -
     return agg.select(F.inline(cells))
 
 
+def _latest_key(panel: DataFrame, by: Sequence[str], period: str) -> Column:
+    """``min`` of this struct picks the latest row: greatest period, then least row."""
+    others = [f for f in panel.schema.fields if f.name not in by]
+    return F.struct(
+        (-col(period).cast("long")).alias("_neg"),
+        *[nulls_last_key(col(f.name), f.dataType).alias(f"_k{i}") for i, f in enumerate(others)],
+        F.struct(*[clean(col(f.name), f.dataType).alias(f.name) for f in others]).alias("row"),
+    )
+
+
 def latest_row(
     panel: DataFrame, by: Sequence[str] = ("area_code",), period: str = "year"
 ) -> DataFrame:
@@ -345,13 +355,7 @@ def latest_row(
     both steps in a single partial aggregation. Output: the group columns
     plus ``_row``, a struct holding every other column by name.
     """
-    others = [f for f in panel.schema.fields if f.name not in by]
-    key = F.struct(
-        (-col(period).cast("long")).alias("_neg"),
-        *[nulls_last_key(col(f.name), f.dataType).alias(f"_k{i}") for i, f in enumerate(others)],
-        F.struct(*[clean(col(f.name), f.dataType).alias(f.name) for f in others]).alias("row"),
-    )
-    return _group(panel, by).agg(F.min(key)["row"].alias("_row"))
+    return _group(panel, by).agg(F.min(_latest_key(panel, by, period))["row"].alias("_row"))
 
 
 def summary_report(
@@ -359,16 +363,16 @@ def summary_report(
 ) -> DataFrame:
     """Per group and value column: completeness (1 decimal) and latest-year value as text.
 
-    The latest value comes from the row ``latest_row`` picks; it is written
-    with two decimals, thousands commas and exact half-to-even rounding.
+    The latest value comes from the row ``latest_row`` picks, found in the
+    same aggregation as the counts; it is written with two decimals,
+    thousands commas and exact half-to-even rounding.
     """
     fields = _value_fields(panel, by, period)
-    rows = _group(panel, by).agg(
+    joined = _group(panel, by).agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(is_present(col(f.name), f.dataType)).alias(f"_n{i}") for i, f in enumerate(fields)],
+        F.min(_latest_key(panel, by, period))["row"].alias("_row"),
     )
-    latest = latest_row(panel, by, period)
-    joined = rows.join(latest, list(by), "inner")
     cells = F.array(
         *[
             F.struct(

@@ -100,26 +100,16 @@ def _finding(rule, severity, column, n_bad) -> Column:
     )
 
 
-def findings(
+def _candidates(
     panel: DataFrame,
-    rules: Sequence[Rule] = (),
-    by: Sequence[str] = ("area_code",),
-    period: str = "year",
-    lo: int = 1950,
-    hi: int = 2025,
-    max_null_pct: float = 50.0,
-    profile: DataFrame | None = None,
-) -> DataFrame:
-    """Every finding per group: ``(*by, rule, severity, column_name, n_bad)``.
-
-    ``duplicate_keys`` (issue, n_bad = periods occurring more than once),
-    ``year_low`` / ``year_high`` (warnings, n_bad 1; the bounds pass),
-    ``sparse_column`` (warning, per non-key column strictly more than
-    ``max_null_pct`` percent missing, n_bad = its missing count), and one
-    finding per broken rule with the rule's severity. A clean group has no
-    rows.
-    """
-    prof = profile if profile is not None else check_profile(panel, by, period, rules)
+    rules: Sequence[Rule],
+    by: Sequence[str],
+    period: str,
+    lo: int,
+    hi: int,
+    max_null_pct: float,
+) -> Column:
+    """Array of the findings of one check-profile row (NULL where none)."""
     fields = panel.schema.fields
     live = applicable(rules, panel)
     cand = [
@@ -141,9 +131,33 @@ def findings(
         cand.append(
             F.when(F.col(f"_bad{j}") > 0, _finding(r.rule, r.severity, r.column, F.col(f"_bad{j}")))
         )
-    return prof.select(
-        *[col(b) for b in by], F.explode(F.filter(F.array(*cand), lambda x: x.isNotNull())).alias("f")
-    ).select(*[col(b) for b in by], "f.rule", "f.severity", "f.column_name", "f.n_bad")
+    return F.filter(F.array(*cand), lambda x: x.isNotNull())
+
+
+def findings(
+    panel: DataFrame,
+    rules: Sequence[Rule] = (),
+    by: Sequence[str] = ("area_code",),
+    period: str = "year",
+    lo: int = 1950,
+    hi: int = 2025,
+    max_null_pct: float = 50.0,
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """Every finding per group: ``(*by, rule, severity, column_name, n_bad)``.
+
+    ``duplicate_keys`` (issue, n_bad = periods occurring more than once),
+    ``year_low`` / ``year_high`` (warnings, n_bad 1; the bounds pass),
+    ``sparse_column`` (warning, per non-key column strictly more than
+    ``max_null_pct`` percent missing, n_bad = its missing count), and one
+    finding per broken rule with the rule's severity. A clean group has no
+    rows.
+    """
+    prof = profile if profile is not None else check_profile(panel, by, period, rules)
+    cand = _candidates(panel, rules, by, period, lo, hi, max_null_pct)
+    return prof.select(*[col(b) for b in by], F.explode(cand).alias("f")).select(
+        *[col(b) for b in by], "f.rule", "f.severity", "f.column_name", "f.n_bad"
+    )
 
 
 def check_duplicate_keys(panel: DataFrame, keys: Sequence[str] = ("area_code", "year")) -> DataFrame:
@@ -251,22 +265,23 @@ def validation_report(
 ) -> DataFrame:
     """Per group, clean ones included: size, period span, issue and warning counts.
 
-    Findings are those of ``findings``; the same check profile feeds both.
+    Findings are those of ``findings``, counted on each profile row: no
+    extra shuffle or join.
     """
     prof = check_profile(panel, by, period, rules)
-    found = findings(panel, rules, by, period, lo, hi, max_null_pct, profile=prof)
-    counts = found.groupBy(*[col(b) for b in by]).agg(
-        F.count_if(F.col("severity") == "issue").alias("_issues"),
-        F.count_if(F.col("severity") == "warning").alias("_warnings"),
-    )
-    return prof.join(counts, list(by), "left").select(
+    cand = _candidates(panel, rules, by, period, lo, hi, max_null_pct)
+
+    def count(severity: str) -> Column:
+        return F.size(F.filter(cand, lambda x: x["severity"] == severity)).cast("long")
+
+    return prof.select(
         *[col(b) for b in by],
         F.col("rows").cast("long").alias("total_rows"),
         F.lit(len(panel.columns)).alias("total_columns"),
         "min_year",
         "max_year",
-        F.coalesce(F.col("_issues"), F.lit(0)).cast("long").alias("issues"),
-        F.coalesce(F.col("_warnings"), F.lit(0)).cast("long").alias("warnings"),
+        count("issue").alias("issues"),
+        count("warning").alias("warnings"),
     )
 
 

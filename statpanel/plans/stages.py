@@ -283,12 +283,16 @@ def validate_panel(
     if not path_exists(spark, panel_path):
         return spark.createDataFrame([], empty)
     panel = spark.read.parquet(panel_path)
-    prof = V.check_profile(panel, ("area_code",), "year", rules)
-    found = V.findings(panel, rules, profile=prof)
-    found.write.mode("overwrite").parquet(f"{root}/validation/findings")
-    V.validation_report(panel, rules).withColumn("run_stamp", F.lit(run_stamp).cast("timestamp")).write.mode(
-        "overwrite"
-    ).parquet(f"{root}/validation/report")
+    # The check profile (one row per area) is computed once and feeds both
+    # the findings and the report.
+    V.check_profile(panel, ("area_code",), "year", rules).write.mode("overwrite").parquet(
+        f"{root}/validation/profile"
+    )
+    prof = spark.read.parquet(f"{root}/validation/profile")
+    V.findings(panel, rules, profile=prof).write.mode("overwrite").parquet(f"{root}/validation/findings")
+    V.validation_report(panel, rules, profile=prof).withColumn(
+        "run_stamp", F.lit(run_stamp).cast("timestamp")
+    ).write.mode("overwrite").parquet(f"{root}/validation/report")
     K.write_csv(latest_period_rows(panel), f"{root}/validation/latest_preview")
     return spark.read.parquet(f"{root}/validation/findings")
 

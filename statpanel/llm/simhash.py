@@ -83,23 +83,22 @@ def bucketed(codes: DataFrame, max_bits: int = MAX_BITS, most: int = BUCKET) ->
     A bucket of more than ``most`` codes is cut again by bands of the bits that
     its members may still differ in, as often as it takes. No pair is lost.
     """
-    masks = [0]
-    rows = codes.select(F.lit(0).cast("long").alias("mask"), "code")
+    masks = bands(0, max_bits)
+    each = F.explode(F.array(*[F.lit(_signed(m)).cast("long") for m in masks]))
+    rows = codes.select(each.alias("mask"), "code")
     done = None
     while True:
-        finer = [(_signed(m), _signed(b)) for m in masks for b in bands(m, max_bits)]
-        table = codes.sparkSession.createDataFrame(finer, "mask long, finer long")
-        rows = rows.join(F.broadcast(table), "mask").select(
-            F.col("finer").alias("mask"), F.col("code").bitwiseAND(F.col("finer")).alias("band"), "code"
-        )
-        rows = store(rows, "buckets")
+        rows = store(rows.select("mask", F.col("code").bitwiseAND(F.col("mask")).alias("band"), "code"), "buckets")
         large = rows.groupBy("mask", "band").count().where(F.col("count") > most).select("mask", "band")
         large = store(large, "large-buckets")
         if large.isEmpty():
             return rows if done is None else done.union(rows)
         small = rows.join(large, ["mask", "band"], "left_anti")
         done = small if done is None else done.union(small)
-        rows = rows.join(large, ["mask", "band"], "left_semi").select("mask", "code")
+        finer = [(_signed(m), _signed(b)) for m in masks for b in bands(m, max_bits)]
+        table = codes.sparkSession.createDataFrame(finer, "mask long, finer long")
+        again = rows.join(large, ["mask", "band"], "left_semi").join(F.broadcast(table), "mask")
+        rows = again.select(F.col("finer").alias("mask"), "code")
         masks = sorted({b & _ONES for _, b in finer})
 
 

@@ -78,7 +78,7 @@ def forward_backward(scores: np.ndarray, begins: np.ndarray, change: np.ndarray,
     n, k = scores.shape
     size = int(np.ceil(np.sqrt(n)))
     count = -(-n // size)
-    emit, fresh = np.ones((count * size, k)), np.zeros(count * size, bool)
+    emit, fresh = np.ones((count * size, k)), np.ones(count * size, bool)
     emit[:n] = np.exp(scores - scores.max(axis=1, keepdims=True))
     fresh[:n] = begins
     emit = np.ascontiguousarray(emit.reshape(count, size, k).swapaxes(0, 1))

@@ -40,8 +40,13 @@ BAD_ITEM = "bad_item"
 
 
 def parse(body: Column) -> Column:
-    """Parse text into a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """Parse text into a VARIANT; NULL when it is not valid JSON.
+
+    The parser stops after the first complete value and would overlook text
+    behind it. Inside an object with a further key, such text is an error.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":true}')))
+    return F.when(F.try_variant_get(whole, "$.end", "boolean"), F.try_variant_get(whole, "$.body", "variant"))
 
 
 def _digits(text: Column) -> Column:

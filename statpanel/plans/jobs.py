@@ -93,11 +93,10 @@ def stream_latest_series(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "series-stream")
     return ST.stream_latest_series(
         spark,
-        root,
+        f"{root}/api_responses[.]parquet",  # a pattern matches one file and a folder of files alike
         _t(spark, root, "source_endpoints"),
         f"{work}/store",
         f"{work}/checkpoint",
-        pattern="api_responses.parquet",
     )
 
 
@@ -279,11 +278,9 @@ def align_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pivot_indicators(spark: SparkSession, root: str) -> DataFrame:
-    long = G.labelled_series(
-        _responses(spark, root), _t(spark, root, "source_endpoints"),
-        _t(spark, root, "indicator_catalog"), ["population"],
-    )
-    return S.pivot_indicators(long)
+    catalog = _t(spark, root, "indicator_catalog")
+    long = G.labelled_series(_responses(spark, root), _t(spark, root, "source_endpoints"), catalog, ["population"])
+    return S.pivot_indicators(long, names=S.catalog_names(catalog, "population"))
 
 
 def stack_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -381,7 +378,10 @@ def check_value_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
-    return V.validation_report(_yearbook(spark, root), _rules(spark, root))
+    """Check the yearbook; findings and report are written, and the report is returned."""
+    work = run_folder(spark, "validation")
+    G.validate_panel(spark, f"{root}/yearbook_wide.parquet", _rules(spark, root), work, _stamp())
+    return spark.read.parquet(f"{work}/validation/report").drop("run_stamp")
 
 
 # --- ordering ----------------------------------------------------------------------

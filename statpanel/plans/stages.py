@@ -253,12 +253,13 @@ def all_years_panel(
     )
 
 
+REPORT = "area_code string, rows bigint, columns int, min_year int, max_year int, issues int, warnings int"
+
+
 def stage_validation(spark: SparkSession, panel_path: str, root: str, run_stamp) -> DataFrame:
     """Report on a stored panel; no rows when it is absent. Writes the report."""
     if not path_exists(spark, panel_path):
-        return spark.createDataFrame(
-            [], "area_code string, rows bigint, columns int, min_year int, max_year int, issues int, warnings int"
-        )
+        return spark.createDataFrame([], REPORT)
     panel = spark.read.parquet(panel_path)
     report = V.stage_report(panel, ("area_code",), "year")
     report.withColumn("run_stamp", F.lit(run_stamp).cast("timestamp")).write.mode("overwrite").parquet(
@@ -320,9 +321,11 @@ def full_run(
     table) and nothing is deleted. A stage writes a completion marker last;
     with ``resume`` a stage whose marker exists is not run again, so a run
     restarted after a failure (same stamp) redoes only unfinished stages and
-    ends with the same output. Returns the
+    ends with the same output. A stage asked for alone does only its own
+    work. Returns the
     validation report ``(area_code, rows, columns, min_year, max_year,
-    issues, warnings)`` read from the stored panel.
+    issues, warnings)`` if it is stored; no rows before it is written or when
+    no response was usable.
     """
 
     root = f"{root}/run-{re.sub(r'[^0-9A-Za-z]+', '-', str(run_stamp)).strip('-')}"
@@ -346,9 +349,9 @@ def full_run(
     if "validate" in stages and not finished("validate"):
         stage_validation(spark, f"{root}/processed/panel", root, run_stamp)
         mark("validate")
-    if "validate" in stages or path_exists(spark, f"{root}/validation/report"):
+    if path_exists(spark, f"{root}/validation/report"):
         return spark.read.parquet(f"{root}/validation/report").drop("run_stamp")
-    return stage_validation(spark, f"{root}/processed/panel", root, run_stamp)
+    return spark.createDataFrame([], REPORT)
 
 
 def fetch_main_with_summary(

@@ -20,7 +20,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs write intermediate tables and checkpoints below it, so every executor
     can read them back after a failure. Only when the session names none (a
-    local test session) is a private folder created and registered.
+    local session) is a private folder created and registered; on a cluster
+    each executor would write to its own disk, so that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -28,6 +29,8 @@ def shared_root(spark: SparkSession) -> str:
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="statpanel-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -39,16 +39,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     nan_to_null(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True
+) -> DataFrame:
     """Read a CSV folder with a header into ``schema``, matching columns by name.
 
     Every cell is read as text first; empty cells and the tokens ``NA`` and
     ``NaN`` become NULL, then each column is cast to its type.
+    Cells may hold line breaks; without ``multi_line`` they may not, and one
+    large file can then be read by several tasks.
     """
     raw = (
         spark.read.options(**CSV_OPTIONS)
         .option("emptyValue", "")
         .option("inferSchema", "false")
+        .option("multiLine", multi_line)
         .csv(path)
     )
     missing = set(f.name for f in schema.fields) - set(raw.columns)

@@ -3,39 +3,36 @@
 Pages are scanned where they lie; there is no shuffle. HTML comments and
 script elements are blanked first, then every ``<a ...>...</a>`` is taken in
 document order. The ``href`` may be double-, single- or un-quoted; the text
-is the anchor's text nodes, each stripped, joined with no separator. Common
-character entities are decoded. A general HTML parser would also repair
-unclosed or nested anchors; these patterns take the nearest ``</a>``.
+is the anchor's text nodes, each stripped, joined with no separator.
+Character references are decoded. An anchor that isn't closed ends at the
+next one.
 """
 
 from __future__ import annotations
 
+import json
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Comments and script elements hide anchors that a browser would not show.
 _HIDDEN = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>"
-# One anchor: its attribute text and its inner HTML.
-_ANCHOR = r"(?is)<a(\s[^>]*)?>(.*?)</a\s*>"
-_ANCHOR_ATTRS = r"(?is)^<a(\s[^>]*)?>"
-_ANCHOR_INNER = r"(?is)^<a(?:\s[^>]*)?>(.*?)</a\s*>$"
-# The href attribute in its three quotings.
-_HREF = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+# What may stand in a tag: quoted values, which can hold ``>``, and the rest.
+_IN_TAG = r"""(?:[^>"']|"[^"]*"|'[^']*')"""
+# The start tag of an anchor, and the anchor up to its end tag, the next anchor or the end of the page.
+_START = rf"(?is)^<a(?=[\s/>]){_IN_TAG}*+>"
+_ANCHOR = rf"(?is)<a(?=[\s/>]){_IN_TAG}*+>.*?(?=</a\s*>|<a[\s/>]|\z)"
+# The first href outside quoted values, in its three quotings.
+_HREF = (
+    rf"""(?is)^<a{_IN_TAG}*?(?:[\s/]|"[^"]*"|'[^']*')href\s*=\s*"""
+    r"""(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+)
 _TAG = r"<[^>]*>"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-# Named character references decoded in text and attributes, as
-# (reference, character); "&amp;" comes last so that "&amp;lt;" stays "&lt;".
-ENTITIES = (
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&nbsp;", "\u00a0"),
-    ("&amp;", "&"),
-)
-# Text split into numeric references and the runs between them.
-_TOKENS = r"&#[xX][0-9a-fA-F]{1,6};|&#[0-9]{1,7};|[^&]+|&"
+# Text split into character references and the runs between them.
+_TOKENS = r"&#[xX][0-9a-fA-F]+;|&#[0-9]+;|&[a-zA-Z][a-zA-Z0-9]*;|[^&]+|&"
 
 
 def _utf16(units: Column) -> Column:
@@ -60,27 +57,28 @@ def _code_point_text(n: Column) -> Column:
 
 def _numeric_reference(t: Column) -> Column:
     hex_ref = t.rlike("^&#[xX]")
-    digits = F.regexp_extract(t, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
-    n = F.when(hex_ref, F.conv(digits, 16, 10)).otherwise(digits).cast("long")
+    digits = F.regexp_extract(t, r"^&#[xX]?0*([0-9a-fA-F]{1,8});$", 1)
+    n = F.when(hex_ref, F.conv(digits, 16, 10)).otherwise(digits).try_cast("long")
     return F.when(t.rlike("^&#"), F.coalesce(_code_point_text(n), t)).otherwise(t)
 
 
+def _named_reference(t: Column) -> Column:
+    """The character of an HTML name such as ``&eacute;``; unknown names stay as they are."""
+    names = {f"&{n};": chr(c) for n, c in name2codepoint.items()} | {"&apos;": "'"}
+    known = F.from_json(F.lit(json.dumps(names)), "map<string,string>")
+    return F.when(t.rlike("^&[a-zA-Z]"), F.coalesce(F.try_element_at(known, t), t)).otherwise(_numeric_reference(t))
+
+
 def decode_entities(c: Column) -> Column:
-    """Replace numeric (``&#233;``, ``&#xE9;``) and common named references."""
+    """Replace numeric (``&#233;``, ``&#xE9;``) and named (``&eacute;``) references, each once."""
     tokens = F.regexp_extract_all(c, F.lit(_TOKENS), 0)
-    c = F.array_join(F.transform(tokens, _numeric_reference), "")
-    for ref, ch in ENTITIES:
-        c = F.replace(c, F.lit(ref), F.lit(ch))
-    return c
+    return F.when(c.contains("&"), F.array_join(F.transform(tokens, _named_reference), "")).otherwise(c)
 
 
-def _href(attrs: Column) -> Column:
-    dq = F.regexp_extract(attrs, _HREF, 1)
-    sq = F.regexp_extract(attrs, _HREF, 2)
-    bare = F.regexp_extract(attrs, _HREF, 3)
-    found = attrs.rlike(_HREF)
+def _href(anchor: Column) -> Column:
+    dq, sq, bare = (F.regexp_extract(anchor, _HREF, k) for k in (1, 2, 3))
     raw = F.when(dq != "", dq).when(sq != "", sq).otherwise(bare)
-    return F.when(F.coalesce(found, F.lit(False)), decode_entities(raw))
+    return F.when(anchor.rlike(_HREF), decode_entities(raw))
 
 
 def _text(inner: Column) -> Column:
@@ -103,8 +101,7 @@ def extract_links(
     parsed = F.transform(
         anchors,
         lambda a: F.struct(
-            _href(F.coalesce(F.regexp_extract(a, _ANCHOR_ATTRS, 1), F.lit(""))).alias("href"),
-            _text(F.regexp_extract(a, _ANCHOR_INNER, 1)).alias("text"),
+            _href(a).alias("href"), _text(F.regexp_replace(a, _START, "")).alias("text")
         ),
     )
     kept = F.filter(parsed, lambda x: x["href"].isNotNull())

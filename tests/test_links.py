@@ -52,3 +52,16 @@ def test_numeric_references_are_decoded(spark):
     r = extract_links(pages).first()
     assert r.href == "/a?x=1&y=2"
     assert r.text == "caf\u00e9 \u2014 \U0001F600 &#233; &#0;"
+
+
+def test_quoted_brackets_missing_blanks_and_open_anchors(spark):
+    html = (
+        '<a title="a > b" href="/1">one</a><a title="q"href=/2>two</a><a href="/3">open <i>three</i>'
+        '<a title="x href=/no" class=c>none</a><a HREF=\'/4\'>caf&eacute; &#38;lt; &#0000233; &bogus;</a><abbr href="/no">x</abbr>'
+        '<a href="/5">last'
+    )
+    pages = spark.createDataFrame([(1, html)], "page_id long, html string")
+    got = [(r.href, r.text) for r in extract_links(pages).orderBy("pos").collect()]
+    assert got == [
+        ("/1", "one"), ("/2", "two"), ("/3", "openthree"), ("/4", "caf\u00e9 &lt; \u00e9 &bogus;"), ("/5", "last"),
+    ]

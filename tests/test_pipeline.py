@@ -71,3 +71,10 @@ def test_full_run_stages_alone_and_restarted(spark):
     fewer = (args[0], args[1].filter(F.col("dataset") != "core"), *args[2:])
     fresh = sorted(tuple(r) for r in G.full_run(*fewer, split, "2027-01-01").collect())
     assert fresh != want
+
+
+def test_full_run_without_usable_responses_has_no_rows(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    none = jobs._responses(spark, root).filter("status = 404")
+    tables = [jobs._t(spark, root, n) for n in ("source_endpoints", "indicator_catalog", "areas")]
+    assert G.full_run(spark, none, *tables, run_folder(spark, "none"), "2026-12-31").count() == 0

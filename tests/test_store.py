@@ -4,6 +4,8 @@ stream survives a stop and a restart. Bodies are made up for the tests."""
 import os
 import tempfile
 
+from statpanel.session import run_folder
+from statpanel.plans import jobs
 from statpanel.sources import responses as R
 from statpanel.streaming import latest_series as ST
 from tests.rows import endpoints, responses, ts
@@ -60,3 +62,12 @@ def test_stream_restart_equals_uninterrupted_run(spark):
     land_file(2, ROWS[:2])
     again = ST.stream_latest_series(spark, os.path.join(land, "*"), ep, f"{work}/store", f"{work}/ck")
     assert _points(again) == EXPECTED
+
+
+def test_stream_job_reads_a_table_stored_as_a_folder(spark, sf001):
+    root = run_folder(spark, "landed")
+    landed = spark.read.parquet(f"{sf001}/api_responses.parquet").where("dataset = 'core'")
+    landed.repartition(3).write.parquet(f"{root}/api_responses.parquet")
+    spark.read.parquet(f"{sf001}/source_endpoints.parquet").write.parquet(f"{root}/source_endpoints.parquet")
+    got = jobs.stream_latest_series(spark, root).count()
+    assert got == jobs.upsert_latest_series(spark, root).count() > 0

@@ -90,7 +90,8 @@ def format_two_decimals(v: Column) -> Column:
     ``format(v, ',.2f')`` prints it. Spark's ``format_number`` rounds the
     shortest decimal form half-up instead (1234.505 would become 1,234.51), so
     the double is decomposed into an integer mantissa and a power of two and
-    rounded with integer arithmetic.
+    rounded with integer arithmetic. Values from 2^126 (8.5e37) on exceed
+    Spark's decimals; they show the shortest decimal form, filled with zeros.
     """
     a = F.abs(v)
     e0 = F.floor(F.log2(a)).cast("int")
@@ -107,23 +108,22 @@ def format_two_decimals(v: Column) -> Column:
         .when(rem < half, quo)
         .otherwise(quo + (quo % 2))
     )
-    big = mant.cast("decimal(38,0)") * F.call_function("shiftleft", F.lit(1).cast("long"), e - 52).cast(
-        "decimal(38,0)"
-    ) * F.lit(100).cast("decimal(38,0)")
-    hundredths = (
-        F.when(a == 0, F.lit(0).cast("decimal(38,0)"))
-        .when(sh > 62, F.lit(0).cast("decimal(38,0)"))
-        .when(sh > 0, rounded_small.cast("decimal(38,0)"))
-        .otherwise(big)
-    )
-    whole = F.format_number(F.floor(hundredths / F.lit(100)).cast("decimal(38,0)"), 0)
-    frac = F.lpad((hundredths % F.lit(100)).cast("int").cast("string"), 2, "0")
+    # From 2^52 on there is no fraction; two factors keep each power within a long.
+    high = F.greatest(e - 114, F.lit(0))
+    big = mant.cast("decimal(38,0)")
+    for power in (e - 52 - high, high):
+        big = big * F.call_function("shiftleft", F.lit(1).cast("long"), power).cast("decimal(38,0)")
+    hundredths = F.when((a == 0) | (sh > 62), F.lit(0).cast("long")).otherwise(rounded_small)
+    small = (a == 0) | (sh > 0)
+    units = F.call_function("div", hundredths, F.lit(100).cast("long"))
+    whole = F.format_number(F.when(small, units.cast("decimal(38,0)")).otherwise(big.cast("decimal(38,0)")), 0)
+    frac = F.when(small, F.lpad((hundredths % F.lit(100)).cast("string"), 2, "0")).otherwise("00")
     negative = (v < 0) | ((v == 0) & (v.cast("string") == F.lit("-0.0")))
     exact = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), whole, F.lit("."), frac)
     return (
         F.when(v.isNull() | F.isnan(v), F.lit(None).cast("string"))
         .when(F.abs(v) == F.lit(float("inf")), F.lit(None).cast("string"))
-        .when(e > 114, F.format_number(v, 2))
+        .when(e > 125, F.format_number(v, 2))
         .otherwise(exact)
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ from statpanel.functions.columns import (
     percent,
     rint_round,
 )
-from statpanel.session import small_table
+from statpanel.session import run_folder, small_table
 
 QUANTILES = (0.25, 0.5, 0.75)
 
@@ -215,44 +215,75 @@ def _numeric_long(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.select(*_by_cols(by), F.inline(cells))
 
 
+def exact_quantiles(cells: DataFrame, quantiles: Sequence[float]) -> DataFrame:
+    """``(key, q)``: interpolated quantiles of the non-null values ``v`` of each ``key``.
+
+    Values are counted, and the counts sorted by range over all tasks, so even
+    one key with most rows is split. A value's rank is its place within its
+    range plus the sizes of the key's earlier ranges. The sorted counts are
+    stored first: ranges then stay the same when a task is repeated.
+    """
+    spark, path = cells.sparkSession, run_folder(cells.sparkSession, "value-counts")
+    counts = cells.where(F.col("v").isNotNull()).groupBy("key", "v").agg(F.count(F.lit(1)).alias("n"))
+    counts.repartitionByRange("key", "v").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    counts = spark.read.parquet(path)
+    sizes = counts.groupBy("key", "part").agg(F.sum("n").alias("size"))
+    parts = Window.partitionBy("key").orderBy("part")
+    before = F.sum("size").over(parts.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+    total = F.sum("size").over(Window.partitionBy("key"))
+    places = sizes.select("key", "part", before.alias("before"), total.alias("total"))
+    upto = F.sum("n").over(Window.partitionBy("key", "part").orderBy("v"))
+    ranked = counts.withColumn("upto", upto).join(places, ["key", "part"])
+    end = F.col("before") + F.col("upto")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((end - F.col("n") <= rank) & (rank < end), F.col("v")))
+
+    place = [(F.col("total") - 1) * F.lit(q) for q in quantiles]
+    found = ranked.groupBy("key").agg(
+        F.array(*[F.max(p - F.floor(p)) for p in place]).alias("above"),
+        F.array(*[at(F.floor(p)) for p in place]).alias("low"),
+        F.array(*[at(F.ceil(p)) for p in place]).alias("high"),
+    )
+    low, high, above = ([F.col(c)[i] for i in range(len(place))] for c in ("low", "high", "above"))
+    values = [F.when(a == b, a).otherwise((1 - w) * a + w * b) for a, b, w in zip(low, high, above)]
+    return found.select("key", F.array(*values).alias("q"))
+
+
 def summary_statistics(
     df: DataFrame, by: Sequence[str] = ("area_code",), digits: int | None = 4
 ) -> DataFrame:
     """Per group and numeric column: count, mean, sample std, min, quartiles, max.
 
-    Quartiles interpolate linearly between order statistics (``percentile``),
-    as 1, 2, 3, 10 giving 1.75, 2.5, 4.75. All but ``count`` are rounded half
-    to even to ``digits`` places. The cells are unpivoted first and one
-    aggregation runs per ``(group, column)``, so the plan does not grow with
-    the number of columns and a hot group is split over its columns.
-    ``percentile`` keeps a value-to-count map per group, so its memory grows
-    with the distinct values of one group; ``approx_summary_statistics`` has
-    a fixed-size sketch instead.
+    Quartiles interpolate linearly between order statistics, as 1, 2, 3, 10
+    giving 1.75, 2.5, 4.75. All but ``count`` are rounded half to even to
+    ``digits`` places. The cells are unpivoted first and one aggregation runs
+    per ``(group, column)``, so the plan does not grow with the number of
+    columns. The exact quartiles come from ``exact_quantiles``, which sorts
+    across tasks; ``approx_summary_statistics`` needs no sort.
     """
     v = F.col("v")
 
     def r(c: Column) -> Column:
         return rint_round(c, digits) if digits is not None else c
 
-    q = F.percentile(v, F.array(*[F.lit(x) for x in QUANTILES]))
-    agg = _numeric_long(df, by).groupBy(*_by_cols(by), "column_name").agg(
+    cells = _numeric_long(df, by).select(F.struct(*_by_cols(by), "column_name").alias("key"), "v")
+    agg = cells.groupBy("key").agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        q.alias("_q"),
         F.max(v).alias("max"),
-    )
+    ).join(exact_quantiles(cells, QUANTILES), "key", "left")
     return agg.select(
-        *_by_cols(by),
-        "column_name",
+        "key.*",
         F.col("count").cast("long").alias("count"),
         r(F.col("mean")).alias("mean"),
         r(F.col("std")).alias("std"),
         r(F.col("min")).alias("min"),
-        r(F.col("_q")[0]).alias("p25"),
-        r(F.col("_q")[1]).alias("p50"),
-        r(F.col("_q")[2]).alias("p75"),
+        r(F.col("q")[0]).alias("p25"),
+        r(F.col("q")[1]).alias("p50"),
+        r(F.col("q")[2]).alias("p75"),
         r(F.col("max")).alias("max"),
     )
 

@@ -136,7 +136,6 @@ def retry_schedule(
 def retry_rounds(
     responses: DataFrame,
     land: Callable[[DataFrame], DataFrame],
-    max_rounds: int = MAX_ATTEMPTS,
 ) -> DataFrame:
     """Plan, land and plan again until no request is due; returns all landed rows.
 
@@ -144,17 +143,18 @@ def retry_rounds(
     (the fetcher itself lives outside Spark). Only each round's new rows are
     written to the shared folder and read back, so lineage stays short, a
     lost executor costs one round at most, and the landed table is never
-    rewritten. Attempts are capped, so the loop ends.
+    rewritten. Attempts are capped, so the loop ends; a round that lands
+    nothing while requests are due is an error.
     """
     spark = responses.sparkSession
     landed = responses
-    for _ in range(max_rounds):
-        plan = retry_schedule(landed)
-        if plan.isEmpty():
-            break
+    while not (plan := retry_schedule(landed)).isEmpty():
         path = run_folder(spark, "retry-round")
         land(plan).select(*responses.columns).write.parquet(path)
-        landed = landed.unionByName(spark.read.schema(responses.schema).parquet(path))
+        new = spark.read.schema(responses.schema).parquet(path)
+        if new.isEmpty():
+            raise RuntimeError("requests are due, but the retry round landed no response")
+        landed = landed.unionByName(new)
     return landed
 
 

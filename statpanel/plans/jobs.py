@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.functions.columns import nan_to_null
+from statpanel.operators import history as H
 from statpanel.operators import links as L
 from statpanel.operators import ordering as O
 from statpanel.operators import profile as P
@@ -150,7 +151,7 @@ def decode_keyed_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Reason per response; unusable rows are written whole to a quarantine table."""
+    """Reason per response; unusable rows are kept whole in a quarantine table, the others decoded."""
     checked = R.write_checked(
         _responses(spark, root), _t(spark, root, "source_endpoints"), run_folder(spark, "checked")
     )
@@ -161,6 +162,26 @@ def retry_schedule(spark: SparkSession, root: str) -> DataFrame:
     return Q.retry_schedule(_responses(spark, root))
 
 
+def series_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return H.series_revisions(_responses(spark, root), _t(spark, root, "source_endpoints"))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return H.late_arrivals(_responses(spark, root), _t(spark, root, "landing_log"))
+
+
+def reconcile_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every dataset of the service, the yearbook and the survey, compared value by value."""
+    series = R.latest_series(_responses(spark, root), _t(spark, root, "source_endpoints"))
+    served = S.label_indicators(series, _t(spark, root, "indicator_catalog")).withColumn("source", F.col("dataset"))
+    wide = S.stack_observations([("yearbook", _yearbook(spark, root)), ("survey", _t(spark, root, "survey_wide"))])
+    columns = ["source", "area_code", "year", "indicator", "value"]
+    name = F.when(F.col("indicator") == "total_population", "population_total").otherwise(F.col("indicator"))
+    return H.reconcile_sources(
+        served.select(columns).unionByName(wide.select(columns)).withColumn("indicator", name)
+    )
+
+
 # --- pipeline stages ----------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,17 +146,17 @@ def quarantine(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
 
 
 def write_checked(responses: DataFrame, endpoints: DataFrame, path: str) -> DataFrame:
-    """Check every landed row once and store it whole with its ``reason``.
+    """Check every landed row once and store it with its ``reason``.
 
-    The table is partitioned by ``usable``: ``usable=false`` is the
-    quarantine, ``usable=true`` the rows passed on to decoding. Returns the
-    stored table.
+    The table is partitioned by ``usable``. ``usable=false`` is the
+    quarantine: rows as they landed. ``usable=true`` holds the rows passed on,
+    already decoded: their ``points`` take the place of the body, which isn't
+    written again. Returns the stored table.
     """
-    decoded = decode(responses, endpoints)
-    base = list(responses.columns)
-    decoded.select(*base, "reason", (F.col("reason") == "ok").alias("usable")).write.partitionBy(
-        "usable"
-    ).parquet(path)
+    ok = F.col("reason") == "ok"
+    kept = [F.when(~ok, F.col("body")).alias("body") if c == "body" else c for c in responses.columns]
+    checked = decode(responses, endpoints).select(*kept, "reason", "points", ok.alias("usable"))
+    checked.write.partitionBy("usable").parquet(path)
     return responses.sparkSession.read.parquet(path)
 
 
@@ -167,53 +167,26 @@ def response_reasons(checked: DataFrame) -> DataFrame:
     ).dropDuplicates(["response_id"])
 
 
-def latest_candidates(
+def latest_responses(
     responses: DataFrame,
     endpoints: DataFrame,
     datasets: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Per request and year, the latest usable response holding that year.
+    """Each request's latest usable response: ``(request, fetched_at, response_id, points)``.
 
     Usable means status 200 and a body that passes its style's envelope
     check. Latest means greatest ``fetched_at``, then greatest
-    ``response_id``; copies of a row count once. A latest response without
-    points leaves its request with no rows (it still supersedes older ones).
-
-    Output ``(dataset, area_code, code, year, b, head)``: ``b`` is the struct
-    ``(fetched_at, response_id, items)`` of the latest usable response
-    holding ``year`` (a NULL year stands for a response without points) and
-    ``head`` the request's latest usable ``(fetched_at, response_id)``.
-
-    Plan: decode in the scan stage; group the points by year inside each row;
-    one partial-then-final aggregation on ``(request, year)`` keeps the
-    greatest ``(fetched_at, response_id)`` with its items, combined map-side
-    so a request fetched many times shrinks before the shuffle (the buffer
-    holds an array, so Spark runs it sort-based, which spills); a window
-    over the (few) year rows of each request picks the request's latest
-    response, including empty ones.
+    ``response_id``; copies of a row count once. ``points`` is empty when that
+    response has none; it still supersedes older ones.
+
+    Superseded responses go before any point is unfolded: bodies are decoded
+    in the scan stage and one partial-then-final aggregation per request keeps
+    the winner, so a request fetched many times shrinks before the shuffle.
     """
     rows = _restrict(responses, datasets).filter(F.col("status") == 200)
-    decoded = decode(rows, endpoints)
-    grouped = env.group_by_year(F.col("points"))
-    # A usable response without points still takes part, as one row with a
-    # NULL year; unusable responses (NULL points) explode to nothing.
-    empty = F.array(
-        F.struct(
-            F.lit(None).cast("int").alias("year"),
-            F.array().cast("array<struct<pos:int,value:double>>").alias("items"),
-        )
-    )
-    years = F.when(F.size(grouped) > 0, grouped).when(F.col("points").isNotNull(), empty)
-    by_year = decoded.select(
-        *REQUEST, "fetched_at", "response_id", F.explode_outer(years).alias("g")
-    ).filter(F.col("g").isNotNull())
-    best = by_year.groupBy(*REQUEST, F.col("g.year").alias("year")).agg(
-        F.max(F.struct("fetched_at", "response_id", F.col("g.items").alias("items"))).alias("b")
-    )
-    head = F.max(F.struct(F.col("b.fetched_at"), F.col("b.response_id"))).over(
-        Window.partitionBy(*REQUEST)
-    )
-    return best.withColumn("head", head)
+    usable = F.when(F.col("points").isNotNull(), F.struct("fetched_at", "response_id", "points"))
+    best = decode(rows, endpoints).groupBy(*REQUEST).agg(F.max(usable).alias("b"))
+    return best.filter(F.col("b").isNotNull()).select(*REQUEST, "b.*")
 
 
 def latest_usable(
@@ -225,31 +198,17 @@ def latest_usable(
 
     Output: one row per request and year of that response,
     ``(dataset, area_code, code, year, response_id, fetched_at, items)`` with
-    ``items`` the ``(pos, value)`` pairs of that year in body order. See
-    ``latest_candidates`` for the plan.
+    ``items`` the ``(pos, value)`` pairs of that year in body order.
     """
-    return points_of_heads(latest_candidates(responses, endpoints, datasets))
-
-
-def points_of_heads(candidates: DataFrame) -> DataFrame:
-    """The year rows of each request's latest usable response."""
-    return candidates.filter(
-        F.col("year").isNotNull()
-        & (F.struct(F.col("b.fetched_at"), F.col("b.response_id")) == F.col("head"))
-    ).select(
-        *REQUEST,
-        "year",
-        F.col("b.response_id").alias("response_id"),
-        F.col("b.fetched_at").alias("fetched_at"),
-        F.col("b.items").alias("items"),
-    )
+    return points_by_year(latest_responses(responses, endpoints, datasets))
 
 
-def heads(candidates: DataFrame) -> DataFrame:
-    """Each request's latest usable response ``(request, fetched_at, response_id)``."""
-    return candidates.groupBy(*REQUEST).agg(F.max("head").alias("h")).select(
-        *REQUEST, F.col("h.fetched_at").alias("fetched_at"), F.col("h.response_id").alias("response_id")
+def points_by_year(latest: DataFrame) -> DataFrame:
+    """One row per response and year from rows holding ``points``."""
+    years = latest.select(
+        *REQUEST, "response_id", "fetched_at", F.explode(env.group_by_year(F.col("points"))).alias("g")
     )
+    return years.select(*REQUEST, "g.year", "response_id", "fetched_at", "g.items")
 
 
 def latest_series(

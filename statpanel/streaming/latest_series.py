@@ -74,13 +74,9 @@ def _current(spark: SparkSession, root: str) -> tuple[int, dict[int, str]]:
     """The last version number and, per bucket, the folder of its newest version."""
     if not path_exists(spark, f"{root}/log"):
         return 0, {}
-    rows = spark.read.schema(LOG_SCHEMA).json(f"{root}/log").collect()
-    latest: dict[int, tuple[int, str]] = {}
-    for r in rows:
-        if r["bucket"] not in latest or r["version"] > latest[r["bucket"]][0]:
-            latest[r["bucket"]] = (r["version"], r["path"])
-    last = max((v for v, _ in latest.values()), default=0)
-    return last, {b: path for b, (_, path) in latest.items()}
+    log = spark.read.schema(LOG_SCHEMA).json(f"{root}/log")
+    newest = log.groupBy("bucket").agg(F.max(F.struct("version", "path")).alias("l")).select("bucket", "l.*").collect()
+    return max((r["version"] for r in newest), default=0), {r["bucket"]: r["path"] for r in newest}
 
 
 def _read(
@@ -110,21 +106,21 @@ def batch_changes(
 ) -> tuple[DataFrame, DataFrame]:
     """A batch's heads and points, from its own latest usable responses.
 
-    With ``staging``, the per-request candidates are written there once and
-    both results read them back, so the bodies are decoded once.
+    With ``staging``, the latest response of each request is written there
+    once and both results read it back, so the bodies are decoded once.
     """
-    cand = R.latest_candidates(responses, endpoints)
+    latest = R.latest_responses(responses, endpoints)
     if staging is not None:
-        cand.write.parquet(staging)
-        cand = responses.sparkSession.read.parquet(staging)
-    pts = R.points_of_heads(cand).select(
+        latest.write.parquet(staging)
+        latest = responses.sparkSession.read.parquet(staging)
+    pts = R.points_by_year(latest).select(
         *REQUEST,
         "year",
         env.items_mean(F.col("items")).alias("value"),
         "response_id",
         "fetched_at",
     )
-    return R.heads(cand), pts
+    return latest.select(*REQUEST, "fetched_at", "response_id"), pts
 
 
 def upsert_latest_series(
@@ -163,8 +159,9 @@ def upsert_latest_series(
             "bucket",
         )
     )
-    # One task per touched bucket writes that bucket's single file.
-    merged_heads.repartition("bucket").write.partitionBy("bucket").parquet(f"{target}/heads")
+    # Rows of a bucket are written together; adaptive execution splits a large
+    # bucket over several tasks and files.
+    merged_heads.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{target}/heads")
     keep = spark.read.parquet(f"{target}/heads")
     cols = [f.name for f in POINTS_SCHEMA.fields]
     markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
@@ -177,7 +174,7 @@ def upsert_latest_series(
         .select(*cols, "bucket")
         .unionByName(markers)
     )
-    merged_points.repartition("bucket").write.partitionBy("bucket").parquet(f"{target}/points")
+    merged_points.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{target}/points")
     spark.createDataFrame([(version, b, target) for b in touched], LOG_SCHEMA).coalesce(1).write.mode(
         "append"
     ).json(f"{root}/log")

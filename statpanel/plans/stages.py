@@ -147,8 +147,15 @@ def fetch_stage(
 
 
 def merge_raw(spark: SparkSession, root: str) -> DataFrame | None:
-    """Stage two's panel: raw tables joined full outer in order, suffixes, renames."""
-    found = read_wide(spark, f"{root}/raw", [d for d, _ in FETCH_SOURCES])
+    """Stage two's panel: raw tables joined full outer in order, suffixes, renames.
+
+    Only datasets that the last fetch found data for take part, so a wide
+    table left by an earlier fetch into the same folder isn't merged again.
+    """
+    if not path_exists(spark, f"{root}/raw/_long"):
+        return None
+    have = {r[0] for r in collect_small(spark.read.parquet(f"{root}/raw/_long").select("dataset").distinct())}
+    found = read_wide(spark, f"{root}/raw", [d for d, _ in FETCH_SOURCES if d in have])
     if not found:
         return None
     suffix = dict(FETCH_SOURCES)

@@ -74,7 +74,12 @@ def decode(responses: DataFrame, endpoints: DataFrame, spread_input: bool = True
     unless the reason is ``ok``). The body is parsed once per row.
     ``spread_input`` spreads a scan of few splits over all cores first; pass
     False when the input was already spread.
+
+    An object that repeats a key is valid JSON, and its last value holds.
+    Spark rejects it unless the session allows it, so this sets
+    ``spark.sql.variant.allowDuplicateKeys`` on the session.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     styled = attach_style(spread(responses) if spread_input else responses, endpoints)
     cols = [c for c in styled.columns if c != "body"]
     parsed = styled.select(*cols, "body", env.parse(F.col("body")).alias("_v"))
@@ -157,7 +162,8 @@ def write_checked(responses: DataFrame, endpoints: DataFrame, path: str) -> Data
     kept = [F.when(~ok, F.col("body")).alias("body") if c == "body" else c for c in responses.columns]
     checked = decode(responses, endpoints).select(*kept, "reason", "points", ok.alias("usable"))
     checked.write.partitionBy("usable").parquet(path)
-    return responses.sparkSession.read.parquet(path)
+    stored = responses.sparkSession.read.parquet(path)  # folder names come back as text
+    return stored.withColumn("usable", F.col("usable").cast("boolean"))
 
 
 def response_reasons(checked: DataFrame) -> DataFrame:

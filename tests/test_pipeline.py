@@ -78,3 +78,15 @@ def test_full_run_without_usable_responses_has_no_rows(spark):
     none = jobs._responses(spark, root).filter("status = 404")
     tables = [jobs._t(spark, root, n) for n in ("source_endpoints", "indicator_catalog", "areas")]
     assert G.full_run(spark, none, *tables, run_folder(spark, "none"), "2026-12-31").count() == 0
+
+
+def test_second_fetch_into_a_folder_leaves_no_stale_table(spark):
+    root, out = os.path.join(data_root(), "sf0.01"), run_folder(spark, "refetch")
+    tables = [jobs._t(spark, root, n) for n in ("source_endpoints", "indicator_catalog", "areas")]
+    landed = jobs._responses(spark, root).filter("area_code = 'NX'")
+    G.fetch_stage(spark, landed, *tables, out, "2026-12-30")
+    before = G.merge_raw(spark, out).columns
+    G.fetch_stage(spark, landed.filter("dataset != 'health_obs'"), *tables, out, "2026-12-31")
+    health = {r.name for r in tables[1].filter("dataset = 'health_obs'").collect()}
+    after = G.merge_raw(spark, out).columns
+    assert set(before) - set(after) and {c.removesuffix("_who") for c in set(before) - set(after)} <= health

@@ -3,6 +3,7 @@
 All bodies below are made up for the tests.
 """
 
+from statpanel.session import run_folder
 from statpanel.sources import responses as R
 from tests.rows import endpoints, responses, ts
 
@@ -96,3 +97,19 @@ def test_odata_items_of_one_year_are_averaged(spark):
     df = _rows(spark, [(1, "health_obs", "A", "H", 0, 200, ts(1), ODATA)])
     got = [(r.year, r.value, r.n_items) for r in R.latest_series(df, endpoints(spark)).collect()]
     assert got == [(2019, 72.0, 2)]
+
+
+def test_repeated_key_is_valid_and_its_last_value_holds(spark):
+    body = '{"values":{"2019":3},"note":1,"note":2,"values":{"2020":1,"2020":4}}'
+    df = _rows(spark, [(1, "fiscal", "A", "F", 0, 200, ts(1), body), (2, "fiscal", "B", "F", 0, 200, ts(1), body + " x")])
+    assert {r.response_id: r.reason for r in R.quarantine(df, endpoints(spark)).collect()} == {1: "ok", 2: "not_json"}
+    assert [(r.response_id, r.year, r.value) for r in R.decode_keyed_json(df, endpoints(spark)).collect()] == [(1, 2020, 4.0)]
+
+
+def test_stored_check_keeps_bad_bodies_and_decoded_points(spark):
+    df = _rows(spark, [
+        (1, "core", "A", "C1", 0, 200, ts(1), PAGED), (2, "core", "A", "C2", 0, 200, ts(1), PAGED_BAD_DATE),
+    ])
+    got = {r.response_id: r for r in R.write_checked(df, endpoints(spark), run_folder(spark, "checked")).collect()}
+    assert (got[1].usable, got[1].body, [p.value for p in got[1].points]) == (True, None, [1.5])
+    assert (got[2].usable, got[2].body, got[2].points) == (False, PAGED_BAD_DATE, None)

@@ -58,12 +58,13 @@ def _result(reason: Column, points: Column) -> Column:
     return F.struct(reason.alias("reason"), points.alias("points"))
 
 
-def paged(v: Column) -> Column:
+def paged(v: Column, keep_nulls: bool = False) -> Column:
     """Decode a paged array envelope held in VARIANT ``v``.
 
     The second element, when a list, gives the items. A missing, null or
     non-list second element means no data. One item whose ``date`` is not all
-    digits makes the whole response unusable.
+    digits makes the whole response unusable. With ``keep_nulls``, items without
+    a value give points too, so that a listed series shows even if it is empty.
     """
     is_array = F.try_variant_get(v, "$", "array<variant>").isNotNull()
     second = F.coalesce(
@@ -79,7 +80,7 @@ def paged(v: Column) -> Column:
     )
     bad = F.exists(items, lambda it: ~_digits(it["date"]))
     points = F.transform(
-        F.filter(items, lambda it: it["value"].isNotNull()),
+        items if keep_nulls else F.filter(items, lambda it: it["value"].isNotNull()),
         lambda it: F.struct(
             it["pos"].alias("pos"),
             it["date"].try_cast("int").alias("year"),
@@ -181,10 +182,10 @@ def keyed(v: Column) -> Column:
     return _result(reason, F.when(reason == OK, points).otherwise(F.lit(None).cast(POINTS)))
 
 
-def by_style(style: Column, v: Column) -> Column:
+def by_style(style: Column, v: Column, keep_nulls: bool = False) -> Column:
     """Dispatch to the decoder of each row's style; NULL for an unknown style."""
     return (
-        F.when(style == "paged", paged(v))
+        F.when(style == "paged", paged(v, keep_nulls))
         .when(style == "odata", odata(v))
         .when(style == "keyed", keyed(v))
     )

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statpanel.operators.reshape import label_indicators
 from statpanel.session import collect_small, run_folder
 
 REQUEST = ["dataset", "area_code", "code"]
@@ -158,6 +159,22 @@ def retry_rounds(
     return landed
 
 
+def reported_coverage(latest: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalogued request: the years that its response lists, and how many of them have a value.
+
+    Takes ``latest_responses`` with null points kept. A series that is null
+    throughout has a row with no year with a value; one that lists nothing has none.
+    """
+    named = label_indicators(latest.filter(F.size("points") > 0), catalog)
+    listed = F.array_distinct("points.year")
+    valued = F.array_distinct(F.filter("points", lambda p: p["value"].isNotNull())["year"])
+    return named.select(
+        "dataset", "area_code", "code", "indicator",
+        F.array_min(listed).alias("first_year"), F.array_max(listed).alias("last_year"),
+        F.size(listed).cast("long").alias("years_listed"), F.size(valued).cast("long").alias("years_with_value"),
+    )
+
+
 def source_manifest(
     obs: DataFrame,
     areas: DataFrame,

@@ -18,6 +18,7 @@ from statpanel.functions.columns import nan_to_null
 from statpanel.operators import history as H
 from statpanel.operators import links as L
 from statpanel.operators import ordering as O
+from statpanel.operators import outlook as W
 from statpanel.operators import profile as P
 from statpanel.operators import requests as Q
 from statpanel.operators import reshape as S
@@ -158,6 +159,14 @@ def quarantine_bad_responses(spark: SparkSession, root: str) -> DataFrame:
     return R.response_reasons(checked)
 
 
+def reported_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Years each paged series lists, with and without a value; writes the wide table of the core dataset."""
+    return G.write_coverage(
+        spark, _responses(spark, root), _t(spark, root, "source_endpoints"),
+        _t(spark, root, "indicator_catalog"), run_folder(spark, "coverage"),
+    )
+
+
 def retry_schedule(spark: SparkSession, root: str) -> DataFrame:
     return Q.retry_schedule(_responses(spark, root))
 
@@ -332,6 +341,21 @@ def area_rollup(spark: SparkSession, root: str) -> DataFrame:
     return S.rollup_to_parents(obs, _t(spark, root, "areas"))
 
 
+# --- prediction -------------------------------------------------------------------
+
+
+def prediction_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The yearbook without implausible values, repeated keys or inner gaps."""
+    return S.rename_columns(W.prediction_panel(_yearbook(spark, root), _rules(spark, root)), G.AGE_RENAMES)
+
+
+def forecast_population(spark: SparkSession, root: str) -> DataFrame:
+    """Each area's population for the five years after 2020, learned from the years before."""
+    population = _yearbook(spark, root).select("area_code", "year", "population_total")
+    known = W.known_values(population, _rules(spark, root), 1950, 2025)
+    return W.forecast_growth(known, "population_total", cutoff=2020)
+
+
 # --- profiling --------------------------------------------------------------------
 
 

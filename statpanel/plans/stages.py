@@ -21,7 +21,7 @@ from statpanel.operators import links as L
 from statpanel.operators import reshape as S
 from statpanel.operators import validate as V
 from statpanel.operators.ordering import latest_period_rows
-from statpanel.operators.requests import source_manifest
+from statpanel.operators.requests import reported_coverage, source_manifest
 from statpanel.session import collect_small, path_exists, small_table
 from statpanel.sinks import files as K
 from statpanel.sources import responses as R
@@ -146,6 +146,24 @@ def fetch_stage(
     return long.select("dataset", "area_code", "year", "indicator", "value")
 
 
+def write_coverage(
+    spark: SparkSession, responses: DataFrame, endpoints: DataFrame, catalog: DataFrame, root: str, dataset: str = "core"
+) -> DataFrame:
+    """Coverage of every listed paged series, and the wide raw table of ``dataset`` with its empty series.
+
+    The latest responses are decoded once, into ``listed``. The wide table has
+    a column for each series that lists any year, even one without values,
+    and a row for each key with a value.
+    """
+    paged = [r[0] for r in collect_small(endpoints.filter(F.col("style") == "paged").select("dataset"))]
+    R.latest_responses(responses, endpoints, paged, keep_nulls=True).write.parquet(f"{root}/listed")
+    latest = spark.read.parquet(f"{root}/listed")
+    points = latest.filter(F.col("dataset") == dataset).select(*R.REQUEST, F.inline("points"))
+    long = S.mean_by_period(S.label_indicators(points, catalog), ["dataset", *KEYS, "indicator"])
+    write_wide_tables(long, catalog, [dataset], f"{root}/raw")
+    return reported_coverage(latest, catalog)
+
+
 def merge_raw(spark: SparkSession, root: str) -> DataFrame | None:
     """Stage two's panel: raw tables joined full outer in order, suffixes, renames.
 

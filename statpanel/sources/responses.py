@@ -67,13 +67,16 @@ def _reason(status: Column, style: Column, body: Column, decoded: Column) -> Col
     )
 
 
-def decode(responses: DataFrame, endpoints: DataFrame, spread_input: bool = True) -> DataFrame:
+def decode(
+    responses: DataFrame, endpoints: DataFrame, spread_input: bool = True, keep_nulls: bool = False
+) -> DataFrame:
     """Check and decode every landed response, one output row per input row.
 
     Adds ``style``, ``reason`` (one of ``REASONS``) and ``points`` (NULL
     unless the reason is ``ok``). The body is parsed once per row.
     ``spread_input`` spreads a scan of few splits over all cores first; pass
-    False when the input was already spread.
+    False when the input was already spread. ``keep_nulls`` keeps the points of
+    paged items without a value.
 
     An object that repeats a key is valid JSON, and its last value holds.
     Spark rejects it unless the session allows it, so this sets
@@ -84,7 +87,7 @@ def decode(responses: DataFrame, endpoints: DataFrame, spread_input: bool = True
     cols = [c for c in styled.columns if c != "body"]
     parsed = styled.select(*cols, "body", env.parse(F.col("body")).alias("_v"))
     decoded = parsed.select(
-        *cols, "body", env.by_style(F.col("style"), F.col("_v")).alias("_d")
+        *cols, "body", env.by_style(F.col("style"), F.col("_v"), keep_nulls).alias("_d")
     )
     reason = _reason(F.col("status"), F.col("style"), F.col("body"), F.col("_d"))
     return decoded.select(
@@ -101,7 +104,7 @@ def _restrict(responses: DataFrame, datasets: Iterable[str] | None) -> DataFrame
     return responses.filter(F.col("dataset").isin(list(datasets)))
 
 
-def decode_style(responses: DataFrame, endpoints: DataFrame, style: str) -> DataFrame:
+def decode_style(responses: DataFrame, endpoints: DataFrame, style: str, keep_nulls: bool = False) -> DataFrame:
     """Points of the status-200 responses of one style, each response once.
 
     Output ``(response_id, dataset, area_code, code, pos, year, value)``. A
@@ -113,7 +116,7 @@ def decode_style(responses: DataFrame, endpoints: DataFrame, style: str) -> Data
     eligible = spread(responses.filter(F.col("status") == 200)).join(
         small_table(chosen.select("dataset")), "dataset", "left_semi"
     )
-    decoded = decode(eligible, chosen, spread_input=False)
+    decoded = decode(eligible, chosen, spread_input=False, keep_nulls=keep_nulls)
     # ``points`` is NULL unless the body is usable, so exploding it drops the
     # rest without a filter on ``reason``. The outer form keeps the optimizer
     # from inferring a ``size(points) > 0`` filter below the decode, which
@@ -126,9 +129,9 @@ def decode_style(responses: DataFrame, endpoints: DataFrame, style: str) -> Data
     )
 
 
-def decode_paged_json(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Points of paged array envelopes, key ``(response_id, pos)``."""
-    return decode_style(responses, endpoints, "paged")
+def decode_paged_json(responses: DataFrame, endpoints: DataFrame, keep_nulls: bool = False) -> DataFrame:
+    """Points of paged array envelopes, key ``(response_id, pos)``; those without a value only on request."""
+    return decode_style(responses, endpoints, "paged", keep_nulls)
 
 
 def decode_odata_json(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
@@ -177,6 +180,7 @@ def latest_responses(
     responses: DataFrame,
     endpoints: DataFrame,
     datasets: Iterable[str] | None = None,
+    keep_nulls: bool = False,
 ) -> DataFrame:
     """Each request's latest usable response: ``(request, fetched_at, response_id, points)``.
 
@@ -191,7 +195,7 @@ def latest_responses(
     """
     rows = _restrict(responses, datasets).filter(F.col("status") == 200)
     usable = F.when(F.col("points").isNotNull(), F.struct("fetched_at", "response_id", "points"))
-    best = decode(rows, endpoints).groupBy(*REQUEST).agg(F.max(usable).alias("b"))
+    best = decode(rows, endpoints, keep_nulls=keep_nulls).groupBy(*REQUEST).agg(F.max(usable).alias("b"))
     return best.filter(F.col("b").isNotNull()).select(*REQUEST, "b.*")
 
 

@@ -16,6 +16,8 @@ from statpanel.session import small_table
 
 RATIO = 0.1
 PAGES = 5
+# Line hashes, 8 bytes each, that may be sent to every executor.
+MOST_SENT = 2_000_000
 
 
 def _lines(text: Column) -> Column:
@@ -56,8 +58,11 @@ def drop_boilerplate(
 
     Blank lines stay. Documents without a site form a site of their own. A null
     text stays null; a text of boilerplate alone becomes empty, and its row stays.
+    The hashes are broadcast if they are few; otherwise the planner chooses the join.
     """
-    common = small_table(store(boilerplate_lines(docs, site, text, ratio, pages), "boilerplate"))
+    common = store(boilerplate_lines(docs, site, text, ratio, pages), "boilerplate")
+    if (common.agg(F.sum(F.size("marks"))).first()[0] or 0) <= MOST_SENT:
+        common = F.broadcast(common)
     rows = docs.select(F.struct("*").alias("doc"))
     rows = rows.join(common, F.col(f"doc.`{site}`").eqNullSafe(F.col("site")), "left")
     value = F.col(f"doc.`{text}`")

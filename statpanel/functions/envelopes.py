@@ -139,17 +139,18 @@ def odata(v: Column) -> Column:
     return _result(reason, F.when(reason == OK, points).otherwise(F.lit(None).cast(POINTS)))
 
 
-def keyed(v: Column) -> Column:
+def keyed(v: Column, path: str = "$.values") -> Column:
     """Decode a keyed year-to-value object envelope held in VARIANT ``v``.
 
     Entries are judged one at a time: a digit key with a JSON number, or a
     text that reads as a decimal number, gives a point; other entries (null,
     ``"n/a"``, a ``note`` key) are skipped and the rest of the body stays.
+    ``path`` says where the entries lie, such as ``$.values.GDP.XX``.
     """
     is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     entries = F.map_entries(
         F.coalesce(
-            F.try_variant_get(v, "$.values", "map<string,variant>"),
+            F.try_variant_get(v, path, "map<string,variant>"),
             F.create_map().cast("map<string,variant>"),
         )
     )
@@ -182,12 +183,12 @@ def keyed(v: Column) -> Column:
     return _result(reason, F.when(reason == OK, points).otherwise(F.lit(None).cast(POINTS)))
 
 
-def by_style(style: Column, v: Column, keep_nulls: bool = False) -> Column:
+def by_style(style: Column, v: Column, keep_nulls: bool = False, path: str = "$.values") -> Column:
     """Dispatch to the decoder of each row's style; NULL for an unknown style."""
     return (
         F.when(style == "paged", paged(v, keep_nulls))
         .when(style == "odata", odata(v))
-        .when(style == "keyed", keyed(v))
+        .when(style == "keyed", keyed(v, path))
     )
 
 

@@ -68,7 +68,8 @@ def _reason(status: Column, style: Column, body: Column, decoded: Column) -> Col
 
 
 def decode(
-    responses: DataFrame, endpoints: DataFrame, spread_input: bool = True, keep_nulls: bool = False
+    responses: DataFrame, endpoints: DataFrame, spread_input: bool = True, keep_nulls: bool = False,
+    path: str = "$.values",
 ) -> DataFrame:
     """Check and decode every landed response, one output row per input row.
 
@@ -76,7 +77,7 @@ def decode(
     unless the reason is ``ok``). The body is parsed once per row.
     ``spread_input`` spreads a scan of few splits over all cores first; pass
     False when the input was already spread. ``keep_nulls`` keeps the points of
-    paged items without a value.
+    paged items without a value; ``path`` is where keyed bodies hold their entries.
 
     An object that repeats a key is valid JSON, and its last value holds.
     Spark rejects it unless the session allows it, so this sets
@@ -87,7 +88,7 @@ def decode(
     cols = [c for c in styled.columns if c != "body"]
     parsed = styled.select(*cols, "body", env.parse(F.col("body")).alias("_v"))
     decoded = parsed.select(
-        *cols, "body", env.by_style(F.col("style"), F.col("_v"), keep_nulls).alias("_d")
+        *cols, "body", env.by_style(F.col("style"), F.col("_v"), keep_nulls, path).alias("_d")
     )
     reason = _reason(F.col("status"), F.col("style"), F.col("body"), F.col("_d"))
     return decoded.select(
@@ -104,19 +105,19 @@ def _restrict(responses: DataFrame, datasets: Iterable[str] | None) -> DataFrame
     return responses.filter(F.col("dataset").isin(list(datasets)))
 
 
-def decode_style(responses: DataFrame, endpoints: DataFrame, style: str, keep_nulls: bool = False) -> DataFrame:
+def decode_style(responses: DataFrame, endpoints: DataFrame, style: str, **options) -> DataFrame:
     """Points of the status-200 responses of one style, each response once.
 
     Output ``(response_id, dataset, area_code, code, pos, year, value)``. A
     response that fails its envelope check gives no rows. Rows delivered twice
     share ``response_id`` and are collapsed after decoding, on the small point
-    rows rather than on the bodies.
+    rows rather than on the bodies. ``options`` are those of ``decode``.
     """
     chosen = endpoints.filter(F.col("style") == style)
     eligible = spread(responses.filter(F.col("status") == 200)).join(
         small_table(chosen.select("dataset")), "dataset", "left_semi"
     )
-    decoded = decode(eligible, chosen, spread_input=False, keep_nulls=keep_nulls)
+    decoded = decode(eligible, chosen, spread_input=False, **options)
     # ``points`` is NULL unless the body is usable, so exploding it drops the
     # rest without a filter on ``reason``. The outer form keeps the optimizer
     # from inferring a ``size(points) > 0`` filter below the decode, which
@@ -131,7 +132,7 @@ def decode_style(responses: DataFrame, endpoints: DataFrame, style: str, keep_nu
 
 def decode_paged_json(responses: DataFrame, endpoints: DataFrame, keep_nulls: bool = False) -> DataFrame:
     """Points of paged array envelopes, key ``(response_id, pos)``; those without a value only on request."""
-    return decode_style(responses, endpoints, "paged", keep_nulls)
+    return decode_style(responses, endpoints, "paged", keep_nulls=keep_nulls)
 
 
 def decode_odata_json(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
@@ -139,9 +140,9 @@ def decode_odata_json(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
     return decode_style(responses, endpoints, "odata")
 
 
-def decode_keyed_json(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Points of keyed year-to-value envelopes, key ``(response_id, year)``."""
-    return decode_style(responses, endpoints, "keyed").drop("pos")
+def decode_keyed_json(responses: DataFrame, endpoints: DataFrame, path: str = "$.values") -> DataFrame:
+    """Points of keyed year-to-value envelopes, key ``(response_id, year)``; ``path`` leads to deeper entries."""
+    return decode_style(responses, endpoints, "keyed", path=path).drop("pos")
 
 
 def quarantine(responses: DataFrame, endpoints: DataFrame) -> DataFrame:

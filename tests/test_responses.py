@@ -47,6 +47,19 @@ def test_keyed_skips_bad_entries_one_at_a_time(spark):
     assert got == [(2020, 1.5), (2021, 2.5)]
 
 
+def test_keyed_entries_below_a_path(spark):
+    df = _rows(spark, [(1, "fiscal", "A", "F", 0, 200, ts(1), '{"values":{"F":{"A":{"2020":1.5,"2021":null}}}}')])
+    got = R.decode_keyed_json(df, endpoints(spark), "$.values.F.A").collect()
+    assert [(r.year, r.value) for r in got] == [(2020, 1.5)]
+    assert R.decode_keyed_json(df, endpoints(spark)).count() == 0
+
+
+def test_paged_items_without_a_value_on_request(spark):
+    df = _rows(spark, [(1, "core", "A", "C1", 0, 200, ts(1), PAGED)])
+    got = R.decode_paged_json(df, endpoints(spark), keep_nulls=True).collect()
+    assert sorted((r.pos, r.year, r.value) for r in got) == [(0, 2020, 1.5), (1, 2019, None)]
+
+
 def test_quarantine_reasons_in_order(spark):
     df = _rows(spark, [
         (1, "core", "A", "C", 0, None, ts(1), None),

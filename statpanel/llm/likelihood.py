@@ -6,15 +6,17 @@ scores a document: fluent text like the rest of the corpus scores high, word
 salad low.
 
 Everything is learned from the whole corpus. Frequent words are counted over
-all documents and get numbers of their own; rarer ones share numbers by hash.
-Each task then trains on all documents of its partition from a common start,
+all documents and get numbers of their own, more of them the longer the corpus
+is; rarer ones share numbers by hash. A rare word's probability is that of its
+number times the word's smoothed share of it, so a word that the corpus hardly
+has, or doesn't have, is as unlikely as it should be. Each task then trains on all documents of its partition from a common start,
 and the networks are averaged, weighted by how often each row was trained.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,9 @@ from pyspark.sql import types as T
 from statpanel.llm.tables import store
 from statpanel.llm.tokens import Words, bucket, chunks, read_words
 
-SIDE = 32  # words are numbered in SIDE classes of SIDE words
+SIDE = 32  # words are numbered in at least SIDE classes of as many words
 SHARED_BITS = 8
-KNOWN = SIDE * SIDE - (1 << SHARED_BITS)
+LISTED = 1 << 18  # words whose counts every task holds; those of all others are joined
 WIDTH = 16
 OFFSETS = (-2, -1, 1, 2)
 BATCH, RATE = 8192, 0.1
@@ -35,18 +37,32 @@ BATCH, RATE = 8192, 0.1
 
 @dataclass
 class Network:
-    """``marks`` of known words, sorted, with their ``numbers``; ``rows`` holds all weights.
+    """``marks`` of the listed words, sorted, with their ``numbers`` and the logarithm of their ``shares`` of them.
 
-    In order: word vectors (the last for places outside a text), a scale per
-    offset, a class and its constant per row, a word and its constant per row.
+    ``unseen`` is that of a word the corpus doesn't have, by shared number.
+    ``rows`` holds all weights, in order: word vectors (the last for places
+    outside a text), a scale per offset, a class and its constant per row, a
+    word and its constant per row.
     """
 
+    side: int
     marks: np.ndarray
     numbers: np.ndarray
+    shares: np.ndarray
+    unseen: np.ndarray
     rows: np.ndarray
 
-    def parts(self) -> list[np.ndarray]:
-        return np.split(self.rows, np.cumsum([SIDE * SIDE + 1, len(OFFSETS), SIDE]))
+    def parts(self, rows: np.ndarray | None = None) -> list[np.ndarray]:
+        """The kinds of weights in ``rows``, by default the network's own."""
+        return np.split(self.rows if rows is None else rows, np.cumsum([self.side**2 + 1, len(OFFSETS), self.side]))
+
+
+@dataclass
+class Model:
+    """A trained network, and ``(mark, n)`` of all words of its corpus."""
+
+    net: Network
+    counts: DataFrame
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -62,45 +78,85 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.mapInArrow(run, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n"))
 
 
-def start(counts: DataFrame, seed: int = 0) -> Network:
-    """An untrained network that knows the most frequent words and how frequent all numbers are."""
-    counts = store(counts, "word-counts")
-    top = counts.orderBy(F.desc("n"), "mark").limit(KNOWN).collect()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    marks = np.array([r[0] for r in top], np.int64).view(np.uint64)
-    often = np.full(SIDE * SIDE, max(1.0, (total - sum(r[1] for r in top)) / (1 << SHARED_BITS)))
-    often[: len(top)] = [r[1] for r in top]
+def _shared_counts(counts: DataFrame) -> np.ndarray:
+    """Per shared number, how often its words stand in the corpus and how many different ones there are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = np.zeros((2, 1 << SHARED_BITS), np.int64)
+        for batch in batches:
+            mark, n = (batch.column(k).to_numpy() for k in (0, 1))
+            np.add.at(out, (slice(None), bucket(mark.view(np.uint64), SHARED_BITS)), np.stack([n, np.ones_like(n)]))
+        columns = [np.arange(1 << SHARED_BITS), *out]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shared", "n", "words"])
+
+    out = np.zeros((2, 1 << SHARED_BITS), np.int64)
+    sums = counts.select("mark", "n").mapInArrow(run, "shared long, n long, words long").groupBy("shared")
+    for r in sums.agg(F.sum("n"), F.sum("words")).collect():
+        out[:, r[0]] = r[1:]
+    return out
+
+
+def start(counts: DataFrame, seed: int = 0, listed: int = LISTED) -> Network:
+    """An untrained network that knows the most frequent words and how frequent all numbers are.
+
+    There are a quarter as many numbers as the root of the corpus's length, and ``SIDE`` squared at least.
+    """
+    shared = _shared_counts(counts)
+    side = max(SIDE, round(float(shared[0].sum()) ** 0.25 / 2))
+    known = side**2 - (1 << SHARED_BITS)
+    top = counts.select("mark", "n").orderBy(F.desc("n"), "mark").limit(max(known, listed)).toArrow()
+    marks, n = (top.column(k).to_numpy() for k in (0, 1))
+    marks = marks.view(np.uint64)
+    place = bucket(marks, SHARED_BITS)
+    np.subtract.at(shared, (slice(None), place[:known]), np.stack([n[:known], np.ones_like(n[:known])]))
+    unseen = -np.log(shared.sum(axis=0) + 1)
+    own = np.arange(len(marks)) < known
+    numbers = np.where(own, np.arange(len(marks)), known + place)
+    shares = np.where(own, 0.0, np.log1p(n) + unseen[place])
+    often = np.ones(side**2)
+    often[: min(known, len(n))] = n[:known]
+    often[known:] = np.maximum(shared[0], 1)
     rng = np.random.default_rng(seed)
-    rows = rng.normal(0, 0.1, (SIDE * SIDE * 2 + 1 + len(OFFSETS) + SIDE, WIDTH + 1)).astype(np.float32)
+    rows = rng.normal(0, 0.1, (side**2 * 2 + 1 + len(OFFSETS) + side, WIDTH + 1)).astype(np.float32)
     order = np.argsort(marks)
-    net = Network(marks[order], order, rows)
+    net = Network(side, marks[order], numbers[order], shares[order], unseen, rows)
     _, scale, classes, words = net.parts()
     scale[:] = 1
-    classes[:, -1] = np.log(often.reshape(SIDE, SIDE).sum(axis=1))
+    classes[:, -1] = np.log(often.reshape(side, side).sum(axis=1))
     words[:, -1] = np.log(often)
     return net
 
 
-def numbered(net: Network, words: Words) -> np.ndarray:
-    out = KNOWN + bucket(words.mark, SHARED_BITS)
-    if len(net.marks):
-        at = np.minimum(np.searchsorted(net.marks, words.mark), len(net.marks) - 1)
-        out = np.where(net.marks[at] == words.mark, net.numbers[at], out)
-    return out
+def numbered(net: Network, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's number, the logarithm of its share of it, and whether it is listed; others count as unseen."""
+    place = bucket(words.mark, SHARED_BITS)
+    number, share = net.side**2 - (1 << SHARED_BITS) + place, net.unseen[place]
+    if not len(net.marks):
+        return number, share, np.zeros(len(number), bool)
+    at = np.minimum(np.searchsorted(net.marks, words.mark), len(net.marks) - 1)
+    listed = net.marks[at] == words.mark
+    return np.where(listed, net.numbers[at], number), np.where(listed, net.shares[at], share), listed
 
 
-def contexts(number: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """The numbers around each word, by offset; outside its text stands the extra number."""
-    out = np.full((len(OFFSETS), len(number)), SIDE * SIDE)
+def contexts(number: np.ndarray, doc: np.ndarray, outside: int) -> np.ndarray:
+    """The numbers around each word, by offset; beyond its text stands ``outside``."""
+    out = np.full((len(OFFSETS), len(number)), outside)
     for row, k in zip(out, OFFSETS):
         here, there = (slice(-k, None), slice(None, k)) if k < 0 else (slice(None, -k), slice(k, None))
-        row[here] = np.where(doc[here] == doc[there], number[there], SIDE * SIDE)
+        row[here] = np.where(doc[here] == doc[there], number[there], outside)
     return out
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _choose(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the ``chosen`` column of each row, and the probabilities of all columns.
+
+    ``x`` is overwritten.
+    """
+    x -= x.max(axis=1, keepdims=True)
+    log = x[np.arange(len(x)), chosen]
+    np.exp(x, out=x)
+    total = x.sum(axis=1, keepdims=True)
+    return log - np.log(total[:, 0]), np.divide(x, total, out=x)
 
 
 def predict_words(parts: list[np.ndarray], around: np.ndarray, number: np.ndarray, slopes: list | None = None) -> np.ndarray:
@@ -108,28 +164,27 @@ def predict_words(parts: list[np.ndarray], around: np.ndarray, number: np.ndarra
     vectors, scale, classes, words = parts
     near = [np.take(vectors[:, :-1], row, axis=0) for row in around]
     hidden = np.tanh(sum(x * s[:-1] for x, s in zip(near, scale)))
-    group = number // SIDE
-    each = np.arange(len(number))
-    log = _log_softmax(hidden @ classes[:, :-1].T + classes[:, -1])
-    out = log[each, group]
+    side = len(classes)
+    group = number // side
+    out, chance = _choose(hidden @ classes[:, :-1].T + classes[:, -1], group)
     back = None
     if slopes:
-        miss = -np.exp(log)
-        miss[each, group] += 1
+        miss = np.negative(chance, out=chance)
+        miss[np.arange(len(number)), group] += 1
         slopes[2][:, :-1] += miss.T @ hidden
         slopes[2][:, -1] += miss.sum(axis=0)
         back = miss @ classes[:, :-1]
     order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(SIDE + 1))
+    cuts = np.searchsorted(group[order], np.arange(side + 1))
     for k in np.flatnonzero(np.diff(cuts)):
-        at, own = order[cuts[k] : cuts[k + 1]], slice(k * SIDE, (k + 1) * SIDE)
-        log = _log_softmax(hidden[at] @ words[own, :-1].T + words[own, -1])
-        inner = np.arange(len(at)), number[at] % SIDE
-        out[at] += log[inner]
+        at, own = order[cuts[k] : cuts[k + 1]], slice(k * side, (k + 1) * side)
+        state, inner = hidden[at], number[at] % side
+        log, chance = _choose(state @ words[own, :-1].T + words[own, -1], inner)
+        out[at] += log
         if slopes:
-            miss = -np.exp(log)
-            miss[inner] += 1
-            slopes[3][own, :-1] += miss.T @ hidden[at]
+            miss = np.negative(chance, out=chance)
+            miss[np.arange(len(at)), inner] += 1
+            slopes[3][own, :-1] += miss.T @ state
             slopes[3][own, -1] += miss.sum(axis=0)
             back[at] += miss @ words[own, :-1]
     if slopes:
@@ -149,19 +204,19 @@ def train(docs: DataFrame, net: Network, text: str = "text") -> Network:
     names = [f"v{k}" for k in range(WIDTH + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Network(sent.value.marks, sent.value.numbers, sent.value.rows.copy())
+        own = replace(sent.value, rows=sent.value.rows.copy())
         square, used = np.full_like(own.rows, 1.0), np.zeros(len(own.rows))
         for batch in batches:
             for some in chunks(batch.column(0)):
                 words = read_words(some)
-                number = numbered(own, words)
-                around = contexts(number, words.doc)
+                number = numbered(own, words)[0]
+                around = contexts(number, words.doc, own.side**2)
                 for low in range(0, len(number), BATCH):
-                    slope = Network(own.marks, own.numbers, np.zeros_like(own.rows))
-                    predict_words(own.parts(), around[:, low : low + BATCH], number[low : low + BATCH], slope.parts())
-                    square += slope.rows**2
-                    own.rows += RATE * slope.rows / np.sqrt(square)
-                    used += np.abs(slope.rows).sum(axis=1)
+                    slope = np.zeros_like(own.rows)
+                    predict_words(own.parts(), around[:, low : low + BATCH], number[low : low + BATCH], own.parts(slope))
+                    square += slope**2
+                    own.rows += RATE * slope / np.sqrt(square)
+                    used += np.abs(slope).sum(axis=1)
         trained = np.flatnonzero(used)
         columns = [trained, used[trained], *own.rows[trained].T.astype(np.float64)]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "used", *names])
@@ -171,39 +226,55 @@ def train(docs: DataFrame, net: Network, text: str = "text") -> Network:
     out = net.rows.copy()
     for r in rows.mapInArrow(run, schema).groupBy("row").agg(*mean).collect():
         out[r[0]] = r[1:]
-    return Network(net.marks, net.numbers, out)
+    return replace(net, rows=out)
 
 
-def fit(docs: DataFrame, text: str = "text") -> Network:
+def fit(docs: DataFrame, text: str = "text", listed: int = LISTED) -> Model:
     """Counts and trains on all of ``docs``."""
-    return train(docs, start(word_counts(docs, text)), text)
+    counts = store(word_counts(docs, text), "word-counts")
+    return Model(train(docs, start(counts, listed=listed), text), counts)
 
 
-def score(docs: DataFrame, net: Network, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id, n_words, log_likelihood, per_word)`` per document.
 
     Words are runs of letters. A text without any, null included, has
     ``n_words`` 0, a sum of 0 and no ``per_word``.
     """
     rows = docs.select(docs[key], docs[text].cast("string").alias("_text"))
-    sent = docs.sparkSession.sparkContext.broadcast(net)
-    schema = T.StructType([rows.schema[0], T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType())])
+    sent = docs.sparkSession.sparkContext.broadcast(model.net)
+    schema = T.StructType([
+        rows.schema[0], T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType()),
+        T.StructField("_others", T.ArrayType(T.LongType())),
+    ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net = sent.value
         for batch in batches:
-            count, total = [np.zeros(0, np.int64)], [np.zeros(0)]
+            done = 0
             for some in chunks(batch.column(1)):
                 words = read_words(some)
-                number = numbered(sent.value, words)
-                around = contexts(number, words.doc)
+                number, share, listed = numbered(net, words)
+                around = contexts(number, words.doc, net.side**2)
                 log = [np.zeros(0)] + [
-                    predict_words(sent.value.parts(), around[:, k : k + BATCH], number[k : k + BATCH])
+                    predict_words(net.parts(), around[:, k : k + BATCH], number[k : k + BATCH])
                     for k in range(0, len(number), BATCH)
                 ]
-                count.append(np.bincount(words.doc, minlength=len(some)))
-                total.append(np.bincount(words.doc, np.concatenate(log), len(some)))
-            columns = [pa.array(np.concatenate(x)) for x in (count, total)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
-
-    per_word = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
-    return rows.mapInArrow(run, schema).withColumn("per_word", per_word)
+                count = np.bincount(words.doc, minlength=len(some))
+                total = np.bincount(words.doc, np.concatenate(log) + share, len(some))
+                ends = np.cumsum(np.bincount(words.doc[~listed], minlength=len(some)))
+                others = pa.ListArray.from_arrays(
+                    pa.array(np.append(0, ends), pa.int32()), pa.array(words.mark[~listed].view(np.int64))
+                )
+                columns = [batch.column(0).slice(done, len(some)), pa.array(count), pa.array(total), others]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+                done += len(some)
+
+    # Words that aren't listed were taken as unseen; what their counts add is joined by word.
+    scored = store(rows.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()), "word-scores")
+    others = scored.select("_row", F.explode("_others").alias("mark")).join(model.counts, "mark")
+    more = others.groupBy("_row").agg(F.sum(F.log1p("n")).alias("_more"))
+    total = F.col("log_likelihood") + F.coalesce("_more", F.lit(0.0))
+    return scored.join(more, "_row", "left").select(
+        key, "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word")
+    )

@@ -1,7 +1,9 @@
 """Trained operators: held-out accuracy and odd rows. All texts are made up for the tests."""
 
+import dataclasses
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -104,6 +106,29 @@ def test_word_probabilities_sum_to_one(spark):
     assert np.exp(log).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_rare_and_invented_words_score_by_their_own_counts(spark):
+    rng = random.Random(3)
+    common = [f"{a}{b}{c}" for a in "bdfgklmnpr" for b in "aeiou" for c in "bdfgklmnprstvxz"]
+    rare = [f"{a}{b}q" for a in common for b in ("an", "el", "ir")]
+    texts = [" ".join(rng.choices(common, k=80) + rng.choices(rare, k=20)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2).cache()
+    once = [w for w, n in Counter(" ".join(texts).split()).items() if n == 1][:20]
+    unlike = [" ".join(common[-20:]), " ".join(once), " ".join(f"zz{w}" for w in once)]
+    asked = spark.createDataFrame(list(enumerate(unlike)), "doc_id long, text string")
+    model = likelihood.fit(docs)
+    got = {r.doc_id: r.per_word for r in likelihood.score(asked, model).collect()}
+    assert got[0] > got[1] + 1 and got[1] > got[2] + 0.5
+    few = likelihood.start(model.counts, listed=0)
+    assert len(few.marks) < len(model.net.marks)
+    joined = likelihood.Model(dataclasses.replace(few, rows=model.net.rows), model.counts)
+    assert {r.doc_id: r.per_word for r in likelihood.score(asked, joined).collect()} == pytest.approx(got)
+
+
+def test_more_words_are_known_in_a_longer_corpus(spark):
+    counts = spark.range(5000).selectExpr("id as mark", "id * 1000 + 1 as n")
+    assert likelihood.start(counts).side > likelihood.start(counts.selectExpr("mark", "1L as n")).side
+
+
 def test_licence_paragraphs_are_found(docs, spark):
     rows = [
         (2000, "some words\n  Licensed under the Apache License, Version 2.0.\nmore"),

@@ -230,13 +230,18 @@ def predict(docs: DataFrame, model: Field, key: str = "doc_id", text: str = "tex
 
 
 def keep_identified(docs: DataFrame, model: Field, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with all their columns."""
+    """The rows of ``docs`` whose text has a language, with all their columns.
+
+    These are the texts with a letter, also where ``model`` knows no language
+    because no row had a label to learn from.
+    """
     at = docs.columns.index(text)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [identify(sent.value, read_words(some))[0] >= 0 for some in chunks(batch.column(at))]
+            words = map(read_words, chunks(batch.column(at)))
+            found = [identify(sent.value, w)[0] >= 0 if sent.value.labels else w.lettered for w in words]
             yield batch.filter(pa.array(np.concatenate(found) if found else np.zeros(0, bool)))
 
     return docs.mapInArrow(run, docs.schema)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from statpanel.llm import language, licences, likelihood, toxicity
 from statpanel.llm.tokens import read_words
@@ -42,6 +43,12 @@ def test_languages_of_unseen_texts(docs):
     assert kept.count() == 300 and kept.schema == docs.schema
 
 
+def test_texts_stay_where_no_language_is_labelled(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(unlabelled, language.fit(unlabelled))
+    assert kept.count() == 300 and kept.where("doc_id >= 1000").count() == 0
+
+
 def test_words_of_a_mixed_text_keep_their_own_language(docs):
     model = language.fit(docs)
     rng = random.Random(5)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_WEIGHT, MOST_WEIGHT = 1.0, 1e6
+RATIO = 3.0
 
 
 def counts(rows: DataFrame, by: list[str], failed: str = "failed", total: str = "total") -> DataFrame:
@@ -46,6 +47,11 @@ def shrunk(prior: Column, weight: float) -> Column:
     return (F.col("failed") + prior * weight) / (F.col("total") + weight)
 
 
+def rate_limit(overall: float, ratio: float = RATIO) -> float:
+    """The rate above which a group is bad: ``ratio`` times that of all rows, or a half if that is less."""
+    return min(0.5, ratio * overall)
+
+
 def lower_bound(mean: Column, weight: float, deviations: float) -> Column:
     """The posterior mean less some standard deviations of the beta posterior."""
     spread = F.sqrt(mean * (1 - mean) / (F.col("total") + weight + 1))

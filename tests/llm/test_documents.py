@@ -73,6 +73,27 @@ def test_a_host_that_always_fails_takes_its_good_documents_along(spark):
     assert sorted(r[0] for r in kept) == list(range(200, 260))
 
 
+def test_symbols_word_lengths_and_repeated_lines_decide_too(spark):
+    names = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("nt", "rs")]
+    texts = {
+        "prose": " ".join(names),
+        "table": " | ".join(names),
+        "symbols": " ".join(f"{w}%%%" for w in names),
+        "letters": " ".join("abcdefghijklmnopqrstuvwxyz"),
+        "long": " ".join(w * 4 for w in names),
+        "lines": "\n".join([" ".join(names), "home", "home", "home"]),
+    }
+    rows = [(k, t, "en", None, 0, "", "", 0) for k, t in enumerate(texts.values())]
+    measured = quality.measure(frame(spark, rows)).collect()
+    assert {r.id for r in measured if not r.failed} == {0, 1} and not any(r.base_failed for r in measured)
+
+
+def test_a_host_far_worse_than_the_others_is_rejected(spark):
+    rows = [(f"h{k % 20}", k // 20 % 25 == 0) for k in range(10_000)] + [("bad", k % 3 == 0) for k in range(300)]
+    measured = spark.createDataFrame(rows, "host string, failed boolean")
+    assert [r.host for r in quality.host_verdicts(measured).where("rejected").collect()] == ["bad"]
+
+
 def test_fingerprints_and_groups_equal_all_pairs(docs):
     got = simhash.near_duplicates(docs).collect()
     codes = [brute.fingerprint(r[1]) for r in ROWS]

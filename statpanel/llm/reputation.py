@@ -3,8 +3,9 @@
 Labelled page outcomes (good or bad) are counted per host. A host's bad rate
 is shrunk towards its registered domain's, that towards its suffix's, and that
 towards the rate of all pages. A host is blocked when even the lower bound of
-its posterior rate is above the limit, so a few bad pages on a small host
-don't condemn it, but a bad domain does condemn its new hosts.
+its posterior rate is above three times the rate of all pages, or above a half,
+so a few bad pages on a small host don't condemn it, but a bad domain does
+condemn its new hosts.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statpanel.llm.shrinkage import counts, lower_bound, prior_weight, shrunk
+from statpanel.llm.shrinkage import RATIO, counts, lower_bound, prior_weight, rate_limit, shrunk
 from statpanel.llm.tables import store
 
 # Public suffixes of two labels, where registered domains have three.
@@ -70,9 +71,10 @@ def registered_domain(host: Column, suffix: Column) -> Column:
     return F.when(before == "", host).otherwise(F.concat(F.substring_index(before, ".", -1), F.lit("."), suffix))
 
 
-def host_reputation(outcomes: DataFrame, limit: float = 0.5, deviations: float = 2.0) -> DataFrame:
+def host_reputation(outcomes: DataFrame, ratio: float = RATIO, deviations: float = 2.0) -> DataFrame:
     """``(host, total, bad_rate, bad_bound, blocked)`` from outcomes ``(host, failed)``, ``failed`` being 0 or 1.
 
+    A host is blocked if ``bad_bound`` is over ``ratio`` times the rate of all pages, or over a half.
     Null outcomes aren't counted. Every level of the hierarchy is counted from the one below it.
     """
     known = outcomes.where(F.col("failed").isNotNull()).select("host", "failed", F.lit(1).alias("total"))
@@ -89,12 +91,20 @@ def host_reputation(outcomes: DataFrame, limit: float = 0.5, deviations: float =
     top, middle, low = (
         prior_weight(suffixes, []), prior_weight(domains, ["suffix"]), prior_weight(hosts, ["domain"])
     )
-    by_suffix = suffixes.select("suffix", shrunk(F.lit(overall), top).alias("prior"))
-    by_domain = domains.join(by_suffix, "suffix").select("domain", shrunk(F.col("prior"), middle).alias("prior"))
-    rated = hosts.join(by_domain, "domain").withColumn("bad_rate", shrunk(F.col("prior"), low))
+
+    def prior(above: Column, weight: float) -> Column:
+        # Without the group's own rows, which would count again at every level.
+        rest = F.col("all_failed") - F.col("failed") + above * weight
+        return rest / (F.col("all_total") - F.col("total") + weight)
+
+    sums = F.col("failed").alias("all_failed"), F.col("total").alias("all_total")
+    rated = domains.join(suffixes.select("suffix", *sums), "suffix").withColumn("above", prior(F.lit(overall), top))
+    rated = hosts.join(rated.select("domain", "above", *sums), "domain").withColumn(
+        "bad_rate", shrunk(prior(F.col("above"), middle), low)
+    )
     bound = lower_bound(F.col("bad_rate"), low, deviations)
     return rated.select("host", "total", "bad_rate", bound.alias("bad_bound")).withColumn(
-        "blocked", F.col("bad_bound") > limit
+        "blocked", F.col("bad_bound") > rate_limit(overall, ratio)
     )
 
 

@@ -178,6 +178,13 @@ def test_reputation_is_shared_within_a_domain(spark):
     assert got["h1.bad.com"] and got["new.bad.com"] and not got["new.good.com"] and not got["h1.good.com"]
 
 
+def test_a_host_far_worse_than_all_pages_is_blocked(spark):
+    rows = [(f"h{k % 20}.site{k % 20}.com", int(k // 20 % 25 == 0)) for k in range(10_000)]
+    rows += [("www.pills.com", int(k % 3 == 0)) for k in range(300)] + [("small.org", 1)]
+    found = reputation.host_reputation(spark.createDataFrame(rows, "host string, failed int"))
+    assert [r.host for r in found.where("blocked").collect()] == ["www.pills.com"]
+
+
 def test_empty_tables(spark, benchmark):
     none = spark.createDataFrame([], DOCS)
     assert decontaminate.benchmark_matches(none, benchmark).count() == 0

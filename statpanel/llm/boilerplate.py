@@ -16,6 +16,7 @@ from statpanel.session import small_table
 
 RATIO = 0.1
 PAGES = 5
+FEWEST = 3  # pages of a site whose shared lines are told from chance
 # Line hashes, 8 bytes each, that may be sent to every executor.
 MOST_SENT = 2_000_000
 
@@ -35,6 +36,8 @@ def boilerplate_lines(
 ) -> DataFrame:
     """``(site, marks)``: hashes of the lines on over ``ratio`` of the site's pages, and on ``pages`` at least.
 
+    On a smaller site, a line on all of its pages counts, if there are ``FEWEST`` or more.
+
     Pages with the same text count as one, so copies of a page don't turn its
     content into boilerplate. A site can't have more such lines than its
     pages have lines on average, divided by ``ratio``; the arrays stay small.
@@ -46,9 +49,10 @@ def boilerplate_lines(
     once = store(once.select("site", "marks"), "distinct-pages")
     total = once.groupBy("site").agg(F.count(F.lit(1)).alias("total"))
     seen = once.select("site", F.explode("marks").alias("mark")).where("mark != 0")
-    seen = seen.groupBy("site", "mark").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= pages)
+    seen = seen.groupBy("site", "mark").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min(pages, FEWEST))
     common = seen.join(small_table(total.withColumnRenamed("site", "_site")), F.col("site").eqNullSafe(F.col("_site")))
-    return common.where(F.col("n") > ratio * F.col("total")).groupBy("site").agg(F.collect_list("mark").alias("marks"))
+    enough = (F.col("n") >= pages) | (F.col("n") == F.col("total"))
+    return common.where(enough & (F.col("n") > ratio * F.col("total"))).groupBy("site").agg(F.collect_list("mark").alias("marks"))
 
 
 def drop_boilerplate(

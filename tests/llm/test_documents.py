@@ -133,6 +133,13 @@ def test_lines_common_on_a_site_go_and_the_rest_stays(spark):
     assert len(got) == len(rows)
 
 
+def test_lines_on_all_pages_of_a_small_site_go(spark):
+    rows = [(k, f"menu home\nbody {k}" + "\nnews" * (k < 3), "en", "small", 0, "", "", 0) for k in range(4)]
+    rows += [(10 + k, f"menu home\nbody {k}", "en", "two", 0, "", "", 0) for k in range(2)]
+    got = {r.doc_id: r.text for r in boilerplate.clean_lines(frame(spark, rows)).collect()}
+    assert got[0] == "body 0\nnews" and got[3] == "body 3" and got[10] == "menu home\nbody 0"
+
+
 def test_mix_meets_targets_and_ceiling(docs):
     sizes = mixing.source_sizes(docs).collect()
     want = {}

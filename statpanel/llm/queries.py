@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.llm import (
-    boilerplate, decontaminate, language, licences, likelihood, mixing, quality, reputation, simhash, toxicity,
+    boilerplate, decontaminate, language, licences, likelihood, mixing, quality, reputation, resample, simhash,
+    toxicity, warc,
 )
 from statpanel.llm.tables import load, store
 from statpanel.llm.words import word_count
@@ -105,3 +106,19 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph of the documents that grants a known licence."""
     return licences.scan(load(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record in the web archives reads: a response, or a revisit of an equal page."""
+    pages = load(spark, folder, "pages")
+    kind = pages.schema["page_id"].dataType
+    return warc.archive(pages).select(
+        F.col("key").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        F.col("refers_to").cast(kind).alias("refers_to"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark's texts."""
+    found = resample.resample(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+    return found.select(F.col("key").alias("doc_id"), "n_features", "weight", "score", "rank")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from statpanel.session import run_folder
 
@@ -21,3 +22,19 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` with ``position``, each row's place from 0 in a total order.
+
+    A range sort, stored with each row's partition and place in it. Only one
+    row per partition is summed in a single task.
+    """
+    rows = store(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "sorted")
+    part = F.shiftright("_id", 33)
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_start"))
+    inside = F.col("_id").bitwiseAND((1 << 33) - 1)
+    placed = rows.join(F.broadcast(starts), part == F.col("_part"))
+    return placed.select(*[F.col(f"`{c}`") for c in df.columns], (inside + F.col("_start")).alias("position"))

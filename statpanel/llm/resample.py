@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statpanel.llm.tables import numbered
+from statpanel.llm.tables import numbered, store
 
 BUCKETS = 10_000
 LONGEST = 2
@@ -144,7 +144,8 @@ def resample(
     """
     gain = gains(bucket_counts(target, text), bucket_counts(docs, text))
     own = F.coalesce(F.col("key").cast("string"), F.lit("null"))
-    scored = weigh(docs, gain, key, text).withColumn("score", F.col("weight") + noise(own, seed))
+    # Stored, as a range sort reads its input twice.
+    scored = store(weigh(docs, gain, key, text).withColumn("score", F.col("weight") + noise(own, seed)), "weights")
     fit = F.col("n_words") >= least
     placed = numbered(scored, fit.desc(), F.col("score").desc(), F.col("key").asc_nulls_last())
     drawn = placed.agg(F.count_if(fit)).first()[0] * percent // 100

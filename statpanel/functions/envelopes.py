@@ -43,10 +43,13 @@ def parse(body: Column) -> Column:
     """Parse text into a VARIANT; NULL when it is not valid JSON.
 
     The parser stops after the first complete value and would overlook text
-    behind it. Inside an object with a further key, such text is an error.
+    behind it. So the body is parsed as the first of two list elements, the
+    second being its own hash: that stands in second place only if the body is
+    exactly one value.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":true}')))
-    return F.when(F.try_variant_get(whole, "$.end", "boolean"), F.try_variant_get(whole, "$.body", "variant"))
+    mark = F.xxhash64(body)
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def _digits(text: Column) -> Column:

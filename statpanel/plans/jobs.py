@@ -455,7 +455,7 @@ def write_csv(spark: SparkSession, root: str) -> DataFrame:
     panel = _yearbook(spark, root)
     path = run_folder(spark, "csv")
     K.write_csv(panel, path)
-    return K.read_csv_table(spark, path, panel.schema)
+    return K.read_csv_table(spark, path, panel.schema, missing_tokens=[""])
 
 
 def write_json(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,6 @@ past the previous stage's files.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +85,8 @@ def write_wide_tables(
     """Write one wide table per dataset with data; returns the datasets written.
 
     Columns: the key, then one double per catalogued name with data, in
-    catalog order (or alphabetical). A dataset without rows gets no table.
+    catalog order (or alphabetical). A dataset without rows gets no table; one
+    that an earlier run left is replaced by an empty table with the key alone.
     The names with data of all datasets come from one small distinct query.
     """
     have: dict[str, set[str]] = {}
@@ -102,6 +102,8 @@ def write_wide_tables(
             if r["name"] in have.get(ds, set()) and r["name"] not in names:
                 names.append(r["name"])
         if not names:
+            if path_exists(long.sparkSession, f"{out}/{ds}"):
+                long.select(*KEYS).limit(0).write.mode("overwrite").parquet(f"{out}/{ds}")
             continue
         if alphabetical:
             names = sorted(names)
@@ -112,12 +114,9 @@ def write_wide_tables(
 
 
 def read_wide(spark: SparkSession, out: str, datasets: Sequence[str]) -> list[tuple[str, DataFrame]]:
-    """The wide tables that exist under ``out``, in the given order."""
-    return [
-        (ds, spark.read.parquet(f"{out}/{ds}"))
-        for ds in datasets
-        if path_exists(spark, f"{out}/{ds}")
-    ]
+    """The wide tables under ``out`` that have an indicator, in the given order."""
+    tables = [(ds, spark.read.parquet(f"{out}/{ds}")) for ds in datasets if path_exists(spark, f"{out}/{ds}")]
+    return [(ds, df) for ds, df in tables if set(df.columns) - set(KEYS)]
 
 
 def fetch_stage(
@@ -167,13 +166,9 @@ def write_coverage(
 def merge_raw(spark: SparkSession, root: str) -> DataFrame | None:
     """Stage two's panel: raw tables joined full outer in order, suffixes, renames.
 
-    Only datasets that the last fetch found data for take part, so a wide
-    table left by an earlier fetch into the same folder isn't merged again.
+    None if no dataset has data.
     """
-    if not path_exists(spark, f"{root}/raw/_long"):
-        return None
-    have = {r[0] for r in collect_small(spark.read.parquet(f"{root}/raw/_long").select("dataset").distinct())}
-    found = read_wide(spark, f"{root}/raw", [d for d, _ in FETCH_SOURCES if d in have])
+    found = read_wide(spark, f"{root}/raw", [d for d, _ in FETCH_SOURCES])
     if not found:
         return None
     suffix = dict(FETCH_SOURCES)
@@ -323,8 +318,7 @@ def validate_panel(
     return spark.read.parquet(f"{root}/validation/findings")
 
 
-def _done(root: str, stage: str) -> str:
-    return f"{root}/_stages/{stage}"
+NOTE = "stage string, run_stamp string, done boolean"
 
 
 def full_run(
@@ -341,39 +335,44 @@ def full_run(
 ) -> DataFrame:
     """Fetch, process and validate in order, or any subset from stored output.
 
-    Each run writes below ``root/run-<stamp>``, so a new run never reads a
-    table an earlier run left behind (a dataset that now has no rows gets no
-    table) and nothing is deleted. A stage writes a completion marker last;
-    with ``resume`` a stage whose marker exists is not run again, so a run
-    restarted after a failure (same stamp) redoes only unfinished stages and
-    ends with the same output. A stage asked for alone does only its own
-    work. Returns the
-    validation report ``(area_code, rows, columns, min_year, max_year,
-    issues, warnings)`` if it is stored; no rows before it is written or when
-    no response was usable.
+    Every run writes to the same folders below ``root`` and replaces what an
+    earlier run left there. A stage notes when it starts and when it is done;
+    with ``resume`` a stage that this run (by its stamp) has done isn't run
+    again, so a run restarted after a failure redoes only unfinished stages
+    and ends with the same output. A stage asked for alone works on the stored
+    output of the stage before. Returns the validation report ``(area_code,
+    rows, columns, min_year, max_year, issues, warnings)`` if it is stored; no
+    rows before it is written or when no response was usable.
     """
 
-    root = f"{root}/run-{re.sub(r'[^0-9A-Za-z]+', '-', str(run_stamp)).strip('-')}"
-
     def finished(stage: str) -> bool:
-        return resume and path_exists(spark, _done(root, stage))
+        note = f"{root}/_stages/{stage}"
+        if not resume or not path_exists(spark, note):
+            return False
+        row = spark.read.schema(NOTE).json(note).first()
+        return row is not None and row["done"] and row["run_stamp"] == str(run_stamp)
 
-    def mark(stage: str) -> None:
-        spark.createDataFrame([(stage, str(run_stamp))], "stage string, run_stamp string").coalesce(
-            1
-        ).write.mode("overwrite").json(_done(root, stage))
+    def note(stage: str, done: bool) -> None:
+        row = spark.createDataFrame([(stage, str(run_stamp), done)], NOTE)
+        row.coalesce(1).write.mode("overwrite").json(f"{root}/_stages/{stage}")
 
-    if "fetch" in stages and not finished("fetch"):
+    def fetch() -> None:
         fetch_stage(spark, responses, endpoints, catalog, areas, root, run_stamp)
-        mark("fetch")
-    if "process" in stages and not finished("process"):
+
+    def process() -> None:
         panel = merge_raw(spark, root)
-        if panel is not None:
-            export_panel(nan_to_null(panel), f"{root}/processed", "panel", notes, "raw", run_stamp)
-        mark("process")
-    if "validate" in stages and not finished("validate"):
+        if panel is None:
+            panel = spark.createDataFrame([], "area_code string, year int")
+        export_panel(nan_to_null(panel), f"{root}/processed", "panel", notes, "raw", run_stamp)
+
+    def validate() -> None:
         stage_validation(spark, f"{root}/processed/panel", root, run_stamp)
-        mark("validate")
+
+    for name, work in (("fetch", fetch), ("process", process), ("validate", validate)):
+        if name in stages and not finished(name):
+            note(name, False)
+            work()
+            note(name, True)
     if path_exists(spark, f"{root}/validation/report"):
         return spark.read.parquet(f"{root}/validation/report").drop("run_stamp")
     return spark.createDataFrame([], REPORT)

@@ -40,12 +40,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True
+    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
     """Read a CSV folder with a header into ``schema``, matching columns by name.
 
-    Every cell is read as text first; empty cells and the tokens ``NA`` and
-    ``NaN`` become NULL, then each column is cast to its type.
+    Every cell is read as text first; cells equal to one of ``missing_tokens``
+    become NULL, then each column is cast to its type. A folder that
+    ``write_csv`` wrote has only empty cells for missing values: with ``[""]``
+    as tokens, texts such as ``NA`` come back.
     Cells may hold line breaks; without ``multi_line`` they may not, and one
     large file can then be read by several tasks.
     """
@@ -62,7 +65,7 @@ def read_csv_table(
     out = []
     for f in schema.fields:
         text = col(f.name)
-        cell = F.when(text.isNull() | text.isin(list(MISSING_TOKENS)), F.lit(None)).otherwise(text)
+        cell = F.when(text.isNull() | text.isin(list(missing_tokens)), F.lit(None)).otherwise(text)
         out.append(cell.cast(f.dataType).alias(f.name))
     return raw.select(*out)
 

@@ -16,19 +16,21 @@ from html.entities import name2codepoint
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Comments and script elements hide anchors that a browser would not show.
+# Comments and script elements hide anchors that a browser would not show. A mark stays, as they part text.
 _HIDDEN = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>"
 # What may stand in a tag: quoted values, which can hold ``>``, and the rest.
 _IN_TAG = r"""(?:[^>"']|"[^"]*"|'[^']*')"""
 # The start tag of an anchor, and the anchor up to its end tag, the next anchor or the end of the page.
 _START = rf"(?is)^<a(?=[\s/>]){_IN_TAG}*+>"
 _ANCHOR = rf"(?is)<a(?=[\s/>]){_IN_TAG}*+>.*?(?=</a\s*>|<a[\s/>]|\z)"
-# The first href outside quoted values, in its three quotings.
+# The first href outside quoted values, in its three quotings or without a value.
 _HREF = (
-    rf"""(?is)^<a{_IN_TAG}*?(?:[\s/]|"[^"]*"|'[^']*')href\s*=\s*"""
-    r"""(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+    rf"""(?is)^<a{_IN_TAG}*?(?:[\s/]|"[^"]*"|'[^']*')href(?=[\s=/>])"""
+    r"""(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?"""
 )
-_TAG = r"<[^>]*>"
+_MARK = "<!>"
+# A tag's name starts with a letter; any other ``<`` is text.
+_TAG = rf"</?[a-zA-Z]{_IN_TAG}*+>|<![^>]*>"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 # Text split into character references and the runs between them.
@@ -96,7 +98,7 @@ def extract_links(
     named in ``keep`` (a page's site, say) are carried along, so resolving
     links needs no join back to the pages.
     """
-    visible = F.regexp_replace(F.col(html), _HIDDEN, "")
+    visible = F.regexp_replace(F.col(html), _HIDDEN, _MARK)
     anchors = F.regexp_extract_all(visible, F.lit(_ANCHOR), 0)
     parsed = F.transform(
         anchors,

@@ -65,3 +65,16 @@ def test_quoted_brackets_missing_blanks_and_open_anchors(spark):
     assert got == [
         ("/1", "one"), ("/2", "two"), ("/3", "openthree"), ("/4", "caf\u00e9 &lt; \u00e9 &bogus;"), ("/5", "last"),
     ]
+
+
+def test_text_nodes_end_at_real_tags_and_comments(spark):
+    html = (
+        '<a href="/1"><img alt="a > b">data</a><a href="/2">Census <!-- x --> 2016</a>'
+        '<a href="/3">1 < 2 <b>three</b></a><a href>none</a><a title="t" href >blank</a>'
+        '<a hreflang="en">other</a><a class=href>class</a><a href= "/4" >five</a>'
+    )
+    pages = spark.createDataFrame([(1, html)], "page_id long, html string")
+    got = [(r.href, r.text) for r in extract_links(pages).orderBy("pos").collect()]
+    assert got == [
+        ("/1", "data"), ("/2", "Census2016"), ("/3", "1 < 2three"), ("", "none"), ("", "blank"), ("/4", "five"),
+    ]

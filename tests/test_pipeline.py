@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from statpanel.operators import requests as Q
@@ -67,10 +68,30 @@ def test_full_run_stages_alone_and_restarted(spark):
     assert got == want
     again = sorted(tuple(r) for r in G.full_run(*args, split, "2026-12-31").collect())
     assert again == want
-    # A new run over the same root redoes the stages on its own input.
+    # A new run over the same root replaces everything that the first one left.
     fewer = (args[0], args[1].filter(F.col("dataset") != "core"), *args[2:])
     fresh = sorted(tuple(r) for r in G.full_run(*fewer, split, "2027-01-01").collect())
-    assert fresh != want
+    apart = sorted(tuple(r) for r in G.full_run(*fewer, run_folder(spark, "apart"), "2027-01-01").collect())
+    assert fresh == apart != want
+    assert spark.read.parquet(f"{split}/raw/core").count() == 0
+    none = (args[0], args[1].filter("status = 404"), *args[2:])
+    assert G.full_run(*none, split, "2027-01-02").count() == 0
+    assert spark.read.parquet(f"{split}/processed/panel").count() == 0
+
+
+def test_a_stage_that_broke_off_runs_again(spark, monkeypatch):
+    root = os.path.join(data_root(), "sf0.01")
+    landed = jobs._responses(spark, root).filter("area_code = 'NX'")
+    args = (spark, landed, *[jobs._t(spark, root, n) for n in ("source_endpoints", "indicator_catalog", "areas")])
+    out = run_folder(spark, "broken")
+    want = G.full_run(*args, out, "2026-12-31").collect()
+    with monkeypatch.context() as m:
+        m.setattr(G, "export_panel", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            G.full_run(*args, out, "2026-12-31", resume=False)
+    spark.createDataFrame([("X", 2000)], "area_code string, year int").write.mode("overwrite").parquet(f"{out}/processed/panel")
+    assert G.full_run(*args, out, "2026-12-31").collect() == want
+    assert spark.read.parquet(f"{out}/processed/panel").where("area_code = 'X'").count() == 0
 
 
 def test_full_run_without_usable_responses_has_no_rows(spark):

@@ -135,3 +135,13 @@ def test_rollup_sums_children_and_keeps_the_parent_value(spark):
         ("N", "province", 2000, "pop", 9.0, 2, 10.0, 1.0),
         ("P1", "county", 2000, "pop", 5.0, 1, 6.0, 1.0),
     ]
+
+
+def test_texts_that_look_missing_survive_a_csv_folder(spark, tmp_path):
+    rows = [("NA", 2000, 1.5), ("NaN", 2001, None), (" a, \"b\"\n", 2002, float("nan"))]
+    df = spark.createDataFrame(rows, "area_code string, year int, v double")
+    K.write_csv(df, str(tmp_path / "c"))
+    back = K.read_csv_table(spark, str(tmp_path / "c"), df.schema, missing_tokens=[""])
+    assert sorted(map(tuple, back.collect())) == sorted((a, y, v if v == v else None) for a, y, v in rows)
+    lenient = K.read_csv_table(spark, str(tmp_path / "c"), df.schema)
+    assert lenient.where("area_code is null").count() == 2

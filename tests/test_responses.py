@@ -3,6 +3,8 @@
 All bodies below are made up for the tests.
 """
 
+import pytest
+
 from statpanel.session import run_folder
 from statpanel.sources import responses as R
 from tests.rows import endpoints, responses, ts
@@ -126,3 +128,16 @@ def test_stored_check_keeps_bad_bodies_and_decoded_points(spark):
     got = {r.response_id: r for r in R.write_checked(df, endpoints(spark), run_folder(spark, "checked")).collect()}
     assert (got[1].usable, got[1].body, [p.value for p in got[1].points]) == (True, None, [1.5])
     assert (got[2].usable, got[2].body, got[2].points) == (False, PAGED_BAD_DATE, None)
+
+
+# Made-up bodies with something behind their first value.
+@pytest.mark.parametrize("behind", [',"x":1', ',"end":true', "]", "}", ",[]", " 7", ',true],["x"', "//"])
+@pytest.mark.parametrize("dataset, body", [
+    ("core", '[{},[{"date":"2001","value":1}]]'),
+    ("health_obs", '{"value":[{"TimeDim":2001,"NumericValue":1}]}'),
+    ("fiscal", '{"values":{"2001":1}}'),
+])
+def test_a_body_is_one_value_and_nothing_else(spark, dataset, body, behind):
+    rows = [(1, dataset, "A", "x", 0, 200, ts(1), body + behind), (2, dataset, "A", "x", 0, 200, ts(1), f" {body}\n")]
+    got = R.quarantine(responses(spark, rows), endpoints(spark)).collect()
+    assert {r.response_id: r.reason for r in got} == {1: "not_json", 2: "ok"}

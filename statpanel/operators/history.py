@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statpanel.functions import envelopes as env
+from statpanel.operators.ordering import running_count
 from statpanel.session import run_folder
 from statpanel.sources.responses import REQUEST, decode
 
@@ -18,6 +22,22 @@ def _day(time: Column) -> Column:
     return F.floor(F.unix_micros(time) / F.lit(DAY)).cast("int")
 
 
+def usable_series(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """``(request, fetched_at, response_id, series)`` of every usable response, decoded once and stored.
+
+    ``series`` holds a ``(year, value)`` for each year with a value, the
+    year's values averaged. Copies of a response stay.
+    """
+    spark, path = responses.sparkSession, run_folder(responses.sparkSession, "usable-series")
+    series = F.transform(
+        env.group_by_year(F.col("points")),
+        lambda g: F.struct(g["year"].alias("year"), env.items_mean(g["items"]).alias("value")),
+    )
+    usable = decode(responses.filter(F.col("status") == 200), endpoints)
+    usable.select(*REQUEST, "fetched_at", "response_id", series.alias("series")).write.parquet(path)
+    return spark.read.parquet(path).filter(F.col("series").isNotNull())
+
+
 def series_revisions(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Every yearly value that changed between successive usable responses to a request.
 
@@ -28,14 +48,7 @@ def series_revisions(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
     each response follows the one before, and a day's first one follows the
     last of the request's previous day. Decoded series are stored once for both.
     """
-    spark, path = responses.sparkSession, run_folder(responses.sparkSession, "usable-series")
-    series = F.transform(
-        env.group_by_year(F.col("points")),
-        lambda g: F.struct(g["year"].alias("year"), env.items_mean(g["items"]).alias("value")),
-    )
-    usable = decode(responses.filter(F.col("status") == 200), endpoints)
-    usable.select(*REQUEST, "fetched_at", "response_id", series.alias("series")).write.parquet(path)
-    rows = spark.read.parquet(path).filter(F.col("series").isNotNull()).select(
+    rows = usable_series(responses, endpoints).select(
         *REQUEST, _day(F.col("fetched_at")).alias("day"), F.struct("fetched_at", "response_id", "series").alias("new")
     )
     last = rows.groupBy(*REQUEST, "day").agg(F.max("new").alias("last"))
@@ -60,6 +73,121 @@ def series_revisions(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
+def _first_arrivals(deliveries: DataFrame) -> DataFrame:
+    """``(response_id, arrived_at)``: a response arrives with its first delivery."""
+    return deliveries.groupBy("response_id").agg(F.min("arrived_at").alias("arrived_at"))
+
+
+def known_at(
+    responses: DataFrame, deliveries: DataFrame, endpoints: DataFrame, moments: Sequence[datetime]
+) -> DataFrame:
+    """What was known of each requested series at each of some ``moments``: ``(request, moment, fetched_at,
+    response_id, series)``.
+
+    A request shows its newest usable response (by ``fetched_at``, then
+    ``response_id``) among those that had arrived before the moment; until
+    one has, it has no row. Responses that were never delivered don't count.
+    ``inline`` the ``series`` for single points. Moments without a time zone
+    are in UTC.
+
+    Responses are reduced to the newest of each request and stretch between
+    moments. The newest so far is then carried from stretch to stretch, so
+    moments and responses are never paired.
+    """
+    ends = sorted({m if m.tzinfo else m.replace(tzinfo=timezone.utc) for m in moments})
+    if not ends:
+        raise ValueError("no moment is asked for")
+    micros = F.array(*[F.lit(round(m.timestamp() * 1e6)).cast("long") for m in ends])
+    # The first moment that comes after an arrival, counted from 0.
+    slot = F.size(F.filter(micros, lambda m: m <= F.unix_micros("arrived_at"))).alias("slot")
+    arrived = usable_series(responses, endpoints).join(_first_arrivals(deliveries), "response_id")
+    newest = F.max(F.struct("fetched_at", "response_id", "series"))
+    slots = arrived.select("*", slot).filter(F.col("slot") < len(ends)).groupBy(*REQUEST, "slot").agg(newest.alias("new"))
+    by_slot = Window.partitionBy(*REQUEST).orderBy("slot")
+    until = F.coalesce(F.lead("slot").over(by_slot), F.lit(len(ends))) - 1
+    shown = slots.select(*REQUEST, F.max("new").over(by_slot).alias("new"), F.sequence("slot", until).alias("slots"))
+    return shown.select(*REQUEST, F.explode("slots").alias("slot"), "new").select(
+        *REQUEST, F.timestamp_micros(F.get(micros, F.col("slot"))).alias("moment"), "new.*"
+    )
+
+
+def series_as_of(responses: DataFrame, deliveries: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """What was known of each requested series at every month's end (UTC), in one row per request and month.
+
+    Months run to the last one in which any response arrived. ``n_points``
+    counts the years with a value; the last of them is shown.
+    """
+    landed = responses.select("response_id").join(_first_arrivals(deliveries), "response_id")
+    first, last = landed.agg(F.min(F.unix_micros("arrived_at")), F.max(F.unix_micros("arrived_at"))).first()
+    if first is None:
+        first = last = 0
+    first, last = (datetime.fromtimestamp(t // 1_000_000, timezone.utc) for t in (first, last))
+    months = range(first.year * 12 + first.month, last.year * 12 + last.month + 1)
+    ends = [datetime(m // 12, m % 12 + 1, 1, tzinfo=timezone.utc) for m in months]
+    latest = F.array_max("series")
+    month = F.add_months(F.date_from_unix_date(_day(F.col("moment"))), -1)
+    return known_at(responses, deliveries, endpoints, ends).select(
+        *REQUEST, month.alias("month"), "response_id", "fetched_at", F.size("series").cast("long").alias("n_points"),
+        latest["year"].alias("last_year"), latest["value"].alias("last_value"),
+    )
+
+
+# Answers that a later attempt may repair; no answer at all is the other kind of failure.
+FAILURES = (429, 500, 502, 503, 504)
+
+
+def outage_impact(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Runs of two or more failed responses of a dataset, by time of fetching, and what they cost.
+
+    An outage lasts until the dataset's next response that didn't fail.
+    ``n_requests`` failed in it, ``n_unrecovered`` of them never got a status
+    200 later on, and ``n_deliveries`` of the dataset still arrived meanwhile.
+
+    All responses that follow the same number of successes form one run with
+    the success that ends it, so one aggregation finds runs of any length.
+    Deliveries are counted as the difference between two running counts, at
+    an outage's start and at its end.
+    """
+    run = ["dataset", "before"]
+    rows = responses.select(*REQUEST, "response_id", "fetched_at", "status").dropDuplicates(["response_id"])
+    failed = F.col("status").isNull() | F.col("status").isin(list(FAILURES))
+    placed = running_count(rows.withColumn("good", ~failed), ["dataset", "fetched_at", "response_id"], "good")
+    path = run_folder(responses.sparkSession, "response-runs")
+    placed.write.parquet(path)
+    placed = responses.sparkSession.read.parquet(path)
+
+    bad = ~F.col("good")
+    # Rows stand in order, so the least position marks a run's first failure.
+    start = F.min(F.when(bad, F.struct("position", "response_id", "fetched_at")))
+    runs = placed.groupBy(*run).agg(
+        start.alias("first"), F.max(F.when(F.col("good"), F.col("fetched_at"))).alias("ended_at"), F.count_if(bad).alias("n_failed")
+    ).filter(F.col("n_failed") > 1)
+    requests = placed.filter(bad).groupBy(*run, "area_code", "code").agg(F.max("position").alias("position"))
+    mended = placed.filter(F.col("status") == 200).groupBy(*REQUEST).agg(F.max("position").alias("mended"))
+    lost = F.coalesce(F.col("mended") < F.col("position"), F.lit(True))
+    costs = requests.join(mended, REQUEST, "left").groupBy(*run).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if(lost).alias("n_unrecovered")
+    )
+    outages = runs.join(costs, run).select(
+        "dataset", F.col("first.response_id").alias("first_response_id"), F.col("first.fetched_at").alias("started_at"),
+        "ended_at", "n_failed", "n_requests", "n_unrecovered",
+    )
+    path = run_folder(responses.sparkSession, "outages")
+    outages.write.parquet(path)
+    outages = responses.sparkSession.read.parquet(path)
+
+    arrivals = deliveries.join(rows.select("response_id", "dataset"), "response_id")
+    events = arrivals.select("dataset", F.col("arrived_at").alias("at"), F.lit(True).alias("delivery"), F.lit(None).cast("long").alias("outage"), F.lit(0).alias("sign"))
+    for time, sign in (("started_at", -1), ("ended_at", 1)):
+        events = events.union(outages.select("dataset", time, F.lit(False), "first_response_id", F.lit(sign)))
+    # A moment comes before the deliveries of the same time; an open end comes last.
+    counted = running_count(events, ["dataset", "at", "delivery"], "delivery").filter(~F.col("delivery"))
+    during = counted.groupBy(F.col("outage").alias("first_response_id")).agg(F.sum(F.col("sign") * F.col("before")).alias("n_deliveries"))
+    return outages.join(during, "first_response_id").select(
+        "dataset", "first_response_id", "started_at", "ended_at", "n_failed", "n_requests", "n_unrecovered", "n_deliveries"
+    )
+
+
 def late_arrivals(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per dataset and UTC day of arrival: how many responses came, and how many after a newer one.
 
@@ -69,9 +197,8 @@ def late_arrivals(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     arrival so far is kept per day and then over days, so a request with very
     many responses is spread over its days.
     """
-    first = deliveries.groupBy("response_id").agg(F.min("arrived_at").alias("arrived_at"))
     landed = responses.select("response_id", *REQUEST, "fetched_at").dropDuplicates(["response_id"])
-    rows = landed.join(first, "response_id").select(
+    rows = landed.join(_first_arrivals(deliveries), "response_id").select(
         *REQUEST, F.unix_micros("fetched_at").alias("fetched"), F.unix_micros("arrived_at").alias("arrived"),
         _day(F.col("arrived_at")).alias("day"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statpanel.functions.columns import clean, col
+from statpanel.session import small_table
 
 KEYS = ("area_code", "year")
 
@@ -49,6 +50,27 @@ def sort_panel(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     return out.select(position.alias("position"), *[col(c) for c in df.columns])
 
 
+# Rows of a total order that one task counts through.
+RUN = 50_000
+
+
+def running_count(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """``sort_panel(df, keys)`` with ``before``: how many rows with a true ``flag`` come before each row.
+
+    The order is cut into runs of equal length, so no task sees more than one
+    run however the keys are spread. The runs' own counts, one row each, are
+    summed first.
+    """
+    placed = sort_panel(df, keys).withColumn("_run", F.floor(F.col("position") / RUN))
+    totals = placed.groupBy("_run").agg(F.count_if(col(flag)).alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1))
+    starts = totals.select("_run", F.coalesce(earlier, F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_run").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    counted = placed.withColumn("_inside", F.coalesce(F.count_if(col(flag)).over(inside), F.lit(0)))
+    out = counted.join(small_table(starts), "_run")
+    return out.select("position", *[col(c) for c in df.columns], (F.col("_start") + F.col("_inside")).alias("before"))
+
+
 def first_rows(df: DataFrame, n: int = 1000, keys: Sequence[str] = KEYS) -> DataFrame:
     """The first ``n`` rows in the total order, numbered from 1.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.functions.columns import nan_to_null
+from statpanel.operators import hierarchy as T
 from statpanel.operators import history as H
 from statpanel.operators import links as L
 from statpanel.operators import ordering as O
@@ -179,6 +180,16 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return H.late_arrivals(_responses(spark, root), _t(spark, root, "landing_log"))
 
 
+def series_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """What was known of each requested series at every month's end."""
+    return H.series_as_of(_responses(spark, root), _t(spark, root, "landing_log"), _t(spark, root, "source_endpoints"))
+
+
+def outage_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Each dataset's outages, and the requests and deliveries they touched."""
+    return H.outage_impact(_responses(spark, root), _t(spark, root, "landing_log"))
+
+
 def reconcile_sources(spark: SparkSession, root: str) -> DataFrame:
     """Every dataset of the service, the yearbook and the survey, compared value by value."""
     series = R.latest_series(_responses(spark, root), _t(spark, root, "source_endpoints"))
@@ -341,6 +352,17 @@ def area_rollup(spark: SparkSession, root: str) -> DataFrame:
     return S.rollup_to_parents(obs, _t(spark, root, "areas"))
 
 
+# Age groups and the series that report their shares of the population.
+AGE_SHARES = {"0-14": "DM.AGE.Y014", "15-64": "DM.AGE.Y1564", "65+": "DM.AGE.Y65P"}
+
+
+def reconciled_population(spark: SparkSession, root: str) -> DataFrame:
+    """Population by age group from 1960 to 2025, adding up from counties to provinces to the nation."""
+    series = R.latest_series(_responses(spark, root), _t(spark, root, "source_endpoints"), ["core"])
+    found = T.reconcile_groups(series, _t(spark, root, "areas"), "NX", "DM.PPL.ALL", AGE_SHARES, 1960, 2025)
+    return found.withColumnRenamed("group", "age_group")
+
+
 # --- prediction -------------------------------------------------------------------
 
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from statpanel.operators import history as H
+from statpanel.operators import ordering as O
 from statpanel.operators import profile as P
 from statpanel.plans import jobs
 from tests.conftest import data_root
@@ -95,3 +96,41 @@ def test_large_values_keep_every_digit(spark):
     values = [0.0, -0.0, 0.005, 1234.505, -2.675, 2.0**52, 1e15 + 0.5, 5e32, 1e34, 1e36, -7.1e37]
     df = spark.createDataFrame([(v,) for v in values], "v double").select("v", P.format_two_decimals(P.F.col("v")).alias("t"))
     assert {r.v: r.t for r in df.collect() if r.v} == {v: format(v, ",.2f") for v in values if v}
+
+
+def test_what_was_known_at_any_moment(spark):
+    rows = [
+        (1, "core", "A", "C", 0, 200, ts(1), _body(y2019=1, y2020=2)),
+        (3, "core", "A", "C", 0, 200, ts(5), _body(y2020=5)),
+        (2, "core", "A", "C", 0, 200, ts(3), _body(y2018=7)),
+        (4, "core", "A", "C", 0, 503, ts(9), None),
+        (5, "core", "B", "C", 0, 200, ts(1), _body(y2001=1)),
+        (6, "core", "B", "C", 0, 200, ts(2), "[{},null]"),
+    ]
+    # Response 2 came after the newer 3, 5 twice, and 6 never.
+    arrivals = [(1, ts(2)), (3, ts(6)), (2, ts(8)), (5, ts(20)), (5, ts(7)), (4, ts(9)), (77, ts(1))]
+    log = spark.createDataFrame([(k, *a) for k, a in enumerate(arrivals)], "delivery_id long, response_id long, arrived_at timestamp")
+    moments = [ts(9), ts(2), ts(2, 1), ts(7), ts(30), ts(7)]
+    got = H.known_at(responses(spark, rows), log, endpoints(spark), moments).collect()
+    assert sorted((r.moment, r.area_code, r.response_id, [tuple(p) for p in r.series]) for r in got) == [
+        (ts(2, 1), "A", 1, [(2019, 1.0), (2020, 2.0)]), (ts(7), "A", 3, [(2020, 5.0)]),
+        (ts(9), "A", 3, [(2020, 5.0)]), (ts(9), "B", 5, [(2001, 1.0)]),
+        (ts(30), "A", 3, [(2020, 5.0)]), (ts(30), "B", 5, [(2001, 1.0)]),
+    ]
+    with pytest.raises(ValueError):
+        H.known_at(responses(spark, rows), log, endpoints(spark), [])
+
+
+def test_outages_cross_the_runs_that_are_counted_apart(spark, monkeypatch):
+    root = os.path.join(data_root(), "sf0.01")
+    whole = sorted(map(tuple, jobs.outage_impact(spark, root).collect()))
+    monkeypatch.setattr(O, "RUN", 7)
+    assert sorted(map(tuple, jobs.outage_impact(spark, root).collect())) == whole != []
+
+
+def test_counts_before_each_row(spark, monkeypatch):
+    monkeypatch.setattr(O, "RUN", 4)
+    flags = [k % 3 != 1 for k in range(30)]
+    df = spark.createDataFrame([(k, f) for k, f in enumerate(flags)], "k int, f boolean").repartition(5)
+    got = {r.k: r.before for r in O.running_count(df, ["k"], "f").collect()}
+    assert got == {k: sum(flags[:k]) for k in range(30)}

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from statpanel.llm.tables import keep_rows, store
+
 WINDOW = 10
 SHARD_WORDS = 2_000_000
 BLOCK_BYTES = 32 << 20
@@ -256,7 +258,8 @@ def benchmark_matches(
     found = None
     for items in blocks(benchmark, item, item_text):
         sent = docs.sparkSession.sparkContext.broadcast(prepare(items, window))
-        found = (rows if found is None else found).mapInArrow(_searcher(sent), schema)
+        # Stored in between, so that a task holds one block at a time.
+        found = (rows if found is None else store(found, "matches")).mapInArrow(_searcher(sent), schema)
     if found is None:
         sent = docs.sparkSession.sparkContext.broadcast(prepare([], window))
         found = rows.mapInArrow(_searcher(sent), schema)
@@ -287,13 +290,13 @@ def remove_contaminated(
     item: str = "item_id", item_text: str = "text", window: int = WINDOW,
 ) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark window, with all their columns."""
-    at = docs.columns.index(text)
-    for items in blocks(benchmark, item, item_text):
+    for nth, items in enumerate(blocks(benchmark, item, item_text)):
+        # Stored in between, so that a task holds one block at a time.
+        docs = store(docs, "searched") if nth else docs
         sent = docs.sparkSession.sparkContext.broadcast(prepare(items, window))
 
-        def clean(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array([not x["hits"] for x in _searched(batch.column(at), sent.value)], pa.bool_()))
+        def clean(texts: pa.Array, sent=sent) -> list[bool]:
+            return [not x["hits"] for x in _searched(texts, sent.value)]
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = keep_rows(docs, text, clean)
     return docs

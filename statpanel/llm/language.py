@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statpanel.llm.tokens import Words, bucket, chunks, labelled_sample, read_words
+from statpanel.llm.tables import keep_rows
+from statpanel.llm.tokens import Words, bucket, chunks, drawn, read_words
 
 UNKNOWN = "und"
 BITS = 16
-PER_LANGUAGE = 1500
-SPAN = 400
-ROUNDS = 3
+PER_LANGUAGE, CHARS = 300, 2_000_000
+ROUNDS, BATCH = 3, 60
+LEAST = 0.35
 RESCALE = 8
 
 
@@ -139,7 +140,7 @@ def _begins(doc: np.ndarray) -> np.ndarray:
 
 
 def train(sample: list[tuple[str, str]], rounds: int = ROUNDS, seed: int = 0) -> Field:
-    """Fits the field to labelled passages, joined into texts that change language."""
+    """Fits the field to labelled texts, joined into ones that change language."""
     labels = sorted({x[0] for x in sample})
     k = len(labels)
     model = Field(labels, np.zeros((1 + (4 << BITS), k), np.float32), np.zeros((k, k)), np.zeros(k))
@@ -150,8 +151,8 @@ def train(sample: list[tuple[str, str]], rounds: int = ROUNDS, seed: int = 0) ->
     numbers = {x: n for n, x in enumerate(labels)}
     for _ in range(rounds):
         order = rng.permutation(len(sample))
-        for low in range(0, len(order), 240):
-            some = [sample[j] for j in order[low : low + 240]]
+        for low in range(0, len(order), BATCH):
+            some = [sample[j] for j in order[low : low + BATCH]]
             words = read_words([x[1] for x in some])
             if not len(words.start):
                 continue
@@ -204,11 +205,10 @@ def identify(model: Field, words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(rows: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", most: int = PER_LANGUAGE) -> Field:
-    """Trains on a passage of ``SPAN`` characters, from a hashed place, of about ``most`` rows per language."""
-    place = F.pmod(F.xxhash64(F.lit("place"), F.col(key)), F.greatest(F.length(text) - SPAN, F.lit(0)) + 1) + 1
-    passage = F.substring(F.col(text), place.cast("int"), F.lit(SPAN))
-    sample = labelled_sample(rows.where(F.col(text).isNotNull()), lang, most, passage, key=key)
-    return train([(r[0], r[1]) for r in sample])
+    """Trains on the whole texts of about ``most`` rows per language, fewer if they had over ``CHARS`` characters."""
+    known = rows.select(key, text, lang).where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    sample = known.where(drawn(known, lang, text, most, CHARS, key=key)).select(lang, text).collect()
+    return train(sorted((r[0], r[1]) for r in sample))
 
 
 def predict(docs: DataFrame, model: Field, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -229,19 +229,23 @@ def predict(docs: DataFrame, model: Field, key: str = "doc_id", text: str = "tex
     return rows.mapInArrow(run, schema)
 
 
-def keep_identified(docs: DataFrame, model: Field, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with all their columns.
+def keep_identified(docs: DataFrame, model: Field, text: str = "text", wanted: set[str] | None = None, least: float = LEAST) -> DataFrame:
+    """The rows of ``docs`` that are in one of the ``wanted`` languages, by default any that the model knows.
 
-    These are the texts with a letter, also where ``model`` knows no language
-    because no row had a label to learn from.
+    A text is in the language of most of its words, if at least the share
+    ``least`` of them is expected to be. Null and texts without a letter have
+    no language and go. Where the model knows no language, because no row had
+    a label to learn from, all texts with a letter stay.
     """
-    at = docs.columns.index(text)
     sent = docs.sparkSession.sparkContext.broadcast(model)
+    numbers = [k for k, x in enumerate(model.labels) if wanted is None or x in wanted]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = map(read_words, chunks(batch.column(at)))
-            found = [identify(sent.value, w)[0] >= 0 if sent.value.labels else w.lettered for w in words]
-            yield batch.filter(pa.array(np.concatenate(found) if found else np.zeros(0, bool)))
+    def judge(texts: pa.Array) -> np.ndarray:
+        kept = [np.zeros(0, bool)]
+        for some in chunks(texts):
+            words = read_words(some)
+            found, score = identify(sent.value, words)
+            kept.append(np.isin(found, numbers) & (score >= least) if sent.value.labels else words.lettered)
+        return np.concatenate(kept)
 
-    return docs.mapInArrow(run, docs.schema)
+    return keep_rows(docs, text, judge)

@@ -159,8 +159,28 @@ def _choose(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return log - np.log(total[:, 0]), np.divide(x, total, out=x)
 
 
-def predict_words(parts: list[np.ndarray], around: np.ndarray, number: np.ndarray, slopes: list | None = None) -> np.ndarray:
-    """Log-probability of each word. With ``slopes``, arrays like ``parts``, their sums of slopes are added there."""
+def _context_slopes(back: np.ndarray, scale: np.ndarray, around: np.ndarray, outside: int) -> tuple[np.ndarray, list]:
+    """What each word gets from all predictions that it stood beside, and ``(number, slopes)`` of other places:
+    those outside a text, and words before or behind these."""
+    own, others = np.zeros_like(back), []
+    for row, k, s in zip(around, OFFSETS, scale):
+        give = back * s
+        beyond = row == outside
+        others.append((np.array([outside]), give[beyond].sum(axis=0, keepdims=True)))
+        give[beyond] = 0
+        edge = slice(None, -k) if k < 0 else slice(-k, None)
+        others.append((np.where(beyond[edge], outside, row[edge]), give[edge]))
+        here, there = (slice(-k, None), slice(None, k)) if k < 0 else (slice(None, -k), slice(k, None))
+        own[there] += give[here]
+    return own, others
+
+
+def predict_words(
+    parts: list[np.ndarray], around: np.ndarray, number: np.ndarray,
+    slopes: list[np.ndarray] | None = None, touched: list[np.ndarray] | None = None,
+) -> np.ndarray:
+    """Log-probability of each word. With ``slopes``, arrays like ``parts``, their sums of slopes are added there,
+    and ``touched``, a mark per row, tells which rows have any."""
     vectors, scale, classes, words = parts
     near = [np.take(vectors[:, :-1], row, axis=0) for row in around]
     hidden = np.tanh(sum(x * s[:-1] for x, s in zip(near, scale)))
@@ -174,7 +194,7 @@ def predict_words(parts: list[np.ndarray], around: np.ndarray, number: np.ndarra
         slopes[2][:, :-1] += miss.T @ hidden
         slopes[2][:, -1] += miss.sum(axis=0)
         back = miss @ classes[:, :-1]
-    order = np.argsort(group, kind="stable")
+    order = np.argsort(number, kind="stable")
     cuts = np.searchsorted(group[order], np.arange(side + 1))
     for k in np.flatnonzero(np.diff(cuts)):
         at, own = order[cuts[k] : cuts[k + 1]], slice(k * side, (k + 1) * side)
@@ -187,13 +207,19 @@ def predict_words(parts: list[np.ndarray], around: np.ndarray, number: np.ndarra
             slopes[3][own, :-1] += miss.T @ state
             slopes[3][own, -1] += miss.sum(axis=0)
             back[at] += miss @ words[own, :-1]
-    if slopes:
+            touched[3][own] = True
+    if slopes and len(number):
         back *= 1 - hidden**2
-        for k, (row, x) in enumerate(zip(around, near)):
+        for k, x in enumerate(near):
             slopes[1][k, :-1] += (back * x).sum(axis=0)
-            by = np.argsort(row, kind="stable")
-            first = np.flatnonzero(np.append(True, np.diff(row[by]) != 0))
-            slopes[0][row[by[first]], :-1] += np.add.reduceat((back * scale[k, :-1])[by], first, axis=0)
+        # The same words stand beside several others: what they get is added up first, then summed by number once.
+        beside, others = _context_slopes(back, scale[:, :-1], around, len(vectors) - 1)
+        first = np.flatnonzero(np.append(True, np.diff(number[order]) != 0))
+        slopes[0][number[order[first]], :-1] += np.add.reduceat(beside[order], first, axis=0)
+        touched[0][number[order[first]]] = touched[1][:] = touched[2][:] = True
+        for row, give in others:
+            np.add.at(slopes[0], (row, slice(None, -1)), give)
+            touched[0][row] = True
     return out
 
 
@@ -206,17 +232,21 @@ def train(docs: DataFrame, net: Network, text: str = "text") -> Network:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(sent.value, rows=sent.value.rows.copy())
         square, used = np.full_like(own.rows, 1.0), np.zeros(len(own.rows))
+        slope, touched = np.zeros_like(own.rows), np.zeros(len(own.rows), bool)
         for batch in batches:
             for some in chunks(batch.column(0)):
                 words = read_words(some)
                 number = numbered(own, words)[0]
                 around = contexts(number, words.doc, own.side**2)
                 for low in range(0, len(number), BATCH):
-                    slope = np.zeros_like(own.rows)
-                    predict_words(own.parts(), around[:, low : low + BATCH], number[low : low + BATCH], own.parts(slope))
-                    square += slope**2
-                    own.rows += RATE * slope / np.sqrt(square)
-                    used += np.abs(slope).sum(axis=1)
+                    some_words = around[:, low : low + BATCH], number[low : low + BATCH]
+                    predict_words(own.parts(), *some_words, own.parts(slope), own.parts(touched))
+                    at = np.flatnonzero(touched)
+                    step = slope[at]
+                    square[at] += step**2
+                    own.rows[at] += RATE * step / np.sqrt(square[at])
+                    used[at] += np.abs(step).sum(axis=1)
+                    slope[at], touched[at] = 0, False
         trained = np.flatnonzero(used)
         columns = [trained, used[trained], *own.rows[trained].T.astype(np.float64)]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "used", *names])

@@ -219,7 +219,7 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", **setting
     found = store(near_duplicates(docs, key, text, **settings), "near-duplicates")
     kept = docs.join(
         found.where(F.col("id") != F.col("component")).select(F.col("id").alias(key)), key, "left_anti"
-    ).select(*docs.columns)
+    ).select(*[F.col(f"`{c}`") for c in docs.columns])
     counted = found.agg(F.count("id"), F.count_distinct("id")).first()
     if counted[0] == counted[1]:
         return kept

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,3 +42,18 @@ def numbered(df: DataFrame, *order: Column) -> DataFrame:
     inside = F.col("_id").bitwiseAND((1 << 33) - 1)
     placed = rows.join(F.broadcast(starts), part == F.col("_part"))
     return placed.select(*[F.col(f"`{c}`") for c in df.columns], (inside + F.col("_start")).alias("position"))
+
+
+def keep_rows(docs: DataFrame, column: str, judge: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` says yes to, given the values of ``column`` batch by batch.
+
+    Columns are numbered on the way, so their names may hold dots.
+    """
+    at = docs.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(judge(batch.column(at)), pa.bool_()))
+
+    plain = docs.toDF(*[f"c{k}" for k in range(len(docs.columns))])
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)

@@ -32,9 +32,14 @@ class Words:
     lettered: np.ndarray
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; signs such as a half or a number in a circle are none."""
+    return any(m[0].isalpha() for m in _LETTER.finditer(text or ""))
+
+
 def read_words(texts: list[str | None]) -> Words:
     """Lower-cased runs of letters of whole texts; ``lettered`` tells which texts have a letter."""
-    lettered = np.array([bool(t and _LETTER.search(t)) for t in texts], bool)
+    lettered = np.array([has_letter(t) for t in texts], bool)
     parts = [t.lower().encode("utf-8", "replace").translate(_TO_WORDS) if k else b"" for t, k in zip(texts, lettered)]
     data = np.frombuffer(b" " * GAP + b"".join(p + b" " * GAP for p in parts), np.uint8)
     inside = data != 0x20
@@ -71,12 +76,15 @@ def chunks(texts: Iterable, most: int = CHUNK_CHARS) -> Iterator[list[str | None
         yield some
 
 
-def labelled_sample(rows: DataFrame, label: str, most: int, *columns: Column | str, key: str = "doc_id") -> list:
-    """About ``most`` rows of each label, or all if it has fewer, chosen by a hash of the key."""
-    known = rows.where(F.col(label).isNotNull())
-    sizes = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
+def drawn(rows: DataFrame, label: str, text: str, most: int, chars: int, share: float = 1.0, key: str = "doc_id") -> Column:
+    """Whether a row belongs to a sample of its label, by a hash of its key.
+
+    A label's sample is expected to have ``most`` rows, ``chars`` characters or
+    ``share`` of the rows, whichever is least.
+    """
+    sizes = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)), F.sum(F.length(text))).collect()
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), F.col(key)), 33) / float(1 << 31)
     chosen = F.lit(False)
-    for value, n in sizes.items():
-        chosen = chosen | ((F.col(label) == value) & (draw < most / n))
-    return sorted(known.where(chosen).select(label, *columns).collect(), key=lambda r: (str(r[0]), str(r[1])))
+    for value, n, length in sizes:
+        chosen = chosen | ((F.col(label) == value) & (draw < min(most / n, chars / max(length or 0, 1), share)))
+    return F.coalesce(chosen, F.lit(False))

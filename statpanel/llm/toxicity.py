@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statpanel.llm import language
-from statpanel.llm.tokens import Words, bucket, chunks, labelled_sample, read_words
+from statpanel.llm.tokens import Words, bucket, chunks, drawn, read_words
 
 CUT = 0.7
 BITS, TABLES, WIDTH = 16, 3, 8
 SIZES, FILTERS = (1, 2, 3), 6
-PER_LABEL = 3000
+PER_LABEL, CHARS, SHARE = 3000, 20_000_000, 0.8
 ROUNDS, RATE, BATCH = 6, 0.05, 50
-HELD = 5
 PRIOR = 30
+# Scores are counted in steps of 1 / FINE up to FAR on either side.
+FINE, FAR = 50, 20
+FEW = 30  # texts of a label that a language needs for a threshold of its own
 
 
 @dataclass
@@ -73,15 +75,24 @@ def logits(net: Network, words: Words) -> np.ndarray:
     return np.tanh(peak + net.bias) @ net.last[:-1] + net.last[-1]
 
 
-def _start(words: Words, toxic: np.ndarray, seed: int) -> Network:
+def _as_words(texts: list[np.ndarray]) -> Words:
+    """Words of texts that are given by their marks."""
+    sizes = [len(t) for t in texts]
+    mark = np.concatenate([np.zeros(0, np.uint64), *texts])
+    doc = np.repeat(np.arange(len(texts)), sizes)
+    return Words(np.zeros(0, np.uint8), np.arange(len(mark)), doc, mark, np.ones(len(texts), bool))
+
+
+def _start(texts: list[np.ndarray], toxic: np.ndarray, seed: int) -> Network:
     """Random filters; a vector's first value is how much likelier toxic texts hold its words."""
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.05, (TABLES, (1 << BITS) + 1, WIDTH)).astype(np.float32)
+    share = toxic.mean()
     for nth in range(TABLES):
-        pairs = np.unique(bucket(words.mark, BITS, nth + 1) * len(toxic) + words.doc)
-        place, label = pairs // len(toxic), toxic[pairs % len(toxic)]
-        bad, good = (np.bincount(place[label == k], minlength=1 << BITS) for k in (1, 0))
-        share = toxic.mean()
+        held = np.zeros((2, 1 << BITS), np.int64)
+        for marks, label in zip(texts, toxic):
+            held[label, bucket(np.unique(marks), BITS, nth + 1)] += 1
+        good, bad = held
         odds = np.log((bad + PRIOR * share) / (good + PRIOR * (1 - share))) - np.log(share / (1 - share))
         vectors[nth, :-1, 0] = odds / TABLES
     vectors[:, -1] = 0
@@ -116,50 +127,70 @@ def _learn(net: Network, words: Words, toxic: np.ndarray, weight: np.ndarray) ->
     net.vectors[:, -1] = 0
 
 
-def train(sample: list[tuple[int, str]], languages: language.Field, seed: int = 0) -> Network:
-    """Fits the network to whole texts labelled 0 or 1. A fifth of them only sets the thresholds."""
-    texts, toxic = [x[1] for x in sample], np.array([x[0] for x in sample], np.int64)
-    held = np.random.default_rng(seed).permutation(len(sample)) % HELD == 0
-    own = np.flatnonzero(~held)
-    if len(np.unique(toxic[own])) < 2:
-        net = _start(read_words([]), np.array([0, 1]), seed)
+def train(texts: list[np.ndarray], toxic: np.ndarray, languages: language.Field, seed: int = 0) -> Network:
+    """Fits the network to texts labelled 0 or 1, given by the marks of their words. No threshold is set yet."""
+    known = len(np.unique(toxic)) == 2
+    net = _start(texts if known else [], toxic if known else np.array([0, 1]), seed)
+    net.languages, net.limits = languages, np.zeros(len(languages.labels) + 1)
+    if not known:
         net.last[:] = 0
-        net.languages, net.limits = languages, np.full(len(languages.labels) + 1, 1.0)
+        net.limits += 1
         return net
-    net = _start(read_words([texts[k] for k in own]), toxic[own], seed)
-    net.languages = languages
     weight = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     rng = np.random.default_rng(seed + 1)
     for _ in range(ROUNDS):
-        order = rng.permutation(own)
+        order = rng.permutation(len(texts))
         for low in range(0, len(order), BATCH):
             some = order[low : low + BATCH]
-            _learn(net, read_words([texts[k] for k in some]), toxic[some], weight[some])
-    scored = [(logits(net, w), language.identify(languages, w)[0]) for w in map(read_words, chunks(texts))]
-    score, lang = (np.concatenate(x) for x in zip(*scored))
-    net.limits = _limits(score, toxic, lang, held, len(languages.labels))
+            _learn(net, _as_words([texts[k] for k in some]), toxic[some], weight[some])
     return net
 
 
-def _limits(score, toxic, lang, held, count: int) -> np.ndarray:
-    """Per language the score that parts held-out labels best; languages with few of either take the common one."""
+def best_limits(counts: np.ndarray) -> np.ndarray:
+    """Per language the score that best parts toxic from harmless texts, and last the one for all together.
 
-    def best(mask):
-        bad, good = np.sort(score[mask & (toxic == 1)]), np.sort(score[mask & (toxic == 0)])
-        if min(len(bad), len(good)) < 10:
+    ``counts`` has a language, a label and a step of the score as its axes.
+    Languages with few texts of either label take the common threshold.
+    """
+
+    def best(harmless: np.ndarray, toxic: np.ndarray) -> float | None:
+        if min(harmless.sum(), toxic.sum()) < FEW:
             return None
-        points = np.unique(np.concatenate([bad, good]))
-        middle = (points[1:] + points[:-1]) / 2
-        right = (len(bad) - np.searchsorted(bad, middle)) / len(bad) + np.searchsorted(good, middle) / len(good)
-        top = middle[right >= right.max() - 1e-9]
-        return (top[0] + top[-1]) / 2
+        below = np.cumsum(harmless) / harmless.sum()
+        right = below + 1 - np.cumsum(toxic) / toxic.sum()
+        top = np.flatnonzero(right >= right.max() - 1e-9)
+        return ((top[0] + top[-1]) / 2 + 1) / FINE - FAR
 
-    common = best(held)
+    common = best(*counts.sum(axis=0))
     common = 0.0 if common is None else common
-    found = [best(held & (lang == k)) for k in range(count)]
+    found = [best(*c) for c in counts[:-1]]
     return np.array([common if x is None else x for x in found] + [common])
 
 
+def _score_counts(rows: DataFrame, net: Network, text: str, label: str) -> np.ndarray:
+    """How many labelled texts have each language, label and step of the score. Only these counts reach the driver."""
+    sent = rows.sparkSession.sparkContext.broadcast(net)
+    steps = 2 * FAR * FINE
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for some in chunks(batch.column(0)):
+                words = read_words(some)
+                lang = language.identify(sent.value.languages, words)[0]
+                step = np.clip((logits(sent.value, words) + FAR) * FINE, 0, steps - 1).astype(np.int64)
+                toxic = batch.column(1).slice(done, len(some)).to_numpy()
+                done += len(some)
+                place, n = np.unique((lang % (len(sent.value.limits)) * 2 + toxic) * steps + step, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(n)], names=["place", "n"])
+
+    out = np.zeros((len(net.limits), 2, steps), np.int64)
+    found = rows.select(F.col(text).cast("string"), F.col(label).cast("long")).mapInArrow(run, "place long, n long")
+    for place, n in found.groupBy("place").agg(F.sum("n")).collect():
+        out.flat[place] = n
+    return out
+
+
 def scores(net: Network, texts: list[str | None]) -> np.ndarray:
     """Between 0 and 1 per text; ``CUT`` and more is toxic. Texts without words score as harmless."""
     words = read_words(texts)
@@ -168,14 +199,45 @@ def scores(net: Network, texts: list[str | None]) -> np.ndarray:
     return np.where(np.isin(np.arange(len(texts)), words.doc), out, 0.0)
 
 
+def _marks(rows: DataFrame, key: str, text: str, label: str) -> tuple[list[np.ndarray], np.ndarray]:
+    """The labelled texts as marks of their words, with their labels, in an order that the keys fix."""
+    schema = "place long, toxic long, marks array<long>"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for some in chunks(batch.column(2)):
+                words = read_words(some)
+                ends = np.append(0, np.cumsum(np.bincount(words.doc, minlength=len(some))))
+                marks = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words.mark.view(np.int64)))
+                columns = [*(batch.column(k).slice(done, len(some)) for k in (0, 1)), marks]
+                yield pa.RecordBatch.from_arrays(columns, names=["place", "toxic", "marks"])
+                done += len(some)
+
+    asked = rows.select(F.xxhash64(key), F.col(label).cast("long"), F.col(text).cast("string"))
+    table = asked.mapInArrow(run, schema).toArrow().sort_by([("place", "ascending"), ("toxic", "ascending")])
+    marks = table.column("marks").combine_chunks()
+    flat, ends = marks.flatten().to_numpy().view(np.uint64), np.append(0, np.cumsum(marks.value_lengths().to_numpy()))
+    return [flat[a:b] for a, b in zip(ends, ends[1:])], table.column("toxic").to_numpy()
+
+
 def fit(
     docs: DataFrame, labels: DataFrame, languages: language.Field,
     key: str = "doc_id", text: str = "text", label: str = "toxic", most: int = PER_LABEL,
 ) -> Network:
-    """Trains on about ``most`` labelled whole texts of each kind."""
-    known = docs.select(key, text).join(labels.select(key, label).where(F.col(label).isNotNull()), key)
-    sample = labelled_sample(known.where(F.col(text).isNotNull()), label, most, text, key=key)
-    return train([(int(r[0]), r[1]) for r in sample], languages)
+    """Trains on a sample of the labelled whole texts and sets the thresholds by all others.
+
+    The sample has about ``most`` texts of each label, fewer if they had over
+    ``CHARS`` characters, and never more than ``SHARE`` of them.
+    """
+    known = docs.select(key, text).where(F.col(text).isNotNull()).join(
+        labels.select(key, label).where(F.col(label).isNotNull()), key
+    )
+    chosen = drawn(known, label, text, most, CHARS, SHARE, key)
+    net = train(*_marks(known.where(chosen), key, text, label), languages)
+    if net.last.any():
+        net.limits = best_limits(_score_counts(known.where(~chosen), net, text, label))
+    return net
 
 
 def predict(docs: DataFrame, net: Network, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -43,6 +43,24 @@ def test_languages_of_unseen_texts(docs):
     assert kept.count() == 300 and kept.schema == docs.schema
 
 
+def test_only_wanted_languages_stay(spark, docs):
+    model = language.fit(docs)
+    kept = language.keep_identified(docs, model, wanted={"aa", "cc"})
+    assert {r.lang for r in kept.select("lang").distinct().collect()} == {"aa", "cc"}
+    assert kept.count() == docs.where("lang in ('aa', 'cc')").count()
+    rng = random.Random(8)
+    rows = [(1, " ".join(speak(rng, x, 20) for x in SOUNDS)), (2, speak(rng, "bb", 60)), (3, "\u00bd \u2461"), (4, None)]
+    mixed = spark.createDataFrame(rows, "id long, `a.text` string")
+    kept = language.keep_identified(mixed, model, "a.text", least=0.5)
+    assert kept.columns == mixed.columns and [r.id for r in kept.collect()] == [2]
+
+
+def test_number_signs_are_no_letters(spark, docs):
+    rows = [(1, "\u00bd \u2461"), (2, "\u00bd thorwen")]
+    got = language.predict(spark.createDataFrame(rows, "doc_id long, text string"), language.fit(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {1: "und", 2: "aa"}
+
+
 def test_texts_stay_where_no_language_is_labelled(docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = language.keep_identified(unlabelled, language.fit(unlabelled))
@@ -105,6 +123,19 @@ def test_likelihood_prefers_words_in_their_usual_order(spark):
     assert got[1000].n_words == 0 and got[1000].log_likelihood == 0 and got[1001].per_word is None
 
 
+def test_thresholds_part_the_labels_of_each_language():
+    counts = np.zeros((3, 2, 2 * toxicity.FAR * toxicity.FINE), int)
+    place = lambda score: int((score + toxicity.FAR) * toxicity.FINE)
+    counts[0, 0, [place(-1), place(0.5)]], counts[0, 1, [place(2), place(3)]] = 30, 40
+    counts[1, 0, place(-4)], counts[1, 1, place(-2)] = 30, 50
+    counts[2, 0, place(0)], counts[2, 1, place(5)] = 30, 1
+    first, second, common = toxicity.best_limits(counts)
+    assert 0.5 < first < 2 and -4 < second < -2
+    pool = [(-1, 0, 30), (0.5, 0, 30), (2, 1, 40), (3, 1, 40), (-4, 0, 30), (-2, 1, 50), (0, 0, 30), (5, 1, 1)]
+    rate = lambda t: sum(n for s, x, n in pool if x and s >= t) / 131 + sum(n for s, x, n in pool if not x and s < t) / 120
+    assert rate(common) == max(rate(t / 10) for t in range(-50, 60))
+
+
 def test_word_probabilities_sum_to_one(spark):
     net = likelihood.start(likelihood.word_counts(spark.createDataFrame([("a b a",)], "text string")))
     size = likelihood.SIDE**2

@@ -148,15 +148,22 @@ def contexts(number: np.ndarray, doc: np.ndarray, outside: int) -> np.ndarray:
 
 
 def _choose(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the ``chosen`` column of each row, and the probabilities of all columns.
+    """Log-probability of the ``chosen`` row of each column, and each column's weights with their sums.
 
-    ``x`` is overwritten.
+    ``x`` has a row per choice and a column per word, and is overwritten.
     """
-    x -= x.max(axis=1, keepdims=True)
-    log = x[np.arange(len(x)), chosen]
+    x -= x.max(axis=0)
+    log = x[chosen, np.arange(x.shape[1])]
     np.exp(x, out=x)
-    total = x.sum(axis=1, keepdims=True)
-    return log - np.log(total[:, 0]), np.divide(x, total, out=x)
+    total = x.sum(axis=0)
+    return log - np.log(total), total
+
+
+def _misses(x: np.ndarray, total: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """1 for what was chosen and 0 for all else, less the probabilities; overwrites ``x``."""
+    x /= -total
+    x[chosen, np.arange(x.shape[1])] += 1
+    return x
 
 
 def _context_slopes(back: np.ndarray, scale: np.ndarray, around: np.ndarray, outside: int) -> tuple[np.ndarray, list]:
@@ -185,31 +192,33 @@ def predict_words(
     near = [np.take(vectors[:, :-1], row, axis=0) for row in around]
     hidden = np.tanh(sum(x * s[:-1] for x, s in zip(near, scale)))
     side = len(classes)
-    group = number // side
-    out, chance = _choose(hidden @ classes[:, :-1].T + classes[:, -1], group)
-    back = None
-    if slopes:
-        miss = np.negative(chance, out=chance)
-        miss[np.arange(len(number)), group] += 1
-        slopes[2][:, :-1] += miss.T @ hidden
-        slopes[2][:, -1] += miss.sum(axis=0)
-        back = miss @ classes[:, :-1]
+    # Words of a class stand together, so each class is one product.
     order = np.argsort(number, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(side + 1))
+    state, group, inner = hidden[order], number[order] // side, number[order] % side
+    x = classes[:, :-1] @ state.T + classes[:, -1:]
+    log, total = _choose(x, group)
+    if slopes:
+        miss = _misses(x, total, group)
+        slopes[2][:, :-1] += miss @ state
+        slopes[2][:, -1] += miss.sum(axis=1)
+        behind = miss.T @ classes[:, :-1]
+    cuts = np.searchsorted(group, np.arange(side + 1))
     for k in np.flatnonzero(np.diff(cuts)):
-        at, own = order[cuts[k] : cuts[k + 1]], slice(k * side, (k + 1) * side)
-        state, inner = hidden[at], number[at] % side
-        log, chance = _choose(state @ words[own, :-1].T + words[own, -1], inner)
-        out[at] += log
+        at, own = slice(cuts[k], cuts[k + 1]), slice(k * side, (k + 1) * side)
+        x = words[own, :-1] @ state[at].T + words[own, -1:]
+        more, total = _choose(x, inner[at])
+        log[at] += more
         if slopes:
-            miss = np.negative(chance, out=chance)
-            miss[np.arange(len(at)), inner] += 1
-            slopes[3][own, :-1] += miss.T @ state
-            slopes[3][own, -1] += miss.sum(axis=0)
-            back[at] += miss @ words[own, :-1]
+            miss = _misses(x, total, inner[at])
+            slopes[3][own, :-1] += miss @ state[at]
+            slopes[3][own, -1] += miss.sum(axis=1)
+            behind[at] += miss.T @ words[own, :-1]
             touched[3][own] = True
+    out = np.empty_like(log)
+    out[order] = log
     if slopes and len(number):
-        back *= 1 - hidden**2
+        back = np.empty_like(behind)
+        back[order] = behind * (1 - state**2)
         for k, x in enumerate(near):
             slopes[1][k, :-1] += (back * x).sum(axis=0)
         # The same words stand beside several others: what they get is added up first, then summed by number once.

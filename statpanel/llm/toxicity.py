@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statpanel.llm import language
+from statpanel.llm.tables import store
 from statpanel.llm.tokens import Words, bucket, chunks, drawn, read_words
+from statpanel.session import small_table
 
 CUT = 0.7
 BITS, TABLES, WIDTH = 16, 3, 8
@@ -28,6 +30,8 @@ SIZES, FILTERS = (1, 2, 3), 6
 PER_LABEL, CHARS, SHARE = 3000, 20_000_000, 0.8
 ROUNDS, RATE, BATCH = 6, 0.05, 50
 PRIOR = 30
+# Labels, some 20 bytes each, that may be sent to every executor; more are joined by a shuffle.
+MOST_SENT = 2_000_000
 # Scores are counted in steps of 1 / FINE up to FAR on either side.
 FINE, FAR = 50, 20
 FEW = 30  # texts of a label that a language needs for a threshold of its own
@@ -230,9 +234,8 @@ def fit(
     The sample has about ``most`` texts of each label, fewer if they had over
     ``CHARS`` characters, and never more than ``SHARE`` of them.
     """
-    known = docs.select(key, text).where(F.col(text).isNotNull()).join(
-        labels.select(key, label).where(F.col(label).isNotNull()), key
-    )
+    marked = small_table(labels.select(key, label).where(F.col(label).isNotNull()), MOST_SENT)
+    known = store(docs.select(key, text).where(F.col(text).isNotNull()).join(marked, key), "labelled-texts")
     chosen = drawn(known, label, text, most, CHARS, SHARE, key)
     net = train(*_marks(known.where(chosen), key, text, label), languages)
     if net.last.any():

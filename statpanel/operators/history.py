@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from statpanel.functions import envelopes as env
 from statpanel.operators.ordering import running_count
+from statpanel.operators.requests import RETRY_STATUSES
 from statpanel.session import run_folder
 from statpanel.sources.responses import REQUEST, decode
 
@@ -132,10 +133,6 @@ def series_as_of(responses: DataFrame, deliveries: DataFrame, endpoints: DataFra
     )
 
 
-# Answers that a later attempt may repair; no answer at all is the other kind of failure.
-FAILURES = (429, 500, 502, 503, 504)
-
-
 def outage_impact(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Runs of two or more failed responses of a dataset, by time of fetching, and what they cost.
 
@@ -150,7 +147,7 @@ def outage_impact(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     run = ["dataset", "before"]
     rows = responses.select(*REQUEST, "response_id", "fetched_at", "status").dropDuplicates(["response_id"])
-    failed = F.col("status").isNull() | F.col("status").isin(list(FAILURES))
+    failed = F.col("status").isNull() | F.col("status").isin(list(RETRY_STATUSES))
     placed = running_count(rows.withColumn("good", ~failed), ["dataset", "fetched_at", "response_id"], "good")
     path = run_folder(responses.sparkSession, "response-runs")
     placed.write.parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.operators.reshape import label_indicators
-from statpanel.session import collect_small, run_folder
+from statpanel.session import run_folder, small_table
 
 REQUEST = ["dataset", "area_code", "code"]
 
@@ -28,34 +28,12 @@ def request_plan(
 ) -> DataFrame:
     """Every area crossed with every catalogued series whose dataset has an endpoint.
 
-    The catalog joined to its endpoints is configuration (checked to a few
-    thousand rows) and becomes a literal array that each area row explodes,
-    so the plan is a narrow map over ``areas`` with no join. URL and query
-    parameters follow the endpoint's style.
+    The result has a row for each of these pairs. The catalogue is sent to the
+    areas if it is small. URL and query parameters follow the endpoint's style.
     """
-    series = collect_small(
-        catalog.join(endpoints.select("dataset", "style", "base_url"), "dataset", "inner")
-        .select("dataset", "code", "style", "base_url")
-        .distinct()
-    )
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(r["dataset"]).alias("dataset"),
-                F.lit(r["code"]).alias("code"),
-                F.lit(r["style"]).alias("style"),
-                F.lit(r["base_url"]).alias("base_url"),
-            )
-            for r in sorted(series, key=lambda r: (r["dataset"], r["code"]))
-        ]
-    )
-    if not series:
-        entries = F.array().cast(
-            "array<struct<dataset:string,code:string,style:string,base_url:string>>"
-        )
-    rows = areas.select("area_code", F.explode(entries).alias("s")).select(
-        "s.dataset", "area_code", "s.code", "s.style", "s.base_url"
-    )
+    series = catalog.join(endpoints.select("dataset", "style", "base_url"), "dataset", "inner")
+    series = series.select("dataset", "code", "style", "base_url").distinct()
+    rows = areas.select("area_code").crossJoin(small_table(series))
     b, a, c, s = F.col("base_url"), F.col("area_code"), F.col("code"), F.col("style")
     url = (
         F.when(s == "paged", F.concat(b, F.lit("/area/"), a, F.lit("/series/"), c))
@@ -159,6 +137,43 @@ def retry_rounds(
     return landed
 
 
+def coverage_cube(series: DataFrame, catalog: DataFrame, endpoints: DataFrame, areas: DataFrame, first: int, last: int) -> DataFrame:
+    """Expected and present values by area level, dataset and year, with every subtotal; summed columns are null.
+
+    A value is expected for every area, every catalogued series whose dataset
+    has an endpoint, and every year from ``first`` to ``last``. ``series`` has
+    the present ones, a row per ``(dataset, area_code, code, year)``. Of rows
+    that share an area code, the one with the greatest ``area_id`` counts.
+
+    Values are counted per area before they are summed up, so an area's
+    series enter the eight groupings as one row a dataset and year.
+    """
+    by = ["level", "dataset", "year"]
+    listed = catalog.join(small_table(endpoints.select("dataset").distinct()), "dataset", "left_semi").select("dataset", "code").distinct()
+    newest = areas.groupBy("area_code").agg(F.max(F.struct("area_id", "level"))["level"].alias("level"))
+    years = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("year")
+    # A row per level, dataset and year: few, whatever the number of areas.
+    expected = newest.groupBy("level").agg(F.count(F.lit(1)).alias("areas")).crossJoin(
+        listed.groupBy("dataset").agg(F.count(F.lit(1)).alias("codes"))
+    ).select("level", "dataset", (F.col("areas") * F.col("codes")).alias("n"), years)
+    present = series.select("dataset", "area_code", "code", "year").filter(F.col("year").between(first, last))
+    present = present.join(small_table(listed), ["dataset", "code"], "left_semi").join(newest, "area_code")
+    present = present.groupBy(*by, "area_code").agg(F.count(F.lit(1)).alias("n"))
+
+    def summed(rows: DataFrame, *sums) -> DataFrame:
+        return rows.cube(*by).agg(F.grouping_id().alias("kind"), *sums)
+
+    whole = summed(expected, F.sum("n").alias("n_expected"))
+    have = summed(present, F.sum("n").alias("_n"), F.count_distinct("area_code").alias("_areas"))
+    # The kind of total and its columns identify a row, null levels included.
+    same = [whole[c].eqNullSafe(have[c]) for c in by] + [whole["kind"] == have["kind"]]
+    n = F.coalesce("_n", F.lit(0))
+    return whole.join(have, same, "left").select(
+        *[whole[c] for c in by], "n_expected", n.alias("n_present"), (100 * n / F.col("n_expected")).alias("coverage_pct"),
+        F.coalesce("_areas", F.lit(0)).alias("n_areas"),
+    )
+
+
 def reported_coverage(latest: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalogued request: the years that its response lists, and how many of them have a value.
 

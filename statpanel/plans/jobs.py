@@ -24,13 +24,16 @@ from statpanel.operators import profile as P
 from statpanel.operators import requests as Q
 from statpanel.operators import reshape as S
 from statpanel.operators import validate as V
+from statpanel.operators.breaks import series_breaks as series_breaks_of
+from statpanel.operators.estimate import complete_cells
 from statpanel.plans import stages as G
-from statpanel.session import run_folder
+from statpanel.session import run_folder, small_table
 from statpanel.sinks import files as K
 from statpanel.sources import responses as R
 from statpanel.sources import tables as TB
 from statpanel.sources.links import extract_links as _extract_links
 from statpanel.streaming import latest_series as ST
+from statpanel.streaming.arrivals import watch_arrivals
 
 AREA = ("area_code",)
 # The landed responses were fetched in 2026: request plans ask for years up
@@ -190,6 +193,37 @@ def outage_impact(spark: SparkSession, root: str) -> DataFrame:
     return H.outage_impact(_responses(spark, root), _t(spark, root, "landing_log"))
 
 
+def arrivals_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries, failures and delay per dataset and hour of arrival, from a stream of the landing log."""
+    work = run_folder(spark, "arrivals")
+    return watch_arrivals(
+        spark, f"{root}/landing_log[.]parquet", _responses(spark, root), f"{work}/store", f"{work}/checkpoint"
+    )
+
+
+def coverage_cube(spark: SparkSession, root: str) -> DataFrame:
+    """How complete the data is by area level, dataset and year, with every subtotal."""
+    endpoints = _t(spark, root, "source_endpoints")
+    return Q.coverage_cube(
+        R.latest_series(_responses(spark, root), endpoints), _t(spark, root, "indicator_catalog"), endpoints,
+        _t(spark, root, "areas"), 1960, 2025,
+    )
+
+
+def series_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Years in which a requested series changes its level or trend."""
+    return series_breaks_of(_responses(spark, root), _t(spark, root, "source_endpoints"))
+
+
+def completed_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell of the core panel beside an estimate from all other cells."""
+    catalog = _t(spark, root, "indicator_catalog").filter(F.col("dataset") == "core").select("code", F.col("name").alias("indicator"))
+    names = small_table(catalog.dropDuplicates(["code"]))
+    series = R.latest_series(_responses(spark, root), _t(spark, root, "source_endpoints"), ["core"])
+    cells = complete_cells(series.join(names, "code", "left_semi"))
+    return cells.join(names, "code").select("area_code", "year", "code", "indicator", "known", "estimate")
+
+
 def reconcile_sources(spark: SparkSession, root: str) -> DataFrame:
     """Every dataset of the service, the yearbook and the survey, compared value by value."""
     series = R.latest_series(_responses(spark, root), _t(spark, root, "source_endpoints"))

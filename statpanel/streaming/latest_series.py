@@ -1,20 +1,12 @@
-"""A stored table of each request's latest series, kept by upserts or a stream.
-
-The store holds, per request ``(dataset, area_code, code)``, exactly the
-points of its latest usable response: one row per year, the year's values
-averaged. It also remembers each request's latest usable response (its
-*head*), so a later-arriving older response, or a newer response without
-points, is handled: the first changes nothing, the second deletes the
-request's points.
-
-A merge keeps, per request, the greater of the stored head and the batch's
-head, so applying batches in any order, in any split, or twice gives the
-same store. Heads and points are partitioned by a hash bucket of the
-request. A merge reads only the buckets its batch touches and writes their
-new contents into a fresh version folder; when both tables are written it
-appends one row per bucket to the log. Readers take each bucket's newest
-logged version, so a merge that fails part-way is never seen, its cost
-follows the batch rather than the store, and no file is ever deleted.
+"""A stored table of each request's latest series, fed by batches or a stream.
+
+Each batch of landed responses is decoded once and reduced to the latest
+usable response of every request ``(dataset, area_code, code)`` in it. That is
+stored as plain Parquet in a folder of the batch's own. Readers take each
+request's latest response over all batches, so the table holds exactly the
+points of that response: newer ones replace older ones with all their points,
+and late ones change nothing. Batches may come in any order or twice, and one
+that fails part-way is never seen.
 """
 
 from __future__ import annotations
@@ -23,164 +15,50 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from statpanel.functions import envelopes as env
 from statpanel.session import path_exists
 from statpanel.sources import responses as R
 
-REQUEST = R.REQUEST
-
-POINTS_SCHEMA = T.StructType(
-    [
-        T.StructField("dataset", T.StringType()),
-        T.StructField("area_code", T.StringType()),
-        T.StructField("code", T.StringType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("response_id", T.LongType()),
-        T.StructField("fetched_at", T.TimestampType()),
-    ]
+BATCH_SCHEMA = (
+    "dataset string, area_code string, code string, fetched_at timestamp, response_id long, "
+    "points array<struct<pos:int,year:int,value:double>>"
 )
-HEADS_SCHEMA = T.StructType(
-    [
-        T.StructField("dataset", T.StringType()),
-        T.StructField("area_code", T.StringType()),
-        T.StructField("code", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("response_id", T.LongType()),
-    ]
-)
-META_SCHEMA = "buckets int"
-LOG_SCHEMA = "version long, bucket int, path string"
-# Buckets of a new store: the unit a merge rewrites.
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(*REQUEST), F.lit(buckets)).cast("int")
-
-
-def store_buckets(spark: SparkSession, root: str, default: int = DEFAULT_BUCKETS) -> int:
-    """The bucket count of the store at ``root``, fixed when it is created."""
-    meta = f"{root}/_meta"
-    if path_exists(spark, meta):
-        return spark.read.schema(META_SCHEMA).json(meta).first()["buckets"]
-    spark.createDataFrame([(default,)], META_SCHEMA).coalesce(1).write.json(meta)
-    return default
 
 
-def _current(spark: SparkSession, root: str) -> tuple[int, dict[int, str]]:
-    """The last version number and, per bucket, the folder of its newest version."""
-    if not path_exists(spark, f"{root}/log"):
-        return 0, {}
-    log = spark.read.schema(LOG_SCHEMA).json(f"{root}/log")
-    newest = log.groupBy("bucket").agg(F.max(F.struct("version", "path")).alias("l")).select("bucket", "l.*").collect()
-    return max((r["version"] for r in newest), default=0), {r["bucket"]: r["path"] for r in newest}
-
-
-def _read(
-    spark: SparkSession, where: dict[int, str], table: str, schema: T.StructType, buckets=None
-) -> DataFrame:
-    """Union of each bucket's newest ``table`` files, restricted to ``buckets``."""
-    chosen = {b: p for b, p in where.items() if buckets is None or b in buckets}
-    by_path: dict[str, list[int]] = {}
-    for b, p in chosen.items():
-        by_path.setdefault(p, []).append(b)
-    out = spark.createDataFrame([], schema).withColumn("bucket", F.lit(None).cast("int"))
-    for p, bs in sorted(by_path.items()):
-        part = spark.read.parquet(f"{p}/{table}").filter(F.col("bucket").isin(bs))
-        out = out.unionByName(part.select(*[f.name for f in schema.fields], "bucket"))
-    return out
+def latest_of_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's latest usable response in the store at ``root``, in one aggregation."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], BATCH_SCHEMA)
+    batches = spark.read.schema(BATCH_SCHEMA).option("recursiveFileLookup", "true").parquet(root)
+    newest = F.max(F.struct("fetched_at", "response_id", "points")).alias("new")
+    return batches.groupBy(*R.REQUEST).agg(newest).select(*R.REQUEST, "new.*")
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """The store's points: one row per request and year."""
-    _, where = _current(spark, root)
-    points = _read(spark, where, "points", POINTS_SCHEMA)
-    return points.filter(F.col("year").isNotNull()).select(*[f.name for f in POINTS_SCHEMA.fields])
-
-
-def batch_changes(
-    responses: DataFrame, endpoints: DataFrame, staging: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """A batch's heads and points, from its own latest usable responses.
-
-    With ``staging``, the latest response of each request is written there
-    once and both results read it back, so the bodies are decoded once.
-    """
-    latest = R.latest_responses(responses, endpoints)
-    if staging is not None:
-        latest.write.parquet(staging)
-        latest = responses.sparkSession.read.parquet(staging)
-    pts = R.points_by_year(latest).select(
-        *REQUEST,
-        "year",
-        env.items_mean(F.col("items")).alias("value"),
-        "response_id",
-        "fetched_at",
+    """The store's points: one row per request and year, the year's values averaged."""
+    return R.points_by_year(latest_of_batches(spark, root)).select(
+        *R.REQUEST, "year", env.items_mean(F.col("items")).alias("value"), "response_id", "fetched_at"
     )
-    return latest.select(*REQUEST, "fetched_at", "response_id"), pts
 
 
 def upsert_latest_series(
-    spark: SparkSession, root: str, responses: DataFrame, endpoints: DataFrame
+    spark: SparkSession, root: str, responses: DataFrame, endpoints: DataFrame, batch: str | None = None
 ) -> DataFrame:
-    """Merge a batch of landed responses into the store at ``root``; returns the store.
+    """Adds a batch of landed responses to the store at ``root``; returns the store.
 
-    Heads merge by maximum per request (a small, per-request aggregation);
-    points survive only when they belong to their request's merged head.
-    Only the buckets the batch touches are read and written; each touched
-    bucket also gets a marker row (NULL year, never read back) so a bucket
-    whose points were all deleted still has files in the new version.
+    A batch that is named takes the place of an earlier one of that name.
     """
-    buckets = store_buckets(spark, root)
-    last, where = _current(spark, root)
-    version = last + 1
-    target = f"{root}/v{version:010d}-{uuid.uuid4().hex[:8]}"
-    new_heads, new_points = batch_changes(responses, endpoints, f"{target}/batch")
-    new_heads = new_heads.withColumn("bucket", _bucket(buckets))
-    new_points = new_points.withColumn("bucket", _bucket(buckets))
-    touched = sorted(r[0] for r in new_heads.select("bucket").distinct().collect())
-    if not touched:
-        return read_store(spark, root)
-    old_heads = _read(spark, where, "heads", HEADS_SCHEMA, set(touched))
-    old_points = _read(spark, where, "points", POINTS_SCHEMA, set(touched)).filter(
-        F.col("year").isNotNull()
-    )
-    merged_heads = (
-        old_heads.unionByName(new_heads)
-        .groupBy(*REQUEST, "bucket")
-        .agg(F.max(F.struct("fetched_at", "response_id")).alias("h"))
-        .select(
-            *REQUEST,
-            F.col("h.fetched_at").alias("fetched_at"),
-            F.col("h.response_id").alias("response_id"),
-            "bucket",
-        )
-    )
-    # Rows of a bucket are written together; adaptive execution splits a large
-    # bucket over several tasks and files.
-    merged_heads.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{target}/heads")
-    keep = spark.read.parquet(f"{target}/heads")
-    cols = [f.name for f in POINTS_SCHEMA.fields]
-    markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in POINTS_SCHEMA.fields], "bucket"
-    )
-    merged_points = (
-        old_points.unionByName(new_points)
-        .join(keep, [*REQUEST, "fetched_at", "response_id", "bucket"], "left_semi")
-        .dropDuplicates([*REQUEST, "year"])
-        .select(*cols, "bucket")
-        .unionByName(markers)
-    )
-    merged_points.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{target}/points")
-    spark.createDataFrame([(version, b, target) for b in touched], LOG_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).json(f"{root}/log")
+    folder = f"{root}/batch-{uuid.uuid4().hex if batch is None else batch}"
+    R.latest_responses(responses, endpoints).write.mode("overwrite").parquet(folder)
     return read_store(spark, root)
 
 
+def merge_batches(spark: SparkSession, root: str, target: str) -> None:
+    """Starts a new store at ``target`` with what the one at ``root`` holds now, in a single batch."""
+    latest_of_batches(spark, root).write.parquet(f"{target}/batch-{uuid.uuid4().hex}")
+
+
 def stream_latest_series(
     spark: SparkSession,
     source: str,
@@ -194,23 +72,21 @@ def stream_latest_series(
 
     Files under ``source`` (optionally those matching ``pattern``) are read
     as a stream with the declared schema, in arrival order. Each micro-batch
-    is merged with ``upsert_latest_series``. Progress is kept in
-    ``checkpoint``; a stopped run restarted from it continues without loss,
-    and a batch replayed after a failure merges to the same store, so rows
-    delivered twice count once.
+    is stored under its number. Progress is kept in ``checkpoint``; a stopped
+    run restarted from it continues without loss, and a batch replayed after a
+    failure replaces itself, so rows delivered twice count once.
     """
     reader = spark.readStream.schema(R.RESPONSE_SCHEMA)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest_series(batch.sparkSession, root, batch, endpoints)
+    def add(batch: DataFrame, number: int) -> None:
+        R.latest_responses(batch, endpoints).write.mode("overwrite").parquet(f"{root}/batch-{number}")
 
     query = (
-        stream.writeStream.foreachBatch(merge)
+        reader.parquet(source).writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -44,6 +44,15 @@ def test_store_matches_one_shot_and_any_batching(spark):
         assert _points(ST.read_store(spark, root)) == EXPECTED
         ST.upsert_latest_series(spark, root, responses(spark, order[:4]), ep)
         assert _points(ST.read_store(spark, root)) == EXPECTED
+    ST.merge_batches(spark, root, f"{root}-merged")
+    assert _points(ST.read_store(spark, f"{root}-merged")) == EXPECTED
+
+
+def test_a_named_batch_replaces_itself(spark):
+    ep, root = endpoints(spark), run_folder(spark, "named")
+    assert _points(ST.read_store(spark, root)) == []
+    ST.upsert_latest_series(spark, root, responses(spark, ROWS[:1]), ep, "first")
+    assert _points(ST.upsert_latest_series(spark, root, responses(spark, ROWS[5:6]), ep, "first")) == []
 
 
 def test_stream_restart_equals_uninterrupted_run(spark):

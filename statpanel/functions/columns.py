@@ -83,6 +83,35 @@ DIGITS_RE = "^[0-9]+$"
 DECIMAL_TEXT_RE = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
+PART = 1_000_000_000  # parts of a long number hold nine digits
+
+
+def _times(parts: Column, factor: Column) -> Column:
+    """A number in ``PART``-sized pieces, the lowest first, times a factor of 2^30 at most."""
+    start = F.struct(F.lit(0).cast("bigint").alias("carry"), F.array().cast("array<bigint>").alias("done"))
+
+    def step(state: Column, part: Column) -> Column:
+        product = part * factor + state["carry"]
+        return F.struct(
+            F.call_function("div", product, F.lit(PART).cast("bigint")).alias("carry"),
+            F.array_append(state["done"], product % PART).alias("done"),
+        )
+
+    return F.aggregate(parts, start, step, lambda s: F.when(s["carry"] > 0, F.array_append(s["done"], s["carry"])).otherwise(s["done"]))
+
+
+def _long_number(mantissa: Column, power: Column) -> Column:
+    """All digits of ``mantissa * 2^power``, with thousands commas."""
+    low = F.array(mantissa % PART, F.call_function("div", mantissa, F.lit(PART).cast("bigint")))
+    factors = F.array_append(
+        F.array_repeat(F.lit(1 << 30).cast("bigint"), F.call_function("div", power, F.lit(30)).cast("int")),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), power % 30),
+    )
+    parts = F.aggregate(factors, low, _times)
+    digits = F.array_join(F.reverse(F.transform(parts, lambda x: F.lpad(x.cast("string"), 9, "0"))), "")
+    return F.regexp_replace(F.ltrim(digits, F.lit("0")), r"(?<=\d)(?=(\d{3})+$)", ",")
+
+
 def format_two_decimals(v: Column) -> Column:
     """Text with two decimals, thousands commas and a leading minus.
 
@@ -91,7 +120,7 @@ def format_two_decimals(v: Column) -> Column:
     shortest decimal form half-up instead (1234.505 would become 1,234.51), so
     the double is decomposed into an integer mantissa and a power of two and
     rounded with integer arithmetic. Values from 2^126 (8.5e37) on exceed
-    Spark's decimals; they show the shortest decimal form, filled with zeros.
+    Spark's decimals and are multiplied out in pieces.
     """
     a = F.abs(v)
     e0 = F.floor(F.log2(a)).cast("int")
@@ -123,7 +152,7 @@ def format_two_decimals(v: Column) -> Column:
     return (
         F.when(v.isNull() | F.isnan(v), F.lit(None).cast("string"))
         .when(F.abs(v) == F.lit(float("inf")), F.lit(None).cast("string"))
-        .when(e > 125, F.format_number(v, 2))
+        .when(e > 125, F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), _long_number(mant, e - 52), F.lit(".00")))
         .otherwise(exact)
     )
 

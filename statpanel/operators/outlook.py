@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statpanel.functions.columns import col, q
+from statpanel.functions.columns import col
 from statpanel.operators.reshape import KEYS
 from statpanel.operators.validate import Rule
 
@@ -40,9 +40,13 @@ def known_values(
         return F.when(fits, value).alias(name)
 
     inside = panel.filter(col(keys[1]).between(first, last))
-    return inside.select(*[col(k) for k in keys], *map(plausible, names)).groupBy(*[col(k) for k in keys]).agg(
-        *[F.expr(f"avg(DISTINCT {q(n)})").alias(n) for n in names]
+    # A key has few rows, so its different values are gathered, not told apart by a shuffle per column.
+    seen = inside.select(*[col(k) for k in keys], *map(plausible, names)).groupBy(*[col(k) for k in keys]).agg(
+        *[F.sort_array(F.collect_set(col(n))).alias(n) for n in names]
     )
+    return seen.select(*[col(k) for k in keys], *[
+        F.when(F.size(col(n)) > 0, F.aggregate(col(n), F.lit(0.0), lambda a, x: a + x) / F.size(col(n))).alias(n) for n in names
+    ])
 
 
 def prediction_panel(

@@ -156,19 +156,23 @@ def series_summary(
 
     ``latest_value`` is the value at ``max_year`` (the greatest one when
     several rows share that year). Columns without values give no row.
+
+    Rows are first reduced to one per group and period, so that each buffer
+    holds plain numbers and both aggregations hash instead of sorting.
     """
     fields = _value_fields(panel, by, period)
+    values = [clean(col(f.name), f.dataType).cast("double") for f in fields]
+    years = panel.groupBy(*[col(b) for b in by], col(period).alias("_p")).agg(
+        *[F.max(v).alias(f"_v{i}") for i, v in enumerate(values)], *[F.count(v).alias(f"_c{i}") for i, v in enumerate(values)]
+    )
     aggs = []
-    for i, f in enumerate(fields):
-        v = clean(col(f.name), f.dataType).cast("double")
-        present = is_present(col(f.name), f.dataType)
+    for i in range(len(fields)):
+        year = F.when(F.col(f"_c{i}") > 0, F.col("_p"))
         aggs += [
-            F.min(F.when(present, col(period))).alias(f"_lo{i}"),
-            F.max(F.when(present, col(period))).alias(f"_hi{i}"),
-            F.count_if(present).alias(f"_n{i}"),
-            F.max(F.when(present, F.struct(col(period).alias("p"), v.alias("v")))).alias(f"_l{i}"),
+            F.min(year).alias(f"_lo{i}"), F.max(year).alias(f"_hi{i}"), F.sum(f"_c{i}").alias(f"_n{i}"),
+            F.max_by(f"_v{i}", year).alias(f"_l{i}"),
         ]
-    agg = _group(panel, by).agg(*aggs)
+    agg = _group(years, by).agg(*aggs)
     cells = F.array(
         *[
             F.struct(
@@ -176,7 +180,7 @@ def series_summary(
                 F.col(f"_lo{i}").cast("int").alias("min_year"),
                 F.col(f"_hi{i}").cast("int").alias("max_year"),
                 F.col(f"_n{i}").cast("long").alias("count"),
-                F.col(f"_l{i}.v").alias("latest_value"),
+                F.col(f"_l{i}").alias("latest_value"),
             )
             for i, f in enumerate(fields)
         ]
@@ -382,11 +386,13 @@ def latest_row(
     """Per group, the row at the greatest period; among several, the least row.
 
     Rows compare column by column in table order with missing values last.
-    One ``min`` over a struct whose first field is the negated period does
-    both steps in a single partial aggregation. Output: the group columns
-    plus ``_row``, a struct holding every other column by name.
+    Whole rows are only compared within each group's greatest period. Output:
+    the group columns plus ``_row``, a struct holding every other column by name.
     """
-    return _group(panel, by).agg(F.min(_latest_key(panel, by, period))["row"].alias("_row"))
+    last = _group(panel, by).agg(F.max(col(period))).toDF(*[f"_by{i}" for i in range(len(by))], "_last")
+    same = [col(b).eqNullSafe(F.col(f"_by{i}")) for i, b in enumerate(by)] + [col(period).eqNullSafe(F.col("_last"))]
+    rows = panel.join(small_table(last), same, "left_semi")
+    return _group(rows, by).agg(F.min(_latest_key(rows, by, period))["row"].alias("_row"))
 
 
 def summary_report(
@@ -394,16 +400,18 @@ def summary_report(
 ) -> DataFrame:
     """Per group and value column: completeness (1 decimal) and latest-year value as text.
 
-    The latest value comes from the row ``latest_row`` picks, found in the
-    same aggregation as the counts; it is written with two decimals,
-    thousands commas and exact half-to-even rounding.
+    The latest value comes from the row ``latest_row`` picks; it is written
+    with two decimals, thousands commas and exact half-to-even rounding.
     """
     fields = _value_fields(panel, by, period)
-    joined = _group(panel, by).agg(
+    counts = _group(panel, by).agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(is_present(col(f.name), f.dataType)).alias(f"_n{i}") for i, f in enumerate(fields)],
-        F.min(_latest_key(panel, by, period))["row"].alias("_row"),
     )
+    latest = latest_row(panel, by, period)
+    latest = latest.toDF(*[f"_by{i}" for i in range(len(by))], "_row")
+    same = [col(b).eqNullSafe(F.col(f"_by{i}")) for i, b in enumerate(by)]
+    joined = counts.join(latest, same) if by else counts.crossJoin(latest)
     cells = F.array(
         *[
             F.struct(

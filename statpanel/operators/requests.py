@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ RETRY_STATUSES = (429, 500, 502, 503, 504)
 MAX_ATTEMPTS = 5
 MAX_DELAY_S = 60.0
 JITTER = 1.5
+# More than two response ids can lie apart.
+SPACING = Decimal(2 * 10**19)
 
 
 def request_plan(
@@ -90,18 +93,22 @@ def retry_schedule(
 
     The latest row per request (greatest ``fetched_at``, then
     ``response_id``) comes from one partial aggregation, so refetch-heavy
-    requests shrink map-side. A retry is due for a retryable status (or no
+    requests shrink map-side. Both times and ids are put into one number, by
+    which rows are hashed and never sorted. A retry is due for a retryable status (or no
     response) below the last allowed attempt; the delay doubles per attempt
     from one second, capped at a minute, with up to 50% jitter.
     """
-    last = responses.groupBy(*REQUEST).agg(
-        F.max(F.struct("fetched_at", "response_id", "status", "attempt")).alias("l")
+    order = F.unix_micros("fetched_at").cast("decimal(38,0)") * F.lit(SPACING) + F.col("response_id")
+    rows = responses.select(*REQUEST, "fetched_at", "status", "attempt", order.cast("decimal(38,0)").alias("order"))
+    last = rows.groupBy(*REQUEST).agg(
+        F.max("fetched_at").alias("fetched_at"), F.max_by("status", "order").alias("status"),
+        F.max_by("attempt", "order").alias("attempt"),
     )
-    status, attempt = F.col("l.status"), F.col("l.attempt")
+    status, attempt = F.col("status"), F.col("attempt")
     due = (status.isNull() | status.isin(list(statuses))) & (attempt < max_attempts - 1)
     delay = F.least(F.pow(F.lit(2.0), attempt.cast("double")), F.lit(MAX_DELAY_S))
     not_before = F.timestamp_micros(
-        F.unix_micros(F.col("l.fetched_at")) + (delay * F.lit(1_000_000)).cast("long")
+        F.unix_micros(F.col("fetched_at")) + (delay * F.lit(1_000_000)).cast("long")
     )
     return last.filter(due).select(
         *REQUEST,

@@ -134,3 +134,10 @@ def test_counts_before_each_row(spark, monkeypatch):
     df = spark.createDataFrame([(k, f) for k, f in enumerate(flags)], "k int, f boolean").repartition(5)
     got = {r.k: r.before for r in O.running_count(df, ["k"], "f").collect()}
     assert got == {k: sum(flags[:k]) for k in range(30)}
+
+
+def test_large_numbers_keep_all_digits(spark):
+    values = [v * s for v in (2.0**126, 8.6e37, 1e38, 1.7976931348623157e308, 3.3e99, 123456789e60, 2.0**1000 + 2.0**950) for s in (1, -1)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(2)
+    got = df.select("v", P.format_two_decimals(P.F.col("v")).alias("t")).collect()
+    assert {r.v: r.t for r in got} == {v: format(v, ",.2f") for v in values}

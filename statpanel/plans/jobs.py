@@ -26,6 +26,8 @@ from statpanel.operators import reshape as S
 from statpanel.operators import validate as V
 from statpanel.operators.breaks import series_breaks as series_breaks_of
 from statpanel.operators.estimate import complete_cells
+from statpanel.operators.reach import add_refreshes
+from statpanel.operators.reach import refresh_reach as refresh_reach_of
 from statpanel.plans import stages as G
 from statpanel.session import run_folder, small_table
 from statpanel.sinks import files as K
@@ -201,6 +203,13 @@ def arrivals_by_hour(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refresh_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Areas and requests refreshed in the week, month and year up to every day."""
+    store = run_folder(spark, "refreshes")
+    add_refreshes(_responses(spark, root), store)
+    return refresh_reach_of(spark, store, (7, 30, 365))
+
+
 def coverage_cube(spark: SparkSession, root: str) -> DataFrame:
     """How complete the data is by area level, dataset and year, with every subtotal."""
     endpoints = _t(spark, root, "source_endpoints")

@@ -20,6 +20,7 @@ from statpanel.operators import history as H
 from statpanel.operators import links as L
 from statpanel.operators import ordering as O
 from statpanel.operators import outlook as W
+from statpanel.operators import peers as N
 from statpanel.operators import profile as P
 from statpanel.operators import requests as Q
 from statpanel.operators import reshape as S
@@ -224,6 +225,16 @@ def series_breaks(spark: SparkSession, root: str) -> DataFrame:
     return series_breaks_of(_responses(spark, root), _t(spark, root, "source_endpoints"))
 
 
+# The features that prediction work uses, as the core dataset reports them.
+PEER_FEATURES = ("DM.PPL.ALL", "DM.AGE.Y014", "DM.AGE.Y1564", "EC.OUT.HEAD.USD", "DM.URB.SHR", "DM.LIF.BRT")
+
+
+def similar_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Each area's five nearest peers in the prediction features."""
+    series = R.latest_series(_responses(spark, root), _t(spark, root, "source_endpoints"), ["core"])
+    return N.similar_areas(N.standardised(series, PEER_FEATURES))
+
+
 def completed_panel(spark: SparkSession, root: str) -> DataFrame:
     """Every cell of the core panel beside an estimate from all other cells."""
     catalog = _t(spark, root, "indicator_catalog").filter(F.col("dataset") == "core").select("code", F.col("name").alias("indicator"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statpanel.session import small_table
+from statpanel.session import run_folder, small_table
 
 # Areas are dealt into this many parts; an estimate from other areas leaves out the cell's own part.
 PARTS = 16
@@ -45,7 +45,10 @@ def complete_cells(series: DataFrame) -> DataFrame:
     takes part.
     """
     part = F.pmod(F.xxhash64("area_code"), F.lit(PARTS)).cast("int").alias("part")
-    known = series.filter(F.abs("value") < float("inf")).select("area_code", "code", "year", "value", part)
+    # Stored, as several aggregations read it and it may be costly to decode.
+    spark, path = series.sparkSession, run_folder(series.sparkSession, "known-cells")
+    series.filter(F.abs("value") < float("inf")).select("area_code", "code", "year", "value", part).write.parquet(path)
+    known = spark.read.parquet(path)
     rows = known.groupBy("area_code", "year", "part").agg(
         F.map_from_entries(F.collect_list(F.struct("code", "value"))).alias("values")
     )

@@ -58,6 +58,18 @@ def test_contaminated_rows_go_and_columns_stay(docs, benchmark):
     assert by_key(map(tuple, kept.collect())) == by_key(want)
 
 
+def test_names_with_dots_pass_through(spark, benchmark):
+    names = ["doc_id", "text", "a.lang", "source", "n.chars", "c0", "x", "y.z"]
+    docs = frame(spark, ROWS[15:40]).toDF(*names)
+    clean = decontaminate.remove_contaminated(docs, benchmark)
+    assert clean.columns == simhash.keep_one(docs).columns == boilerplate.clean_lines(docs).columns == names
+    assert mixing.mix_sources(docs).columns == names
+    assert by_key(map(tuple, clean.collect())) == by_key(
+        r for r, w in zip(ROWS[15:40], brute.overlap([r[1] for r in ROWS[15:40]], ITEMS)) if not w[1]
+    )
+    assert simhash.keep_one(docs).count() > 0
+
+
 def test_quality_measures_equal_plain_python(docs):
     got = quality.judge_documents(docs).select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"

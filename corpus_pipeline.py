@@ -15,7 +15,7 @@ from statpanel.llm.tables import load, store
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts in no language: null, empty, or without a letter."""
+    """Drops texts that are in no language the labels know: null, without a letter, or of mostly foreign words."""
     return language.keep_identified(docs, language.fit(docs))
 
 

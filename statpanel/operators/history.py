@@ -174,7 +174,10 @@ def outage_impact(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     outages = responses.sparkSession.read.parquet(path)
 
     arrivals = deliveries.join(rows.select("response_id", "dataset"), "response_id")
-    events = arrivals.select("dataset", F.col("arrived_at").alias("at"), F.lit(True).alias("delivery"), F.lit(None).cast("long").alias("outage"), F.lit(0).alias("sign"))
+    events = arrivals.select(
+        "dataset", F.col("arrived_at").alias("at"), F.lit(True).alias("delivery"),
+        F.lit(None).cast("long").alias("outage"), F.lit(0).alias("sign"),
+    )
     for time, sign in (("started_at", -1), ("ended_at", 1)):
         events = events.union(outages.select("dataset", time, F.lit(False), "first_response_id", F.lit(sign)))
     # A moment comes before the deliveries of the same time; an open end comes last.

@@ -60,8 +60,8 @@ def similar_areas(vectors: DataFrame, peers: int = 5, shared: int = 4) -> DataFr
     spark, path = vectors.sparkSession, run_folder(vectors.sparkSession, "area-vectors")
     vectors.write.parquet(path)
     vectors = spark.read.parquet(path)
-    cells = -(-vectors.count() // CELL)
-    picked = vectors.orderBy(F.xxhash64("area_code"), "area_code").limit(cells).collect()
+    count = -(-vectors.count() // CELL)
+    picked = vectors.orderBy(F.xxhash64("area_code"), "area_code").limit(count).collect()
     middles = np.nan_to_num(np.array([r["v"] for r in picked], float))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +72,8 @@ def similar_areas(vectors: DataFrame, peers: int = 5, shared: int = 4) -> DataFr
                 far = distances(some, middles, 0)
                 near = np.argsort(far, axis=1, kind="stable")[:, :VISITED]
                 part = batch.slice(low, len(some))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(near.tolist(), pa.list_(pa.int32()))], names=["area_code", "v", "cells"])
+                cells = pa.array(near.tolist(), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns, cells], names=["area_code", "v", "cells"])
 
     path = run_folder(spark, "area-cells")
     vectors.mapInArrow(place, "area_code string, v array<double>, cells array<int>").write.parquet(path)
@@ -110,4 +111,5 @@ def similar_areas(vectors: DataFrame, peers: int = 5, shared: int = 4) -> DataFr
     found = asked.groupBy(*by).cogroup(members.groupBy(*by)).applyInPandas(compare, FOUND)
     # A handful from each cell visited.
     best = F.slice(F.sort_array(F.collect_set(F.struct("distance", "peer_code"))), 1, peers)
-    return found.groupBy("area_code").agg(best.alias("best")).select("area_code", F.inline("best")).select("area_code", "peer_code", "distance")
+    chosen = found.groupBy("area_code").agg(best.alias("best")).select("area_code", F.inline("best"))
+    return chosen.select("area_code", "peer_code", "distance")

@@ -179,6 +179,27 @@ def test_licence_paragraphs_are_found(docs, spark):
     assert got == {(2000, 2, "Apache"), (2001, 1, "MIT"), (2001, 3, "CC-BY-NC"), (None, 1, "GPL")}
 
 
+def test_grants_inside_longer_paragraphs(docs, spark):
+    rng = random.Random(4)
+    prose = [speak(rng, "bb", 3000).capitalize() + "." for _ in range(2)]
+    apache = "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."
+    rows = [
+        (1, "The source code of this project is hosted on our server and is released under the MIT License."),
+        (2, f"{prose[0]} {apache}"),
+        (3, f"{prose[0]} This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License. {prose[1]}"),
+        (4, "Released under the MIT License. The text itself is licensed under CC BY 4.0."),
+        (5, "The prisoners were released under the terms of the treaty, and the work of the court is done."),
+        (6, f"menu\n\n{speak(rng, 'cc', 40)} and is released under the MIT license, {speak(rng, 'cc', 40)}"),
+        (6, f"menu\n\n{speak(rng, 'cc', 40)} and is released under the MIT license, {speak(rng, 'cc', 40)}"),
+        (7, None), (8, ""),
+    ]
+    both = docs.select("doc_id", "text").where("doc_id > 8").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted((r.id, r.place, r.licence) for r in licences.scan(both).collect())
+    assert got == [
+        (1, 1, "MIT"), (2, 1, "Apache"), (3, 1, "CC-BY-NC"), (4, 1, "CC-BY"), (4, 1, "MIT"), (6, 3, "MIT"), (6, 3, "MIT"),
+    ]
+
+
 def test_models_on_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert language.predict(none, language.fit(none)).count() == 0

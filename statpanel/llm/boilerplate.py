@@ -2,7 +2,9 @@
 
 A line that stands on a large share of a site's pages is navigation, a notice
 or an advertisement, not content. Pages are counted per site and line, and
-lines above the ratio are dropped from every page of that site.
+lines above the ratio are dropped from every page of that site. Every site is
+taken to have some more pages without the line, so that chance repeats on a few
+pages don't count; on a large site they hardly matter.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from statpanel.llm.words import bind
 from statpanel.session import small_table
 
 RATIO = 0.1
-PAGES = 5
-FEWEST = 3  # pages of a site whose shared lines are told from chance
+# Pages without the line that every site has besides its own. At 26, the smallest
+# sites that lose a line have three pages, and all three must share it.
+UNSEEN = 26
 # Line hashes, 8 bytes each, that may be sent to every executor.
 MOST_SENT = 2_000_000
 
@@ -32,11 +35,9 @@ def _mark(line: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO, pages: int = PAGES
+    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO, unseen: int = UNSEEN
 ) -> DataFrame:
-    """``(site, marks)``: hashes of the lines on over ``ratio`` of the site's pages, and on ``pages`` at least.
-
-    On a smaller site, a line on all of its pages counts, if there are ``FEWEST`` or more.
+    """``(site, marks)``: hashes of the lines on over ``ratio`` of the site's pages and ``unseen`` further ones.
 
     Pages with the same text count as one, so copies of a page don't turn its
     content into boilerplate. A site can't have more such lines than its
@@ -49,14 +50,16 @@ def boilerplate_lines(
     once = store(once.select("site", "marks"), "distinct-pages")
     total = once.groupBy("site").agg(F.count(F.lit(1)).alias("total"))
     seen = once.select("site", F.explode("marks").alias("mark")).where("mark != 0")
-    seen = seen.groupBy("site", "mark").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min(pages, FEWEST))
+    seen = seen.groupBy("site", "mark").agg(F.count(F.lit(1)).alias("n"))
+    # A site has at least the n pages of its line: rarer lines can't pass.
+    seen = seen.where(F.col("n") > ratio * (F.col("n") + unseen))
     common = seen.join(small_table(total.withColumnRenamed("site", "_site")), F.col("site").eqNullSafe(F.col("_site")))
-    enough = (F.col("n") >= pages) | (F.col("n") == F.col("total"))
-    return common.where(enough & (F.col("n") > ratio * F.col("total"))).groupBy("site").agg(F.collect_list("mark").alias("marks"))
+    common = common.where(F.col("n") > ratio * (F.col("total") + unseen))
+    return common.groupBy("site").agg(F.collect_list("mark").alias("marks"))
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO, pages: int = PAGES
+    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO, unseen: int = UNSEEN
 ) -> DataFrame:
     """``docs`` as the struct ``doc``, the remaining text as ``kept`` and the number of lines ``dropped``.
 
@@ -64,7 +67,7 @@ def drop_boilerplate(
     text stays null; a text of boilerplate alone becomes empty, and its row stays.
     The hashes are broadcast if they are few; otherwise the planner chooses the join.
     """
-    common = store(boilerplate_lines(docs, site, text, ratio, pages), "boilerplate")
+    common = store(boilerplate_lines(docs, site, text, ratio, unseen), "boilerplate")
     if (common.agg(F.sum(F.size("marks"))).first()[0] or 0) <= MOST_SENT:
         common = F.broadcast(common)
     rows = docs.select(F.struct("*").alias("doc"))

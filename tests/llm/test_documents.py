@@ -1,6 +1,8 @@
 """Per-document operators against plain Python, odd rows included."""
 
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,6 +154,28 @@ def test_lines_on_all_pages_of_a_small_site_go(spark):
     assert got[0] == "body 0\nnews" and got[3] == "body 3" and got[10] == "menu home\nbody 0"
 
 
+@pytest.mark.parametrize("ratio, unseen", [(0.1, 20), (0.3, 2), (0.05, 0)])
+def test_site_lines_equal_plain_python(spark, ratio, unseen):
+    rng = random.Random(3)
+    sizes = {"a": 150, "b": 31, "c": 7, "d": 3, "e": 2, "f": 1, None: 40}
+    pages = [
+        (s, "\n".join(rng.choice(["", " "]) + f"line {int(rng.paretovariate(0.4)) % 5000}" * (rng.random() > 0.1) for _ in range(rng.randint(1, 9))))
+        for s, n in sizes.items() for _ in range(n)
+    ]
+    pages += pages[:30] * 3 + [("a", None), ("a", "")]
+    common = {}
+    for site in sizes:
+        texts = {t for s, t in pages if s == site and t is not None}
+        count = Counter(x for t in texts for x in {x.strip(" ") for x in t.split("\n")} if x)
+        common[site] = {x for x, n in count.items() if n > ratio * (len(texts) + unseen)}
+    want = [
+        t if t is None else "\n".join(x for x in t.split("\n") if x.strip(" ") not in common[s]) for s, t in pages
+    ]
+    docs = frame(spark, [(k, t, "en", s, 0, "", "", 0) for k, (s, t) in enumerate(pages)])
+    got = boilerplate.clean_lines(docs, ratio=ratio, unseen=unseen).orderBy("doc_id").collect()
+    assert [r.text for r in got] == want and any(common.values())
+
+
 def test_mix_meets_targets_and_ceiling(docs):
     sizes = mixing.source_sizes(docs).collect()
     want = {}
@@ -204,6 +228,17 @@ def test_a_host_far_worse_than_all_pages_is_blocked(spark):
     assert [r.host for r in found.where("blocked").collect()] == ["www.pills.com"]
 
 
+def test_outcomes_of_pages_rest_on_what_they_show(spark):
+    prose = "The river rises in the hills and runs past three old mills before it meets the sea."
+    pages = [
+        (f"<html><head><style>p {{}}</style><script>if (a<b) {{ $('#*|*') }}</script></head><p class='x'>{prose}</p><!-- ### -->", 0),
+        ("<p>" + "buy $$$ now ### " * 9 + "</p>", 1), ("<p>short</p>", 1), ("", 1), (None, None),
+    ]
+    rows = [(f"http://H{k}.org/", html) for k, (html, _) in enumerate(pages)]
+    found = reputation.page_outcomes(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.host: r.failed for r in found} == {f"h{k}.org": bad for k, (_, bad) in enumerate(pages) if bad is not None}
+
+
 def test_empty_tables(spark, benchmark):
     none = spark.createDataFrame([], DOCS)
     assert decontaminate.benchmark_matches(none, benchmark).count() == 0

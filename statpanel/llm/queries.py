@@ -32,12 +32,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by url rules and its host's reputation for junk pages."""
+    """Allow or block every page by url rules and its host's reputation for pages of poor quality."""
     pages = load(spark, folder, "pages")
-    outcomes = pages.select(
-        reputation.url_host(F.col("url")).alias("host"), reputation.junk_page(F.col("html")).alias("failed")
-    )
-    ratings = store(reputation.host_reputation(outcomes), "host-reputation")
+    ratings = store(reputation.host_reputation(reputation.page_outcomes(pages)), "host-reputation")
     return reputation.judge_urls(pages, ratings, URL_RULES)
 
 

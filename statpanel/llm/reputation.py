@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statpanel.llm.quality import measure
 from statpanel.llm.shrinkage import RATIO, counts, lower_bound, prior_weight, rate_limit, shrunk
 from statpanel.llm.tables import store
 
@@ -128,7 +129,14 @@ def judge_urls(
     return rated.select(key, "host", "path", "rule", verdict.alias("verdict"), "bad_rate")
 
 
-def junk_page(html: Column, most: float = 0.02) -> Column:
-    """1 if over ``most`` of a page's characters are symbols that prose rarely uses, else 0; null for no page."""
-    symbols = F.length(html) - F.length(F.translate(html, "*%$|#", ""))
-    return F.when(F.length(html) > 0, (symbols > most * F.length(html)).cast("int"))
+def page_text(html: Column) -> Column:
+    """What a page shows: without comments, scripts, styles and tags. Tags part lines; entities stay as written."""
+    shown = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", " ")
+    return F.trim(F.regexp_replace(shown, r"(?s)\s*<[A-Za-z/!][^>]*>\s*", "\n"))
+
+
+def page_outcomes(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """``(host, failed)`` for each page: whether its text fails the quality rules for documents. Pages without html have none."""
+    shown = pages.select(url_host(F.col(url).cast("string")).alias("host"), page_text(F.col(html)).alias("text"))
+    judged = measure(shown.where(F.col("text").isNotNull()), key="host", host="host")
+    return judged.select("host", F.col("failed").cast("int").alias("failed"))

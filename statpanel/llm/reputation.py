@@ -132,11 +132,13 @@ def judge_urls(
 def page_text(html: Column) -> Column:
     """What a page shows: without comments, scripts, styles and tags. Tags part lines; entities stay as written."""
     shown = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", " ")
-    return F.trim(F.regexp_replace(shown, r"(?s)\s*<[A-Za-z/!][^>]*>\s*", "\n"))
+    return F.regexp_replace(shown, "<[A-Za-z/!][^>]*>", "\n")
 
 
 def page_outcomes(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``(host, failed)`` for each page: whether its text fails the quality rules for documents. Pages without html have none."""
-    shown = pages.select(url_host(F.col(url).cast("string")).alias("host"), page_text(F.col(html)).alias("text"))
-    judged = measure(shown.where(F.col("text").isNotNull()), key="host", host="host")
+    shown = pages.where(F.col(html).isNotNull()).select(
+        url_host(F.col(url).cast("string")).alias("host"), page_text(F.col(html)).alias("text")
+    )
+    judged = measure(shown, key="host", host="host")
     return judged.select("host", F.col("failed").cast("int").alias("failed"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.session import run_folder, small_table
@@ -11,26 +11,24 @@ from statpanel.session import run_folder, small_table
 PARTS = 16
 
 
-def _others(sums: str, counts: str) -> Column:
-    """The mean over all parts but the row's own; null without any value there.
+def _others(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per key, an array with the mean over all other parts for each part; null without any value there.
 
     The other parts are added up, instead of taking the own one off the total,
     so a cell's value can't show in its own estimate by rounding.
     """
-    other = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda k: k != F.col("part"))
+    parts = rows.groupBy(*keys, "part").agg(F.sum("value").alias("s"), F.count("value").cast("double").alias("n"))
+    sums = parts.groupBy(*keys).agg(*[F.map_from_entries(F.collect_list(F.struct("part", c))).alias(c) for c in ("s", "n")])
+    every = F.sequence(F.lit(0), F.lit(PARTS - 1))
 
-    def total(name: str) -> Column:
-        return F.aggregate(other, F.lit(0.0), lambda a, k: a + F.coalesce(F.try_element_at(F.col(name), k), F.lit(0.0)))
+    def total(column: str, part: Column) -> Column:
+        return F.aggregate(
+            F.filter(every, lambda k: k != part), F.lit(0.0),
+            lambda a, k: a + F.coalesce(F.try_element_at(F.col(column), k), F.lit(0.0)),
+        )
 
-    return F.try_divide(total(sums), total(counts))
-
-
-def _by_part(known: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Sum and number of the values of each part, as two maps per key."""
-    parts = known.groupBy(*keys, "part").agg(F.sum("value").alias("s"), F.count("value").cast("double").alias("n"))
-    return parts.groupBy(*keys).agg(*[
-        F.map_from_entries(F.collect_list(F.struct("part", c))).alias(f"{name}_{c}") for c in ("s", "n")
-    ])
+    means = F.transform(every, lambda part: F.try_divide(total("s", part), total("n", part)))
+    return sums.select(*keys, means.alias(name))
 
 
 def complete_cells(series: DataFrame) -> DataFrame:
@@ -43,30 +41,37 @@ def complete_cells(series: DataFrame) -> DataFrame:
     over all years. Where no other area reports the code either, all values of
     other areas count, and 0 if there are none. A cell's own value never
     takes part.
+
+    Only known values are shuffled. The cells, many times as many, are made
+    from one row per area that holds all its series.
     """
     part = F.pmod(F.xxhash64("area_code"), F.lit(PARTS)).cast("int").alias("part")
     # Stored, as several aggregations read it and it may be costly to decode.
     spark, path = series.sparkSession, run_folder(series.sparkSession, "known-cells")
     series.filter(F.abs("value") < float("inf")).select("area_code", "code", "year", "value", part).write.parquet(path)
     known = spark.read.parquet(path)
-    rows = known.groupBy("area_code", "year", "part").agg(
-        F.map_from_entries(F.collect_list(F.struct("code", "value"))).alias("values")
+    points = known.groupBy("area_code", "part", "code").agg(F.sort_array(F.collect_list(F.struct("year", "value"))).alias("points"))
+    areas = points.groupBy("area_code", "part").agg(
+        F.array_distinct(F.flatten(F.collect_list("points.year"))).alias("years"),
+        F.map_from_entries(F.collect_list(F.struct("code", "points"))).alias("series"),
     )
-    by_code = _by_part(known, ["code"], "code")
-    everything = _by_part(known, [], "all")
-    # The result has a row for each of these pairs; there are as many codes as the catalogue has.
-    cells = rows.crossJoin(small_table(by_code.crossJoin(everything)))
-    cells = cells.withColumn("known", F.try_element_at("values", F.col("code"))).drop("values")
-    cells = cells.join(small_table(_by_part(known, ["code", "year"], "year")), ["code", "year"], "left")
+    # The result has a row for each of these pairs and year; there are as many codes as the catalogue has.
+    codes = small_table(_others(known, ["code"], "by_code").crossJoin(_others(known, [], "by_all")))
+    rows = areas.crossJoin(codes).withColumn("points", F.try_element_at("series", F.col("code")))
+    # Each year with the number of the series' points before it.
+    years = F.transform("years", lambda y: F.struct(y.alias("year"), F.size(F.filter("points", lambda p: p["year"] < y)).alias("n")))
+    cells = rows.select("area_code", "part", "code", "by_code", "by_all", "points", F.inline(years))
 
-    by_year = Window.partitionBy("area_code", "code").orderBy("year")
-    point = F.when(F.col("known").isNotNull(), F.struct("year", F.col("known").alias("value")))
-    before = F.last(point, True).over(by_year.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first(point, True).over(by_year.rowsBetween(1, Window.unboundedFollowing))
-    near = cells.withColumns({"_a": before, "_b": after})
-    a, b = F.col("_a"), F.col("_b")
+    n, here = F.col("n"), F.get("points", F.col("n"))
+    known_here = F.when(here["year"] == F.col("year"), here["value"])
+    a, b = F.get("points", n - 1), F.get("points", F.when(known_here.isNotNull(), n + 1).otherwise(n))
     line = a["value"] + (b["value"] - a["value"]) * (F.col("year") - a["year"]) / (b["year"] - a["year"])
-    estimate = F.coalesce(
-        line, a["value"], b["value"], _others("year_s", "year_n"), _others("code_s", "code_n"), _others("all_s", "all_n"), F.lit(0.0)
+    own = F.col("part")
+    cells = cells.select(
+        "area_code", "year", "code", "part", known_here.alias("known"), F.coalesce(line, a["value"], b["value"]).alias("near"),
+        F.coalesce(F.get("by_code", own), F.get("by_all", own), F.lit(0.0)).alias("far"),
+    )
+    cells = cells.join(small_table(_others(known, ["code", "year"], "by_year")), ["code", "year"], "left")
+    return cells.select(
+        "area_code", "year", "code", "known", F.coalesce("near", F.get("by_year", own), "far").alias("estimate")
     )
-    return near.select("area_code", "year", "code", "known", estimate.alias("estimate"))

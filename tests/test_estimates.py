@@ -55,6 +55,13 @@ def test_a_value_never_shows_in_its_own_estimate(spark):
     assert [r.estimate for r in complete_cells(spark.createDataFrame(cells[:1], CELLS)).collect()] == [0.0]
 
 
+def test_only_known_values_are_shuffled(spark, capsys):
+    cells = [(f"a{a}", c, y, float(a + y)) for a in range(3) for c in "xy" for y in (2000, 2001)]
+    complete_cells(spark.createDataFrame(cells, CELLS)).explain()
+    made, _, read = capsys.readouterr().out.partition("BroadcastNestedLoopJoin")  # where areas meet codes
+    assert "hashpartitioning" in read and "Exchange hashpartitioning" not in made
+
+
 def best_split(years, values):
     """All splits into stretches of five or more points, by the criterion itself."""
     n, total = len(years), sum(v * v for v in values)

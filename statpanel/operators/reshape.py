@@ -74,13 +74,17 @@ def align_series(
     One conditional aggregation replaces the chain of N-1 full outer joins:
     a single shuffle on the key whatever the number of series. A row exists
     for every key where some named series has a non-null value. With
-    ``unique`` a key holding two values of one series fails the job instead
-    of being aggregated.
+    ``unique`` a key holding two values of one series fails the job; else
+    its values are averaged.
+
+    The observations are shuffled as they are, before they are aggregated:
+    a task would otherwise hold a wide row for nearly every key there is.
     """
     present = obs.filter(F.col(value).isNotNull() & F.col(indicator).isin(list(names)))
     aggs = []
     for n in names:
-        v = F.max(F.when(F.col(indicator) == n, F.col(value))).cast("double")
+        own = F.when(F.col(indicator) == n, F.col(value))
+        v = (F.max(own) if unique else F.avg(own)).cast("double")
         if unique:
             dup = F.count_if(F.col(indicator) == n) > 1
             v = F.when(
@@ -90,7 +94,7 @@ def align_series(
         aggs.append(v.alias(n))
     if not aggs:
         return present.select(*keys).distinct()
-    return present.groupBy(*keys).agg(*aggs)
+    return present.repartition(*[col(k) for k in keys]).groupBy(*keys).agg(*aggs)
 
 
 def pivot_indicators(
@@ -311,9 +315,10 @@ def wide_from_long(
     long: DataFrame,
     names: Sequence[str],
     keys: Sequence[str] = KEYS,
+    unique: bool = True,
 ) -> DataFrame:
     """Wide table of ``names`` (in that order) from ``(keys, indicator, value)`` rows."""
-    return align_series(long, names, keys, unique=True).select(
+    return align_series(long, names, keys, unique=unique).select(
         *[col(k) for k in keys], *[col(n) for n in names]
     )
 

@@ -81,12 +81,14 @@ def write_wide_tables(
     datasets: Sequence[str],
     out: str,
     alphabetical: bool = False,
+    unique: bool = True,
 ) -> list[str]:
     """Write one wide table per dataset with data; returns the datasets written.
 
     Columns: the key, then one double per catalogued name with data, in
     catalog order (or alphabetical). A dataset without rows gets no table; one
     that an earlier run left is replaced by an empty table with the key alone.
+    Two values of one series for a key are an error, or averaged if not ``unique``.
     The names with data of all datasets come from one small distinct query.
     """
     have: dict[str, set[str]] = {}
@@ -108,7 +110,7 @@ def write_wide_tables(
         if alphabetical:
             names = sorted(names)
         rows = long.filter(F.col("dataset") == ds)
-        S.wide_from_long(rows, names, KEYS).write.mode("overwrite").parquet(f"{out}/{ds}")
+        S.wide_from_long(rows, names, KEYS, unique).write.mode("overwrite").parquet(f"{out}/{ds}")
         written.append(ds)
     return written
 
@@ -158,8 +160,7 @@ def write_coverage(
     R.latest_responses(responses, endpoints, paged, keep_nulls=True).write.parquet(f"{root}/listed")
     latest = spark.read.parquet(f"{root}/listed")
     points = latest.filter(F.col("dataset") == dataset).select(*R.REQUEST, F.inline("points"))
-    long = S.mean_by_period(S.label_indicators(points, catalog), ["dataset", *KEYS, "indicator"])
-    write_wide_tables(long, catalog, [dataset], f"{root}/raw")
+    write_wide_tables(S.label_indicators(points, catalog), catalog, [dataset], f"{root}/raw", unique=False)
     return reported_coverage(latest, catalog)
 
 

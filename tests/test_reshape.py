@@ -86,6 +86,17 @@ def test_align_is_one_shuffle_and_rejects_repeats(spark, capsys):
         S.align_series(twice.filter(F.col("indicator") == "x"), ["x"]).collect()
 
 
+def test_no_task_holds_wide_rows_before_the_shuffle(spark, capsys):
+    obs = spark.createDataFrame(
+        [("A", 1, "x", 1.0), ("A", 1, "x", 2.0), ("A", 2, "y", 3.0)], "area_code string, year int, indicator string, value double"
+    )
+    wide = S.align_series(obs, ["x", "y"], unique=False)
+    wide.explain()
+    made, _, read = capsys.readouterr().out.partition("Exchange hashpartitioning")
+    assert "Aggregate" in made and "Aggregate" not in read
+    assert sorted(tuple(r) for r in wide.collect()) == [("A", 1, 1.5, None), ("A", 2, None, 3.0)]
+
+
 def test_read_table_infers_types_without_a_schema(spark, tmp_path):
     rows = [("A", "1", "2.5", "x"), ("B", "NA", "NaN", ""), ("C", "3", "4", "y")]
     df = spark.createDataFrame(rows, "k string, i string, d string, s string")

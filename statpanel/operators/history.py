@@ -221,13 +221,20 @@ def reconcile_sources(observations: DataFrame) -> DataFrame:
     Takes ``(source, area_code, year, indicator, value)``. Area codes compare
     without outer spaces and in upper case. Null, NaN and infinite values don't
     count. Different values of one source are averaged first.
+
+    Cells of a single source, by far the most, go first. That takes one sort by
+    cell, where an aggregation would hold every value in memory. The number of
+    partitions is fixed, as adaptive execution would merge them by packed size.
     """
     finite = F.abs("value") < float("inf")
     cells = observations.filter(finite & ~F.isnan("value")).select(
         "source", F.upper(F.trim("area_code")).alias("area_code"), "year", "indicator", "value"
     )
     cell = ["area_code", "year", "indicator"]
-    means = cells.distinct().groupBy(*cell, "source").agg(F.avg("value").alias("value"))
+    parts = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    here = Window.partitionBy(*cell)
+    shared = cells.repartition(parts, *cell).withColumns({"_a": F.min("source").over(here), "_b": F.max("source").over(here)})
+    means = shared.filter("_a < _b").drop("_a", "_b").distinct().groupBy(*cell, "source").agg(F.avg("value").alias("value"))
     found = means.groupBy(*cell).agg(
         F.count(F.lit(1)).cast("int").alias("n_sources"),
         F.min(F.struct("value", "source")).alias("low"),

@@ -84,6 +84,16 @@ def test_sources_are_compared_after_averaging_each(spark):
     assert jobs.reconcile_sources(spark, os.path.join(data_root(), "odd")).filter("n_sources > 2").count() > 0
 
 
+def test_cells_of_one_source_go_before_any_are_aggregated(spark, capsys):
+    rows = [("a", "A", 2020, "x", 1.0), ("b", "A", 2020, "x", 2.0), ("a", "B", 2020, "x", 1.0), ("a", "B", 2020, "x", 3.0)]
+    found = H.reconcile_sources(spark.createDataFrame(rows, "source string, area_code string, year int, indicator string, value double"))
+    found.explain()
+    made, _, read = capsys.readouterr().out.partition("Window")
+    assert "Aggregate" in made and "Aggregate" not in read
+    assert "Exchange" not in made and read.count("Exchange hashpartitioning") == 1
+    assert [(r.area_code, r.n_sources, r.spread_pct) for r in found.collect()] == [("A", 2, 50.0)]
+
+
 def test_quartiles_of_one_large_group_and_of_missing_keys(spark):
     df = spark.range(10001).selectExpr("cast(null as string) area_code", "cast(id as double) v").unionAll(
         spark.createDataFrame([("A", x) for x in (1.0, 2.0, 3.0, 10.0, None)] + [("B", None)], "area_code string, v double")
